@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
-from millwright.functions.measures import null_count
+from millwright.functions.measures import null_count, total
 from millwright.functions.text import sentinel_to_null, standard_label
 from millwright.operators.cleaning import PARSERS, evaluate_once
-from millwright.operators.reshape import labelled, per_column, stack
+from millwright.operators.reshape import labelled, literal_table, per_column, stack
 from millwright.plans.cleaning import RULES
 from millwright.schemas import DATE, DOUBLE, INT, Field, Log
 
@@ -66,6 +66,20 @@ def misfits(raw: DataFrame, log: Log) -> DataFrame:
     return labelled(evaluate_once(judged).where(F.isnotnull("PROBLEM")), TABLE_NAME=log.name)
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of any table: its rows, nulls and exact number of distinct values, from one pass."""
+    texts = rows.selectExpr(*[f"CAST(`{name}` AS string)" for name in rows.columns])
+    values = texts.unpivot([], None, "COLUMN_NAME", "VALUE").groupBy("COLUMN_NAME", "VALUE").count()
+    # Listing the columns once more gives them a row even when the table is empty.
+    listed = literal_table(rows.sparkSession, [(name,) for name in rows.columns], "COLUMN_NAME string")
+    by_column = stack([values, listed]).groupBy("COLUMN_NAME")
+    return by_column.agg(
+        total("count").alias("ROW_COUNT"),
+        total(F.when(F.isnull("VALUE"), F.col("count"))).alias("NULL_COUNT"),
+        F.count("VALUE").alias("DISTINCT_COUNT"),
+    )
+
+
 def _cells(raw: Mapping[Log, DataFrame], columns_of: Callable[[Log], Sequence[str]]) -> DataFrame:
     cells = (rows.unpivot([], list(columns_of(log)), "COLUMN_NAME", "RAW_TEXT") for log, rows in raw.items())
     return stack(cells).dropna()

@@ -144,4 +144,9 @@ QUALITY_DASHBOARD = Dashboard(
     tables={"insights": defect_insights},
 )
 
-DASHBOARDS = (HEALTH_DASHBOARD, PRODUCTION_DASHBOARD, WORKORDER_DASHBOARD, QUALITY_DASHBOARD)
+DASHBOARDS = {
+    "health": HEALTH_DASHBOARD,
+    "production": PRODUCTION_DASHBOARD,
+    "workorders": WORKORDER_DASHBOARD,
+    "quality": QUALITY_DASHBOARD,
+}

@@ -55,7 +55,7 @@ def _pattern(spelling: str, number: int) -> str:
         year=f"(?<y{number}>{_YEAR})",
         month=f"(?<m{number}>{_MONTH})",
         short_month=f"(?<m{number}>(?i:{'|'.join(name[:3] for name in MONTH_NAMES)}))",
-        long_month=f"(?=(?<m{number}>...))(?i:{'|'.join(MONTH_NAMES)})",
+        long_month=f"(?=(?i:{'|'.join(MONTH_NAMES)})(?![A-Za-z]))(?<m{number}>...)[A-Za-z]*+",
         day=f"(?<d{number}>{_DAY})",
         time=_TIME,
     )

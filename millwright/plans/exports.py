@@ -6,8 +6,11 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright import files
+from millwright.functions.measures import null_cells
+from millwright.operators.reshape import labelled, stack
 from millwright.plans.cleaning import lightly_cleaned
 from millwright.schemas import Log
 from millwright.session import run_together
@@ -31,3 +34,16 @@ def export_tables(tables: Mapping[Log, DataFrame], target: str) -> dict[Log, Dat
 def export_logs(raw: Mapping[Log, DataFrame], target: str) -> dict[Log, DataFrame]:
     """Export raw logs lightly cleaned. That is row-by-row work: repeats stay and nothing is shuffled."""
     return export_tables({log: lightly_cleaned(rows, log) for log, rows in raw.items()}, target)
+
+
+def control_figures(exported: Mapping[Log, DataFrame]) -> DataFrame:
+    """Per exported table, the figures by which its recipient can check it."""
+
+    def figures(log: Log, rows: DataFrame) -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("ROWS_WRITTEN"),
+            null_cells(rows.columns).alias("EMPTY_FIELDS"),
+            F.count_distinct(log.date_column).alias("DAYS_COVERED"),
+        )
+
+    return stack(labelled(figures(log, rows), TABLE_NAME=log.name) for log, rows in exported.items())

@@ -7,12 +7,11 @@ made some different cleaned rows look alike.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.dates import month_of, parse_date
+from millwright.functions.dates import parse_date
 from millwright.operators.cleaning import evaluate_once, nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.schemas import RECEIVED_AT, Log
@@ -24,24 +23,23 @@ def load_monthly_deliveries(raw: DataFrame, log: Log, warehouse: Warehouse) -> N
 
     A finished delivery is recorded with its size and skipped from then on, unless it has grown.
     """
-    spellings = raw.groupBy(month_of(F.to_date(RECEIVED_AT)).alias("ARRIVAL"), log.date_column).count()
-    deliveries = spellings.groupBy("ARRIVAL").agg(
-        F.sum("count"), F.collect_set(month_of(parse_date(F.col(log.date_column))))
-    )
+    spellings = raw.groupBy(_month(F.to_date(RECEIVED_AT)).alias("ARRIVAL"), log.date_column).count()
+    dated_in = F.collect_set(_month(parse_date(F.col(log.date_column))))
+    deliveries = spellings.groupBy("ARRIVAL").agg(F.sum("count"), dated_in)
     # One row per month, each listing months: bounded by the calendar, whatever the number of raw rows.
     for arrival, size, months in sorted(deliveries.collect()):
-        start, end = (F.add_months(F.lit(arrival), later).cast("timestamp_ntz") for later in (0, 1))
+        start, end = (F.add_months(F.lit(f"{arrival}-01"), later).cast("timestamp_ntz") for later in (0, 1))
         rows = raw.where((F.col(RECEIVED_AT) >= start) & (F.col(RECEIVED_AT) < end))
         add_delivery(rows, log, warehouse, f"{log.name}-{arrival}-{size}-rows", months)
 
 
 def add_delivery(
-    raw: DataFrame, log: Log, warehouse: Warehouse, label: str, months: Sequence[date] | None = None
+    raw: DataFrame, log: Log, warehouse: Warehouse, label: str, months: Sequence[str] | None = None
 ) -> None:
     """Append the cleaned rows that the table lacks, and record ``label`` as finished in the same step.
 
-    Equal rows have equal dates. So if ``months`` lists those the delivery's rows are dated in, only these
-    months and the undated rows of the table are compared.
+    Equal rows have equal dates. So if ``months`` lists those the delivery's rows are dated in, as in
+    ``2024-03``, only these months and the undated rows of the table are compared.
     """
     if label in warehouse.labels():
         return
@@ -49,9 +47,9 @@ def add_delivery(
         evaluate_once(prepared(raw, log))
         .groupBy(log.columns)
         .agg(F.min(RECEIVED_AT).alias("FIRST_RECEIVED_AT"))
-        .withColumns({"ROW_MONTH": month_of(log.date_column), "ROW_DIGEST": row_digest(log.sheet_columns)})
+        .withColumns({"ROW_MONTH": _month(F.col(log.date_column)), "ROW_DIGEST": row_digest(log.sheet_columns)})
     )
-    known = warehouse.read_or_empty(log.name, "ROW_MONTH date, ROW_DIGEST binary")
+    known = warehouse.read_or_empty(log.name, "ROW_MONTH string, ROW_DIGEST binary")
     if months is not None:
         known = known.where(F.col("ROW_MONTH").isin(list(months)) | F.isnull("ROW_MONTH"))
     no_digest = F.raise_error(f"{log.name} was not loaded by deliveries, so it cannot be extended by them")
@@ -63,3 +61,7 @@ def add_delivery(
 def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:
     """The stored rows, each with the time at which it first arrived."""
     return warehouse.read_or_empty(log.name, f"{log.ddl}, FIRST_RECEIVED_AT timestamp_ntz")
+
+
+def _month(day: Column) -> Column:
+    return F.substring_index(day.cast("string"), "-", 2)

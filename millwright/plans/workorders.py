@@ -47,18 +47,21 @@ class CurrentWorkorders:
         with self.warehouse.release(STARTED) as release:
             release.replace_all({ORDERS.name: orders, ORDERS_WITHOUT_ID: raw_log.where(~_has_id())})
 
-    def merge(self, updates: DataFrame, label: str) -> None:
-        """Apply a batch of raw updates. Per order the latest change wins, whichever batch it came in."""
-        if label in self.warehouse.labels():
-            return
+    def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of raw updates, and quarantine those without an order id, each of them once.
+
+        Per order the latest change wins, whichever batch it came in, so replaying a batch changes nothing.
+        """
         changes = _stored_values(updates, self.as_of).withColumnRenamed("UPDATE_ID", "LAST_UPDATE_ID")
         latest = _greatest_per_order(changes, "CHANGED_AT", "LAST_UPDATE_ID", "WITHDRAWN")
         version = F.struct("CHANGED_AT", "LAST_UPDATE_ID")
         updated_before = ORDERS.read(self.warehouse).where(F.isnotnull("CHANGED_AT"))
         compared = latest.join(updated_before.select("WO_ID", version.alias("HELD")), "WO_ID", "left")
         newer = compared.where(F.isnull("HELD") | (version > F.col("HELD"))).drop("HELD")
-        with self.warehouse.release(label) as release:
-            quarantine = partial(release.append, UPDATES_WITHOUT_ID, updates.where(~_has_id()))
+        quarantined = self.warehouse.read_or_empty(UPDATES_WITHOUT_ID, "UPDATE_ID bigint")
+        without_id = updates.where(~_has_id()).dropDuplicates(["UPDATE_ID"]).join(quarantined, "UPDATE_ID", "anti")
+        with self.warehouse.release("workorders-merge") as release:
+            quarantine = partial(release.append, UPDATES_WITHOUT_ID, without_id)
             run_together(self.warehouse.spark, [partial(ORDERS.upsert, release, newer), quarantine])
         ORDERS.compact(self.warehouse)
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from millwright import files
 from millwright.sinks.warehouse import Warehouse
 
 
-def register_tables(warehouse: Warehouse, database: str, tables: Iterable[str]) -> None:
+def register_tables(warehouse: Warehouse, database: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     """Point ``database.<table>`` at each table's current files, creating the database if need be.
 
     The names are views, so no rows are copied and a client never finds one missing or half replaced.
+    Returns the tables as read through the catalog.
     """
     spark = warehouse.spark
     location = files.join(warehouse.root, "_catalog").replace("\\", "\\\\").replace("'", "\\'")
@@ -19,6 +22,7 @@ def register_tables(warehouse: Warehouse, database: str, tables: Iterable[str])
     for table in tables:
         rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in warehouse.folders(table))
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table)} AS {rows}")
+    return {table: spark.table(f"{_quoted(database)}.{_quoted(table)}") for table in tables}
 
 
 def _quoted(name: str) -> str:

@@ -23,6 +23,7 @@ SPELLINGS = (
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 
+_SECONDS_PER_DAY = 86_400
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTH = "0?[1-9]|1[0-2]"
 _DAY = "0?[1-9]|[12][0-9]|3[01]"
@@ -40,7 +41,9 @@ def parse_date(text: Column, spellings: Sequence[str] = SPELLINGS) -> Column:
     numbers = range(len(spellings))
     accepted = rf"^{PADDING}(?:{'|'.join(map(_pattern, spellings, numbers))}){PADDING}\z"
     in_iso_order = "-".join("".join(f"${{{part}{number}}}" for number in numbers) for part in "ymd")
-    respelled = F.try_to_date(F.regexp_replace(text, accepted, in_iso_order), "yyyy-[MMM][M]-d")
+    # Read as midnight UTC, because the session's time zone may lack a day altogether.
+    midnight = F.try_to_timestamp(F.regexp_replace(text, accepted, f"{in_iso_order}Z"), F.lit("yyyy-[MMM][M]-dX"))
+    respelled = F.date_from_unix_date((F.unix_seconds(midnight) / _SECONDS_PER_DAY).cast("int"))
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date")).when(text.rlike(accepted), respelled)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millwright.sinks.warehouse import Warehouse
+from tests.builders import messy_tables, write_source
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,6 +45,17 @@ def tiny_sample(data_dir: Path) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "messy"])
+def source(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample tables and on the messy ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import month_of
 from millwright.functions.measures import null_count, total
+from millwright.operators.joins import look_up
 from millwright.operators.reshape import labelled, per_column
 from millwright.plans.cleaning import (
     FAILED_ABOVE_PRODUCED,
@@ -58,12 +59,11 @@ def repeated_ids(stored: DataFrame, log: Log) -> DataFrame:
         partly_null = (F.count(column) > 0) & (null_count(column) > 0)
         return F.when(partly_null | (F.min(column) != F.max(column)), column)
 
-    by_id = stored.where(F.isnotnull(log.id_column)).groupBy(F.col(log.id_column).alias("ROW_ID"))
-    compared = by_id.agg(
-        F.count("*").alias("ROW_COUNT"),
-        F.concat_ws(",", *map(differs, log.columns[1:])).alias("DIFFERING_COLUMNS"),
-    )
-    return labelled(compared.where(F.col("ROW_COUNT") > 1), TABLE_NAME=log.name)
+    rows = stored.withColumnRenamed(log.id_column, "ROW_ID")
+    shared = rows.groupBy("ROW_ID").agg(F.count("*").alias("ROW_COUNT")).where(F.col("ROW_COUNT") > 1)
+    by_id = look_up(rows, shared, "ROW_ID", "inner").groupBy("ROW_ID", "ROW_COUNT")
+    compared = by_id.agg(F.concat_ws(",", *map(differs, log.columns[1:])).alias("DIFFERING_COLUMNS"))
+    return labelled(compared, TABLE_NAME=log.name)
 
 
 def export_drift(raw: DataFrame, log: Log) -> DataFrame:

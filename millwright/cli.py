@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.catalogue import QUERIES
@@ -22,6 +23,7 @@ from millwright.plans.tables import reporting_table
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports
 from millwright.schemas import LOGS, LOGS_BY_NAME, WORKORDERS, Log
+from millwright.scratch import temporary_scratch
 from millwright.session import build_session
 from millwright.sinks.catalog import register_tables
 from millwright.sinks.csv import write_csv
@@ -51,13 +53,15 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; returns the exit code."""
     arguments = _parser().parse_args(argv)
+    spark = build_session()
     try:
-        result = arguments.command(build_session(), arguments)
-    except (SchemaError, DatabaseError, MissingTableError) as error:
+        with temporary_scratch(spark):
+            result = arguments.command(spark, arguments)
+            if result is not None:
+                result.show(ROWS_SHOWN, truncate=120)
+    except (AnalysisException, DatabaseError, FileExistsError, MissingTableError, SchemaError) as error:
         print(f"millwright: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(ROWS_SHOWN, truncate=120)
     return 0
 
 
@@ -122,9 +126,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a warehouse that no new reader will use, for a retention job."""
-    for folder in Warehouse(spark, args.warehouse).superseded_folders():
-        print(folder)
+    """List the paths in a warehouse that are no longer needed, for a retention job."""
+    for path in Warehouse(spark, args.warehouse).superseded_paths():
+        print(path)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -133,7 +137,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     result = args.query(spark, args.source, **options)
     if args.save_parquet:
         return result.write.parquet(args.save_parquet)
-    return write_csv(result, args.save_csv, mode="error") if args.save_csv else result
+    return write_csv(result, args.save_csv) if args.save_csv else result
 
 
 def _parser() -> ArgumentParser:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millwright.operators.reshape import labelled, one_row_per_measure, stack
 from millwright.plans.cleaning import with_indicators
 from millwright.schemas import Log
-from millwright.session import materialize
+from millwright.scratch import materialize, temporary_scratch
 from millwright.sinks.warehouse import Warehouse
 
 CARDS = "cards"
@@ -73,9 +73,8 @@ class Dashboard:
 
     def refresh(self, rows: DataFrame, selection: Selection, warehouse: Warehouse) -> DataFrame:
         """Publish every visual as the table ``<dashboard>_<visual>``, all at once; returns their figures."""
-        selected = materialize(self.select(rows, selection).select(*self.columns), self.name)
-        visuals = self.visuals(selected)
-        with warehouse.release(self.name) as release:
+        with temporary_scratch(warehouse.spark), warehouse.release(self.name) as release:
+            visuals = self.visuals(materialize(self.select(rows, selection).select(*self.columns), self.name))
             written = release.replace_all({f"{self.name}_{name}": visual for name, visual in visuals.items()})
         return self.figures(dict(zip(visuals, written.values())))
 

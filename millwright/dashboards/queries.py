@@ -22,7 +22,7 @@ from millwright.period import AS_OF
 from millwright.plans.exports import export_logs
 from millwright.plans.tables import reporting_table
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
-from millwright.session import scratch_folder
+from millwright.scratch import scratch_folder
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
 
@@ -143,5 +143,7 @@ def _selected(spark: SparkSession, source: str, dashboard: Dashboard, selection:
     return dashboard.select(reporting_table(spark, source, dashboard.log), selection)
 
 
-def _refresh(spark: SparkSession, source: str, target: str | None, dashboard: Dashboard, selection: Selection) -> DataFrame:
+def _refresh(
+    spark: SparkSession, source: str, target: str | None, dashboard: Dashboard, selection: Selection
+) -> DataFrame:
     return dashboard.refresh(reporting_table(spark, source, dashboard.log), selection, Warehouse.at(spark, target))

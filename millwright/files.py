@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,27 +11,32 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files_in(spark: SparkSession, folder: str) -> list[str]:
+    """``names_in`` without the markers and checksums that Spark's readers skip."""
+    return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files at or below ``path`` are added, removed or replaced."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     summary = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
@@ -38,10 +44,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is already there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -22,7 +22,7 @@ NOT_IN_COLUMN_NAME = "[^A-Z0-9_]"
 
 _SENTINEL = rf"^{PADDING}(?i:{'|'.join(SENTINELS)}){PADDING}\z"
 _CASED = r"A-Za-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_PLAIN_WORDS = r"^[A-Za-z][A-Za-z ]*+[0-9]*+(?<! )\z"
+_TITLE_CASED_ASCII = r"^(?:[A-Z][a-z]*+[0-9 _-]++)*+(?:[A-Z][a-z]*+)?+\z"
 
 
 def trim(text: Column) -> Column:
@@ -33,16 +33,16 @@ def trim(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so ``LED_driver_4g`` becomes ``Led_Driver_4G``.
 
-    ``initcap`` starts words only after a space, so ``"| "`` is put before the other word starts and taken
-    out again. Each ``|`` of the text itself gets one too, which keeps it from being read as such a mark.
+    ``initcap`` starts words only after a space, so ``"| "`` is put after every other run of uncased characters
+    and taken out again. That also parts any ``|`` of the text from a space, so nothing else is taken out.
     """
-    marked = F.regexp_replace(text, rf"\||[^ {_CASED}](?=[{_CASED}])", "$0| ")
+    marked = F.regexp_replace(text, f"[^ {_CASED}]++", "$0| ")
     return F.replace(F.initcap(marked), F.lit("| "))
 
 
 def standard_label(text: Column) -> Column:
-    """The trimmed, title-cased form of a label; null where that reads ``Nan``."""
-    label = F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(title_case(trim(text)))
+    """The trimmed, title-cased form of a label; null where that reads ``Nan``. Most labels need no change."""
+    label = F.when(text.rlike(_TITLE_CASED_ASCII), F.rtrim(text)).otherwise(title_case(trim(text)))
     return F.nullif(label, F.lit("Nan"))
 
 

@@ -29,8 +29,8 @@ class Backoff:
 
     def fit_median(self, rows: DataFrame, outcome: Column) -> DataFrame:
         """A model whose ``PREDICTION`` is the median of a whole-numbered outcome."""
-        medians = exact_percentiles(self._examples(rows, outcome), ["CONTEXT"], "OUTCOME", {"PREDICTION": 50}, "SUPPORT")
-        return self._supported(medians)
+        examples = self._examples(rows, outcome)
+        return self._supported(exact_percentiles(examples, ["CONTEXT"], "OUTCOME", {"PREDICTION": 50}, "SUPPORT"))
 
     def fit_commonest(self, rows: DataFrame, outcome: Column) -> DataFrame:
         """A model whose ``PREDICTION`` holds the commonest ``OUTCOME`` and its ``CHANCE`` by Laplace's rule."""

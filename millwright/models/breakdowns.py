@@ -31,7 +31,9 @@ RISK_STEPS = 10_000
 def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataFrame:
     """One row per machine and logged day: what was known by that day, and whether it then ``WENT_DOWN``."""
     failed_on = F.when(F.col("WO_TYPE").isin(*FAILURE_TYPES), F.col("REPORTED_DATE"))
-    serviced_on = F.when(F.col("STATUS") == "Completed", F.col("COMPLETED_DATE"))
+    # An order that claims completion before its report is known only once it is reported.
+    completed = (F.col("STATUS") == "Completed") & F.isnotnull("COMPLETED_DATE")
+    serviced_on = F.when(completed, F.greatest("COMPLETED_DATE", "REPORTED_DATE"))
     order_events = F.explode(F.create_map(F.lit("failure"), failed_on, F.lit("service"), serviced_on))
     events = stack(
         [

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions.measures import count_status, uptime_pct
 from millwright.functions.numbers import percent
-from millwright.session import materialize, run_together
+from millwright.scratch import materialize
+from millwright.session import run_together
 
 FEATURES = ("UPTIME_PCT", "ERROR_PCT", "DOWN_PCT")
 MIN_LOG_ENTRIES = 20

@@ -12,7 +12,7 @@ from millwright.models import breakdowns, clusters, efficiency, forecast, workor
 from millwright.period import FORECAST_START, HOLDOUT_START, LAST_DAY
 from millwright.plans.tables import reporting_table, reporting_tables
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
-from millwright.session import materialize
+from millwright.scratch import materialize
 from millwright.sinks.warehouse import Warehouse
 
 

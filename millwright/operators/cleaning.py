@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,12 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def require_columns(present: Collection[str], needed: Iterable[str], table: str) -> None:
+    missing = [name for name in needed if name not in present]
+    if missing:
+        raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
+
+
 def conform_types(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Read text columns as their declared types. An unreadable value becomes null and its row stays."""
     typed = [field for field in fields if field.type != TEXT]

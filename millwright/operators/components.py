@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import look_up
-from millwright.session import materialize
+from millwright.scratch import keep_only_result, materialize
 
 
+@keep_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """From a table of node pairs, each ``NODE`` with the smallest node of its component as ``ROOT``.
 

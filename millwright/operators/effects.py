@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import look_up
 from millwright.operators.reshape import labelled, stack
-from millwright.session import materialize
+from millwright.scratch import keep_only_result, materialize
 
 MAX_ITERATIONS = 1_000
 
 
+@keep_only_result
 def crossed_effects(
     rows: DataFrame, first: str, second: str, value: str, penalty: float, tolerance: float = 1e-7
 ) -> DataFrame:
@@ -21,7 +23,7 @@ def crossed_effects(
 
     With each level scaled by sqrt(records + penalty) and the second factor eliminated, the normal equations
     are (I - W W')x = c, where W has one entry per pair of levels that occurs. They are solved by conjugate
-    gradients on tables, and only a few numbers per iteration leave the executors.
+    gradients on tables, and only three numbers per iteration leave the executors.
     """
     pairs = rows.groupBy(F.col(first).alias("A"), F.col(second).alias("B"))
     cells = materialize(pairs.agg(F.count("*").alias("RECORDS"), F.sum(value).alias("TOTAL")), "cells")
@@ -38,52 +40,52 @@ def crossed_effects(
     scaled = scaled.join(b_levels.select("B", F.col("SCALE").alias("SCALE_B")), "B")
     weights = materialize(scaled.selectExpr("A", "B", "RECORDS / SCALE_A / SCALE_B AS WEIGHT"), "weights")
 
-    right_side = _subtract(a_levels.select("A", "VALUE"), _multiply(weights, b_levels, "B", "A"), "A")
-    a_effects = _conjugate_gradients(weights, a_levels, right_side, tolerance * penalty)
-    b_effects = _subtract(b_levels.select("B", "VALUE"), _multiply(weights, a_effects, "A", "B"), "B")
+    right_side = _subtract(a_levels, _product_terms(weights, b_levels, "B", "A"), "A")
+    a_effects = _conjugate_gradients(weights, right_side, tolerance * penalty)
+    b_effects = _subtract(b_levels, _product_terms(weights, a_effects, "A", "B"), "B")
+    adjusted = (mean + F.col("VALUE") / F.col("SCALE")).alias("ADJUSTED_MEAN")
+    return stack(
+        labelled(effects.select(F.col(key).alias("LEVEL"), "RECORDS", adjusted), FACTOR=factor)
+        for effects, key, factor in ((a_effects, "A", first), (b_effects, "B", second))
+    )
 
-    def results(levels: DataFrame, effects: DataFrame, key: str, factor: str) -> DataFrame:
-        adjusted = (mean + F.col("VALUE") / F.col("SCALE")).alias("ADJUSTED_MEAN")
-        fitted = levels.drop("VALUE").join(effects, key).select(F.col(key).alias("LEVEL"), "RECORDS", adjusted)
-        return labelled(fitted, FACTOR=factor)
 
-    return stack([results(a_levels, a_effects, "A", first), results(b_levels, b_effects, "B", second)])
+def _conjugate_gradients(weights: DataFrame, levels: DataFrame, limit: float) -> DataFrame:
+    """Replace the levels' ``VALUE`` c by the x for which (I - W W')x = c.
 
-
-def _conjugate_gradients(weights: DataFrame, levels: DataFrame, right_side: DataFrame, limit: float) -> DataFrame:
-    """Solve (I - W W')x = ``right_side`` in the form of Chronopoulos and Gear, with one write per iteration.
-
-    Unscaled, the equations are diagonally dominant by the penalty. So no effect is further from the solution
-    than the largest unscaled residual over the penalty, and iteration stops once that residual is below ``limit``.
+    This is the form of Chronopoulos and Gear, which needs one pass per iteration. Unscaled, the equations are
+    diagonally dominant by the penalty, so no effect is further from the solution than the largest unscaled
+    residual over the penalty; iteration stops once that residual is below ``limit``.
     """
-    start = right_side.join(levels.select("A", "SCALE"), "A")
-    state = materialize(start.selectExpr("A", "SCALE", "0D AS X", "VALUE AS R", "0D AS P", "0D AS MP"), "solver")
-    previous_rr = step = None
+    # R is the residual and P the search direction; MR and MP are their products with the matrix.
+    start = levels.selectExpr("A", "RECORDS", "SCALE", "0D AS X", "VALUE AS R", "0D AS P", "0D AS MP")
+    state = materialize(start, "solver")
+    previous_norm = step = None
     for _ in range(MAX_ITERATIONS):
-        # R is the residual and P the search direction; MR and MP are their products with the matrix.
-        residual = state.select("A", F.col("R").alias("VALUE"))
-        through_b = _sum_by(_multiply(weights, residual, "A", "B"), "B")
-        merged = _sum_by(stack([state, _multiply(weights, through_b, "B", "A")]), "A")
+        through_b = _sum_by(_product_terms(weights, state.withColumnRenamed("R", "VALUE"), "A", "B"), "B")
+        back_to_a = look_up(weights, through_b, "B", "inner").selectExpr("A", "WEIGHT * VALUE AS VALUE")
+        multiplied = _sum_by(stack([state, back_to_a]), "A").selectExpr(*start.columns, "R - VALUE AS MR")
         sums = Observation()
-        measured = merged.selectExpr(*state.columns, "R - VALUE AS MR").observe(
-            sums, F.expr("sum(R * R) AS RR"), F.expr("sum(R * MR) AS RMR"), F.expr("max(abs(R * SCALE)) AS WORST")
-        )
-        state = materialize(measured, "solver")
-        rr, rmr, worst = (sums.get[name] for name in ("RR", "RMR", "WORST"))
+        figures = ("sum(R * R) AS NORM", "sum(R * MR) AS CURVATURE", "max(abs(R * SCALE)) AS WORST")
+        state = materialize(multiplied.observe(sums, *map(F.expr, figures)), "solver")
+        norm, curvature, worst = (sums.get[name] for name in ("NORM", "CURVATURE", "WORST"))
         if worst is None or worst <= limit:
-            return state.select("A", F.col("X").alias("VALUE"))
-        carry = rr / previous_rr if previous_rr else 0.0
-        previous_rr, step = rr, rr / (rmr - carry * rr / step if step else rmr)
-        state = state.withColumns({"P": F.col("R") + carry * F.col("P"), "MP": F.col("MR") + carry * F.col("MP")})
-        state = state.withColumns({"X": F.col("X") + step * F.col("P"), "R": F.col("R") - step * F.col("MP")})
-        state = state.drop("MR")
+            return state.withColumnRenamed("X", "VALUE").select(levels.columns)
+
+        carry = norm / previous_norm if previous_norm else 0.0
+        step = norm / (curvature - carry * norm / step if carry else curvature)
+        previous_norm = norm
+        state = (
+            state.withColumns({"P": F.col("R") + carry * F.col("P"), "MP": F.col("MR") + carry * F.col("MP")})
+            .withColumns({"X": F.col("X") + step * F.col("P"), "R": F.col("R") - step * F.col("MP")})
+            .drop("MR")
+        )
     raise ArithmeticError(f"The effects did not settle within {MAX_ITERATIONS} iterations.")
 
 
-def _multiply(weights: DataFrame, vector: DataFrame, over: str, to: str) -> DataFrame:
+def _product_terms(weights: DataFrame, vector: DataFrame, over: str, to: str) -> DataFrame:
     """The terms of a matrix-vector product, not yet summed."""
-    terms = weights.join(vector.select(over, "VALUE"), over)
-    return terms.select(to, (F.col("WEIGHT") * F.col("VALUE")).alias("VALUE"))
+    return weights.join(vector.select(over, "VALUE"), over).selectExpr(to, "WEIGHT * VALUE AS VALUE")
 
 
 def _subtract(vector: DataFrame, terms: DataFrame, key: str) -> DataFrame:
@@ -91,4 +93,4 @@ def _subtract(vector: DataFrame, terms: DataFrame, key: str) -> DataFrame:
 
 
 def _sum_by(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.columns if name != key])
+    return rows.groupBy(key).agg(*[F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != key])

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.operators.reshape import stack
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Attach the columns of an aggregate, which has one row per key, to rows in which a key may be hot.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
-    An aggregate on the join keys would be joined where it lies, so it is rebalanced first.
+    An aggregate on the join key would be joined where it lies, so it is rebalanced first.
     """
-    return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    return rows.join(per_key.hint("rebalance"), key, how)
 
 
 def latest_on_or_before(rows: DataFrame, events: DataFrame, key: str, day: str, event: str) -> DataFrame:
@@ -28,4 +26,4 @@ def latest_on_or_before(rows: DataFrame, events: DataFrame, key: str, day: str,
     days = stack([events.select(key, day, event), rows.select(key, day)]).groupBy(key, day)
     daily = days.agg(F.max(F.when(F.isnotnull(key) & F.isnotnull(day), F.col(event))).alias(event))
     so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return look_up(rows, daily.withColumn(event, F.last(event, ignorenulls=True).over(so_far)), [key, day])
+    return rows.join(daily.withColumn(event, F.last(event, ignorenulls=True).over(so_far)), [key, day], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,12 +17,20 @@ from millwright.schemas import Log
 from millwright.session import run_together
 from millwright.sinks.csv import read_csv, write_csv
 
+_PART_OF_AN_EXPORT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
+
 
 def export_table(rows: DataFrame, log: Log, target: str) -> DataFrame:
-    """Overwrite the table's folder under ``target`` and return what a reader of it gets."""
-    folder = files.join(target, log.name)
-    write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    """Write the table's folder under ``target``, in place of an earlier export; returns what a reader gets.
+
+    A folder that holds anything but an export is left alone, and the call fails.
+    """
+    spark, folder = rows.sparkSession, files.join(target, log.name)
+    foreign = [name for name in files.names_in(spark, folder) if not _PART_OF_AN_EXPORT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an earlier export")
+    write_csv(rows, folder, mode="overwrite")
+    return read_csv(spark, folder, rows.schema)
 
 
 def export_tables(tables: Mapping[Log, DataFrame], target: str) -> dict[Log, DataFrame]:

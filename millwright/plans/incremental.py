@@ -11,51 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.dates import parse_date
-from millwright.operators.cleaning import evaluate_once, nullify_sentinels, row_digest
+from millwright.operators.cleaning import nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.schemas import RECEIVED_AT, Log
+from millwright.scratch import materialize, temporary_scratch
 from millwright.sinks.warehouse import Warehouse
 
 
 def load_monthly_deliveries(raw: DataFrame, log: Log, warehouse: Warehouse) -> None:
-    """Add the raw rows as one delivery per calendar month of arrival, oldest first.
+    """Add the raw rows to the log's table as one delivery per calendar month of arrival, oldest first.
 
-    A finished delivery is recorded with its size and skipped from then on, unless it has grown.
+    A delivery's rows and the record that it is finished are published together. From then on it is skipped,
+    unless it has grown. What is collected here is one row per month, whatever the number of raw rows.
     """
-    spellings = raw.groupBy(_month(F.to_date(RECEIVED_AT)).alias("ARRIVAL"), log.date_column).count()
-    dated_in = F.collect_set(_month(parse_date(F.col(log.date_column))))
-    deliveries = spellings.groupBy("ARRIVAL").agg(F.sum("count"), dated_in)
-    # One row per month, each listing months: bounded by the calendar, whatever the number of raw rows.
-    for arrival, size, months in sorted(deliveries.collect()):
-        start, end = (F.add_months(F.lit(f"{arrival}-01"), later).cast("timestamp_ntz") for later in (0, 1))
-        rows = raw.where((F.col(RECEIVED_AT) >= start) & (F.col(RECEIVED_AT) < end))
-        add_delivery(rows, log, warehouse, f"{log.name}-{arrival}-{size}-rows", months)
-
-
-def add_delivery(
-    raw: DataFrame, log: Log, warehouse: Warehouse, label: str, months: Sequence[str] | None = None
-) -> None:
-    """Append the cleaned rows that the table lacks, and record ``label`` as finished in the same step.
-
-    Equal rows have equal dates. So if ``months`` lists those the delivery's rows are dated in, as in
-    ``2024-03``, only these months and the undated rows of the table are compared.
-    """
-    if label in warehouse.labels():
+    delivered = raw.withColumn("DELIVERY", _month(F.to_date(RECEIVED_AT)))
+    sizes = sorted(delivered.groupBy("DELIVERY").count().collect())
+    labels = {month: f"{log.name}-{month}-{size}-rows" for month, size in sizes}
+    finished = warehouse.labels()
+    pending = [month for month, label in labels.items() if label not in finished]
+    if not pending:
         return
-    arrived = (
-        evaluate_once(prepared(raw, log))
-        .groupBy(log.columns)
-        .agg(F.min(RECEIVED_AT).alias("FIRST_RECEIVED_AT"))
-        .withColumns({"ROW_MONTH": _month(F.col(log.date_column)), "ROW_DIGEST": row_digest(log.sheet_columns)})
-    )
-    known = warehouse.read_or_empty(log.name, "ROW_MONTH string, ROW_DIGEST binary")
-    if months is not None:
-        known = known.where(F.col("ROW_MONTH").isin(list(months)) | F.isnull("ROW_MONTH"))
-    no_digest = F.raise_error(f"{log.name} was not loaded by deliveries, so it cannot be extended by them")
-    new = arrived.join(known.select(F.coalesce("ROW_DIGEST", no_digest).alias("ROW_DIGEST")), "ROW_DIGEST", "anti")
-    with warehouse.release(label) as release:
-        release.append(log.name, nullify_sentinels(new.select(arrived.columns)).sortWithinPartitions("ROW_MONTH"))
+    with temporary_scratch(warehouse.spark):
+        cleaned = _cleaned_per_delivery(delivered.where(F.col("DELIVERY").isin(pending)), log)
+        cleaned = materialize(cleaned, "deliveries", partition_by="DELIVERY")
+        dated_in = dict(cleaned.groupBy("DELIVERY").agg(F.collect_set("ROW_MONTH")).collect())
+        for month in pending:
+            delivery = cleaned.where(F.col("DELIVERY") == month).drop("DELIVERY")
+            new = delivery.join(_known_digests(warehouse, log, dated_in.get(month, [])), "ROW_DIGEST", "left_anti")
+            with warehouse.release(labels[month]) as release:
+                release.append(log.name, new.select(delivery.columns).sortWithinPartitions("ROW_MONTH"))
 
 
 def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:
@@ -63,5 +47,19 @@ def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:
     return warehouse.read_or_empty(log.name, f"{log.ddl}, FIRST_RECEIVED_AT timestamp_ntz")
 
 
+def _cleaned_per_delivery(raw: DataFrame, log: Log) -> DataFrame:
+    copies = prepared(raw, log).groupBy("DELIVERY", *log.columns)
+    identity = {"ROW_MONTH": _month(F.col(log.date_column)), "ROW_DIGEST": row_digest(log.sheet_columns)}
+    return nullify_sentinels(copies.agg(F.min(RECEIVED_AT).alias("FIRST_RECEIVED_AT")).withColumns(identity))
+
+
+def _known_digests(warehouse: Warehouse, log: Log, months: Sequence[str]) -> DataFrame:
+    """Equal rows have equal dates, so a delivery meets only its own months and the undated rows of the table."""
+    known = warehouse.read_or_empty(log.name, "ROW_MONTH string, ROW_DIGEST binary")
+    comparable = known.where(F.col("ROW_MONTH").isin(list(months)) | F.isnull("ROW_MONTH"))
+    no_digest = F.raise_error(f"{log.name} was not loaded by deliveries, so it cannot be extended by them")
+    return comparable.select(F.coalesce("ROW_DIGEST", no_digest).alias("ROW_DIGEST"))
+
+
 def _month(day: Column) -> Column:
     return F.substring_index(day.cast("string"), "-", 2)

@@ -20,7 +20,7 @@ from millwright.plans.tables import reporting_table
 from millwright.plans.workorders import ORDERS, CurrentWorkorders, status_history
 from millwright.reports.verification import TABLE_ROW_COUNTS
 from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS, Log
-from millwright.session import scratch_folder
+from millwright.scratch import scratch_folder
 from millwright.sinks.catalog import register_tables
 from millwright.sinks.database import Database, embedded_database
 from millwright.sinks.warehouse import Warehouse
@@ -73,7 +73,7 @@ def refresh_restart(
     The warehouse first holds the rows received before ``earlier_run``. Returns the row counts that a reader
     sees before the stopped run, between stop and restart, and afterwards.
     """
-    warehouse = Warehouse.at(spark, None)
+    warehouse = Warehouse.at(spark)
 
     def visible_rows(moment: str) -> DataFrame:
         tables = {log.name: warehouse.read(log.name, log.schema) for log in LOGS}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millwright.functions.measures import availability_pct, count_status, total
 from millwright.functions.numbers import percent
 from millwright.operators.grouping import exact_percentiles
-from millwright.operators.joins import latest_on_or_before, look_up
+from millwright.operators.joins import latest_on_or_before
 from millwright.operators.ordering import running_totals
 from millwright.operators.reshape import stack
 
@@ -106,7 +106,7 @@ def downtime_while_overdue(health: DataFrame, orders: DataFrame, as_of: date) ->
         F.sum(count_status("Down")).over(later).alias("DOWN_COUNT"),
         F.sum(F.sum("DOWNTIME_HOURS")).over(later).alias("HOURS"),
     )
-    return look_up(due, since, ["MACHINE_ID", "DATE"]).select(
+    return due.join(since, ["MACHINE_ID", "DATE"], "left").select(
         "WO_ID",
         "MACHINE_ID",
         F.col("DATE").alias("SCHEDULED_DATE"),
@@ -147,7 +147,7 @@ def maintenance_effect(health: DataFrame, orders: DataFrame, defects: DataFrame,
         for name, period in periods.items()
     } | {f"DEFECTS_{name}": F.zeroifnull(F.sum("DEFECTS").over(period)) for name, period in periods.items()}
     effects = daily.withColumns(figures).where("MAINTAINED")
-    return look_up(done, effects, ["MACHINE_ID", "DATE"], "inner").select(
+    return done.join(effects, ["MACHINE_ID", "DATE"]).select(
         "MACHINE_ID", F.col("DATE").alias("COMPLETED_DATE"), "WO_TYPE", *figures
     )
 

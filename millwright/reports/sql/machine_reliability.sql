@@ -1,7 +1,8 @@
 WITH failures AS (SELECT * FROM load_workorders WHERE WO_TYPE IN ('Corrective', 'Emergency')),
 marked AS (
     SELECT *, EXISTS (
-        SELECT 1 FROM failures e WHERE e.MACHINE_ID = f.MACHINE_ID AND f.REPORTED_DATE - e.COMPLETED_DATE BETWEEN 1 AND 14
+        SELECT 1 FROM failures e
+        WHERE e.MACHINE_ID = f.MACHINE_ID AND f.REPORTED_DATE - e.COMPLETED_DATE BETWEEN 1 AND 14
     ) AS repeated
     FROM failures f
 ), f AS (

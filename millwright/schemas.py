@@ -63,7 +63,7 @@ class Log:
 
     @property
     def sheet_schema(self) -> StructType:
-        """The sheet columns with their declared types."""
+        """The sheet columns with their declared types, as in a lightly cleaned export."""
         return StructType([StructField(field.name, field.type) for field in self.sheet])
 
     @property

@@ -1,28 +1,25 @@
-"""Spark sessions, shared scratch space and running independent jobs side by side."""
+"""Spark sessions, and running independent jobs side by side."""
 
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from millwright import files
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# Recommended settings. No result depends on them.
+# Recommended settings: split skewed joins, and let queries share compiled code. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,8 +27,9 @@ Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "millwright") -> SparkSession:
-    """The session of the command line. Master, memory and partition counts are left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    """The running session or a new one. Master, memory and partition counts are left to spark-submit."""
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -39,34 +37,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="millwright-")
-        spark.sparkContext.setCheckpointDir(root)
-    return files.join(root, f"{purpose}-{uuid4().hex}")
-
-
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
-
-    The result is computed once however often it is used, outlives any executor, and has a true size for
-    the planner to choose joins by.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that small ones fill the cores a large one leaves idle.
 
     Results come in the order of ``jobs``. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -20,7 +20,7 @@ DIALECT = {
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
     """Write a CSV folder. Every value survives, except that the empty string becomes null."""
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.csv(folder, mode=mode)

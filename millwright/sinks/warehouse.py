@@ -2,17 +2,18 @@
 
 ::
 
-    <root>/<table>/<release>.all/    the complete table
-    <root>/<table>/<release>.add/    rows added to it
-    <root>/_published/<release>      an empty marker, created last
+    <root>/<table>/<release>.<n>.all/    the complete table
+    <root>/<table>/<release>.<n>.add/    rows added to it
+    <root>/_published/<release>          an empty marker, created last
 
-Readers see only folders whose release has its marker. So several tables change at the same instant, a job
-that stops halfway changes nothing, and no folder is renamed, which object stores cannot do atomically. A
-warehouse has one writer at a time.
+Readers see only folders whose release has its marker. So several tables change at the same instant, and a job
+that stops halfway changes nothing. No folder is ever overwritten, removed or renamed, which also suits object
+stores. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright import files
-from millwright.session import run_together, scratch_folder
+from millwright.scratch import scratch_folder
+from millwright.session import run_together
 
 MARKERS = "_published"
-WHOLE = "all"
-ADDED = "add"
+WHOLE = ".all"
+ADDED = ".add"
 
 
 class MissingTableError(LookupError):
@@ -40,7 +42,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in shared scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
@@ -50,20 +52,42 @@ class Warehouse:
 
     def labels(self) -> set[str]:
         """The labels of the published releases: the record of which work is finished."""
-        return {name.partition("-")[2] for name in self.releases()}
+        return {name.split("-", 2)[2] for name in self.releases()}
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that now make up a table: its newest whole copy and all later additions."""
         published = set(self.releases())
         current: list[str] = []
-        for name in files.names_in(self.spark, files.join(self.root, table)):
-            release, _, kind = name.rpartition(".")
+        for release, folder in self.written_folders(table):
             if release in published:
-                if kind == WHOLE:
+                if folder.endswith(WHOLE):
                     current.clear()
-                current.append(files.join(self.root, table, name))
+                current.append(folder)
         return current
 
+    def written_folders(self, table: str) -> list[tuple[str, str]]:
+        """Every folder of a table, published or not, oldest first and after the name of its release."""
+        names = files.names_in(self.spark, files.join(self.root, table))
+        written = [name for name in names if name.endswith((WHOLE, ADDED))]
+        return [(name.rsplit(".", 2)[0], files.join(self.root, table, name)) for name in written]
+
+    def superseded_paths(self) -> list[str]:
+        """Folders and markers that are no longer needed, for a retention job to remove once old readers are done.
+
+        The newest marker of each kind of work is kept, since a restarted stream looks for its last batch.
+        """
+        releases = self.releases()
+        needed = set({name.split("-", 2)[2].rstrip(string.digits): name for name in releases}.values())
+        superseded = []
+        for table in files.data_files_in(self.spark, self.root):
+            current = self.folders(table)
+            for release, folder in self.written_folders(table):
+                if folder in current:
+                    needed.add(release)
+                elif current and folder < current[-1]:
+                    superseded.append(folder)
+        return superseded + [files.join(self.root, MARKERS, name) for name in releases if name not in needed]
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table as it is now. Later releases do not change the rows of the returned DataFrame."""
         folders = self.folders(table)
@@ -76,22 +100,13 @@ class Warehouse:
         """Like ``read``, for a table that starts out empty."""
         return self.spark.read.schema(schema).parquet(*self.folders(table))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will use, for a retention job to remove once old readers are done."""
-        upcoming = self.next_release().name.partition("-")[0]
-        tables = [name for name in files.names_in(self.spark, self.root) if not name.startswith("_")]
-        written = {
-            files.join(self.root, table, name)
-            for table in tables
-            for name in files.names_in(self.spark, files.join(self.root, table))
-            if name < upcoming and name.endswith((f".{WHOLE}", f".{ADDED}"))
-        }
-        return sorted(written.difference(*map(self.folders, tables)))
-
-    def next_release(self, label: str | None = None) -> Release:
-        """The release after the last published one. A restart with the same label gets the same folders."""
+    def next_release(self, label: str, resume_key: str | None = None) -> Release:
+        """The release after the last published one.
+
+        It starts empty, unless an unpublished attempt had the same label and alphanumeric ``resume_key``.
+        """
         numbers = [int(name.partition("-")[0]) for name in self.releases()]
-        return Release(self, max(numbers, default=0) + 1, label or uuid4().hex)
+        return Release(self, max(numbers, default=0) + 1, resume_key or uuid4().hex[:8], label)
 
     @contextmanager
     def release(self, label: str) -> Iterator[Release]:
@@ -112,17 +127,18 @@ class Release:
 
     warehouse: Warehouse
     number: int
+    attempt: str
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:09d}-{self.label}"
+        return f"{self.number:09d}-{self.attempt}-{self.label}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._write(self._folder(table, WHOLE), rows)
+        return self._write(table, rows, WHOLE)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._write(self._folder(table, ADDED), rows)
+        return self._write(table, rows, ADDED)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` for several tables side by side."""
@@ -130,22 +146,24 @@ class Release:
         return dict(zip(tables, run_together(self.warehouse.spark, writes)))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``append`` for several tables side by side."""
         run_together(self.warehouse.spark, [partial(self.append, table, rows) for table, rows in tables.items()])
 
-    def has_replaced(self, table: str) -> bool:
-        """Whether this or an earlier attempt at the release finished writing the table."""
-        return files.exists(self.warehouse.spark, files.join(self._folder(table, WHOLE), "_SUCCESS"))
-
-    def read_replaced(self, table: str, schema: StructType) -> DataFrame:
-        return self.warehouse.spark.read.schema(schema).parquet(self._folder(table, WHOLE))
+    def finished(self, table: str, schema: StructType | str) -> DataFrame | None:
+        """The table's latest write in this release, perhaps from before a stop; None unless it is complete."""
+        spark = self.warehouse.spark
+        for folder in self._folders(table)[-1:]:
+            if files.exists(spark, files.join(folder, "_SUCCESS")):
+                return spark.read.schema(schema).parquet(folder)
+        return None
 
     def publish(self) -> None:
         files.create_marker(self.warehouse.spark, files.join(self.warehouse.root, MARKERS, self.name))
 
-    def _folder(self, table: str, kind: str) -> str:
-        return files.join(self.warehouse.root, table, f"{self.name}.{kind}")
+    def _folders(self, table: str) -> list[str]:
+        return [folder for release, folder in self.warehouse.written_folders(table) if release == self.name]
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="overwrite")
+    def _write(self, table: str, rows: DataFrame, kind: str) -> DataFrame:
+        folder = files.join(self.warehouse.root, table, f"{self.name}.{len(self._folders(table)):03d}{kind}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.warehouse.spark.read.schema(rows.schema).parquet(folder)

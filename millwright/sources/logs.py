@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright import files
-from millwright.operators.cleaning import SchemaError, normalize_headers
+from millwright.operators.cleaning import normalize_headers, require_columns
 from millwright.schemas import RECEIVED_AT, WORKORDERS, Log
 
 UPDATES_TABLE = "workorder_updates"
 
-# A table below the first size has too few row groups to keep many cores busy; it gets a task per second size.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
-SMALL_TASK_BYTES = 128 * 1024
+# A table below this size has too few row groups to keep several cores busy.
+SMALL_TABLE_BYTES = 16 * 1024**2
+MIN_TASK_BYTES = 128 * 1024
+MAX_TASK_BYTES = 1024**3
 
 
 def log_columns(log: Log) -> dict[str, str]:
@@ -45,18 +46,24 @@ def read_updates(spark: SparkSession, source: str, spread: bool = True) -> DataF
 
 
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str], spread: bool = True) -> DataFrame:
-    """A Parquet table with exactly the declared columns, matched by standard name. Fails on a missing one.
+    """A Parquet table with exactly the declared columns, matched by standard name. Fails on a missing one."""
+    rows = read_table(spark, path, spread)
+    require_columns(rows.columns, columns, path)
+    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
+
+
+def read_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """A Parquet table under standard column names.
 
     With ``spread``, a small table is shared among the cores ahead of costly per-row work. It is dealt out
     by row position, which is even for any data and the same on a retry. A large table is never shuffled.
     """
     rows = spark.read.parquet(path)
-    if spread and (size := files.size_of(spark, path)) < SMALL_TABLE_BYTES:
-        tasks = min(spark.sparkContext.defaultParallelism, size // SMALL_TASK_BYTES)
-        if tasks > 1:
-            rows = rows.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
-    rows = normalize_headers(rows)
-    missing = [name for name in columns if name not in rows.columns]
-    if missing:
-        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
+    if spread and (size := files.size_of(spark, path)) < SMALL_TABLE_BYTES and tasks_for(spark, size) > 1:
+        rows = rows.repartition(tasks_for(spark, size), "_metadata.file_size", "_metadata.row_index")
+    return normalize_headers(rows)
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """One task per core, or fewer or more if tasks would otherwise get too few or too many bytes."""
+    return max(min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES, 1)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.functions.measures import total
 from millwright.operators.reshape import labelled, stack
 from millwright.schemas import DEFECTS
-from millwright.session import materialize
+from millwright.scratch import materialize
 from millwright.sinks.keyed import RELEASE_NO, REMOVED, KeyedTable
 from millwright.streaming.feed import Feed, first_sightings
 

@@ -6,13 +6,16 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright import files
-from millwright.operators.cleaning import evaluate_once, nullify_sentinels, row_digest
+from millwright.operators.cleaning import evaluate_once, nullify_sentinels, require_columns, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.schemas import Log
+from millwright.scratch import temporary_scratch
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import log_columns, table_path
 
@@ -32,17 +35,22 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"`` a job runs until it is stopped. Without one it works off what
     has arrived and ends, to be started again by a scheduler. Progress is kept inside the warehouse.
+    ``state_partitions`` is fixed by a job's first run, and is the session's shuffle partitions by default.
     """
 
     source: str
     warehouse: Warehouse
     interval: str | None = None
-    max_batch_bytes: int = 16 * 1024**3
+    max_batch_bytes: int = 64 * 1024**3
+    state_partitions: int | None = None
 
     def table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        reader = self.warehouse.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
-        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        return reader.schema(schema).parquet(table_path(self.source, name))
+        """A raw table as a stream with the declared columns. Fails if the files already there lack one."""
+        spark, folder = self.warehouse.spark, table_path(self.source, name)
+        if files.data_files_in(spark, folder):
+            require_columns([header.upper() for header in spark.read.parquet(folder).columns], columns, folder)
+        reader = spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.schema(", ".join(f"{column} {kind}" for column, kind in columns.items())).parquet(folder)
 
     def raw_rows(self, log: Log) -> DataFrame:
         return self.table(log.raw_name, log_columns(log))
@@ -53,35 +61,52 @@ class Feed:
         return nullify_sentinels(evaluate_once(cleaned).withColumn("ROW_DIGEST", row_digest(log.sheet_columns)))
 
     def start(self, name: str, rows: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``apply(batch, label)`` for every batch; it must end by publishing a release with that label."""
+        """Call ``apply(batch, label)`` for every batch; it must publish its result in a release with that label."""
+        spark = self.warehouse.spark
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             label = f"{name}-batch-{batch_id}"
             if label in self.warehouse.labels():
                 # Published just before a stop. Spark still has to run the batch to bring its state up to date.
-                batch.write.format("noop").mode("overwrite").save()
-            else:
+                batch.write.format("noop").mode("append").save()
+                return
+            with temporary_scratch(spark):
                 apply(batch, label)
 
+        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_once)
-        with _unless_set(self.warehouse.spark, STATE_SETTINGS):
+        with _session_settings(spark, settings):
             return writer.start(checkpointLocation=files.join(self.warehouse.root, "_streams", name))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop every row that was seen before. The state holds 32 bytes per distinct row, not the row."""
-    return rows.dropDuplicates(["ROW_DIGEST"]).drop("ROW_DIGEST")
+    """Drop every row that was seen before. The state holds a digest per distinct row, not the row.
+
+    On a stream, Spark does not combine copies before it shuffles them, so a row that is sent very often would
+    swamp one task. Copies are therefore first thinned to one per Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["ROW_DIGEST"].unique(), batch["ROW_DIGEST"]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(["ROW_DIGEST"]).drop("ROW_DIGEST")
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the session can be left as it was found."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

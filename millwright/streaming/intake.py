@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.operators.reshape import labelled, stack
 from millwright.plans.intake import landing_tables
 from millwright.schemas import LOGS
-from millwright.session import materialize
+from millwright.scratch import materialize
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.uploads import OK, upload_columns
 from millwright.sources.workbooks import WORKBOOKS_TABLE, Workbooks

@@ -14,8 +14,8 @@ from millwright.period import UPDATES_AS_OF
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS, Log
 from millwright.sinks.warehouse import Warehouse
-from millwright.sources.logs import UPDATES_TABLE, read_log, read_updates
-from millwright.sources.workbooks import WORKBOOKS_TABLE, read_workbooks
+from millwright.sources.logs import UPDATES_TABLE, read_log
+from millwright.sources.workbooks import WORKBOOKS_TABLE
 from millwright.streaming import bursts, intake, live_tables
 from millwright.streaming.feed import Feed
 from millwright.streaming.replay import replay
@@ -54,20 +54,20 @@ def stream_defects_on_faults(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_workorder_board(spark: SparkSession, source: str, as_of: date = UPDATES_AS_OF) -> DataFrame:
     """Work order counts and costs by status and priority, kept current from the stream of updates."""
-    warehouse = Warehouse.at(spark, None)
+    warehouse = Warehouse.at(spark)
     CurrentWorkorders(warehouse, as_of).start_from(read_log(spark, source, WORKORDERS))
-    replay({UPDATES_TABLE: read_updates(spark, source)}, partial(live_tables.workorder_board, as_of=as_of), warehouse)
+    replay(partial(live_tables.workorder_board, as_of=as_of), source, [UPDATES_TABLE], warehouse)
     return warehouse.read(live_tables.WORKORDER_BOARD)
 
 
 def stream_workbook_intake(spark: SparkSession, source: str) -> DataFrame:
     """Land workbooks continuously; returns what became of each log's uploads."""
-    warehouse = Warehouse.at(spark, None)
-    replay({WORKBOOKS_TABLE: read_workbooks(spark, source)}, intake.workbook_intake, warehouse)
+    warehouse = Warehouse.at(spark)
+    replay(intake.workbook_intake, source, [WORKBOOKS_TABLE], warehouse)
     return intake.intake_summary(warehouse)
 
 
 def _replay_logs(spark: SparkSession, source: str, job: Callable[[Feed], StreamingQuery], *logs: Log) -> Warehouse:
-    warehouse = Warehouse.at(spark, None)
-    replay({log.raw_name: read_log(spark, source, log) for log in logs}, job, warehouse)
+    warehouse = Warehouse.at(spark)
+    replay(job, source, [log.raw_name for log in logs], warehouse)
     return warehouse

@@ -1,30 +1,40 @@
-"""Running a streaming job over archived tables, to backfill its results or to try it out."""
+"""Running a streaming job over archived tables, to see what it makes of them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.session import run_together, scratch_folder
+from millwright import files
+from millwright.scratch import scratch_folder, temporary_scratch
+from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.deliveries import split_by_arrival
-from millwright.sources.logs import table_path
+from millwright.sources.logs import read_table, table_path, tasks_for
 from millwright.streaming.feed import Feed
 
 
 def replay(
-    tables: Mapping[str, DataFrame], job: Callable[[Feed], StreamingQuery], warehouse: Warehouse, deliveries: int = 3
+    job: Callable[[Feed], StreamingQuery], source: str, tables: Sequence[str], warehouse: Warehouse, batches: int = 3
 ) -> None:
-    """Deliver the raw tables, unchanged and in order of arrival, to a new source folder.
+    """Run the job over the raw tables of a source folder, in at least ``batches`` batches.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as under a scheduler.
+    Tables of many files are streamed where they lie. Smaller ones are delivered to a scratch folder, unchanged
+    and in order of arrival; the job stops after each delivery and resumes for the next, as under a scheduler.
     """
     spark = warehouse.spark
-    feed = Feed(scratch_folder(spark, "replay"), warehouse)
-    for delivery in zip(*[split_by_arrival(rows, deliveries) for rows in tables.values()]):
+    paths = [table_path(source, name) for name in tables]
+    size = max(files.size_of(spark, path) for path in paths)
+    feed = Feed(source, warehouse, state_partitions=tasks_for(spark, size))
+    if all(len(files.data_files_in(spark, path)) >= batches for path in paths):
+        job(replace(feed, max_batch_bytes=min(feed.max_batch_bytes, size // batches))).awaitTermination()
+        return
+    with temporary_scratch(spark):
+        feed = replace(feed, source=scratch_folder(spark, "replay"))
         folders = [table_path(feed.source, name) for name in tables]
-        run_together(spark, [partial(rows.write.parquet, to, mode="append") for rows, to in zip(delivery, folders)])
-        job(feed).awaitTermination()
+        for delivery in zip(*[split_by_arrival(read_table(spark, path), batches) for path in paths]):
+            run_together(spark, [partial(rows.write.parquet, to, mode="append") for rows, to in zip(delivery, folders)])
+            job(feed).awaitTermination()

@@ -18,8 +18,9 @@ def test_refresh_then_report_from_the_warehouse(spark, tiny_sample, warehouse, t
     assert main(["row-counts", root]) == 0
     assert str(warehouse.read(HEALTH.name).count()) in capsys.readouterr().out
 
-    (tmp_path / "overdue.sql").write_text("SELECT count_if(OVERDUE_FLAG = 1) OVERDUE_WORKORDERS FROM maintenance_workorders")
-    assert main(["sql", root, root, str(tmp_path / "overdue.sql"), "--as-of", "2024-05-01"]) == 0
+    report = tmp_path / "overdue.sql"
+    report.write_text("SELECT count_if(OVERDUE_FLAG = 1) AS OVERDUE_WORKORDERS FROM maintenance_workorders")
+    assert main(["sql", root, root, str(report), "--as-of", "2024-05-01"]) == 0
     assert_matches_sql(warehouse.read("report_overdue"), "overdue_workorders", tiny_sample)
 
     assert main(["dashboard", "health", root, root, "--select", "Evening", "Night"]) == 0

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from millwright.catalogue import QUERIES
 from millwright.plans import intake
@@ -108,7 +109,8 @@ def test_a_folder_is_ingested_and_what_is_bad_is_quarantined(spark, tmp_path, wa
 
 
 def test_the_sample_files(spark, sample, tmp_path):
-    files = tuples(pq.read_table(Path(sample) / f"{CSV_FILES_TABLE}.parquet", columns=["file_id", "log_name", "content"]))
+    table = pq.read_table(Path(sample) / f"{CSV_FILES_TABLE}.parquet")
+    files = tuples(table.select(["file_id", "log_name", "content"]))
     assert_rows(QUERIES["csv_ingest"](spark, sample), [verdict_row(*file) for file in files])
     records = [r for _, name, content in files if name == DEFECTS.name for r in judged_by_hand(name, content)[1]]
     source = write_source(tmp_path, quality_defects_log=[dict(zip(DEFECTS.sheet_columns, r)) for r in records])
@@ -129,7 +131,18 @@ def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path):
     entry = {"MACHINE_ID": " ", "DATE": "3/9/2024", "SHIFT": "day", "UPTIME_HOURS": "8", "NOTES": 'a "b", c\\'}
     for row in ({"MACHINE_ID": "earlier"}, entry):
         export_logs({HEALTH: raw_frame(spark, HEALTH, row, {"LOG_ID": "no machine"}).coalesce(1)}, str(tmp_path))
+    assert read_csv(spark, str(tmp_path / HEALTH.name), HEALTH.sheet_schema).first().UPTIME_HOURS == 8.0
     (file,) = (tmp_path / HEALTH.name).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
-        written = list(csv.reader(lines))
-    assert written == [HEALTH.sheet_columns, ["", " ", "", "", "2024-03-09", "day", "", "8.0", "", "", "", 'a "b", c\\']]
+        header, record = csv.reader(lines)
+    assert header == HEALTH.sheet_columns
+    assert record == ["", " ", "", "", "2024-03-09", "day", "", "8.0", "", "", "", 'a "b", c\\']
+
+
+def test_an_export_never_overwrites_other_files(spark, tmp_path):
+    notes = tmp_path / HEALTH.name / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_logs({HEALTH: raw_frame(spark, HEALTH)}, str(tmp_path))
+    assert notes.read_text() == "keep me"

@@ -33,7 +33,8 @@ def test_anything_else_is_no_date(spark):
 
 def test_every_day_of_a_leap_year_in_every_spelling(spark):
     days = [date.fromordinal(date(2024, 1, 1).toordinal() + n) for n in range(366)]
-    formats = ["%Y-%m-%d", "%Y-%m-%d 23:59:59", "%m/%d/%Y", "%Y/%m/%d", "%d-%b-%Y", "%B %d, %Y", "%b %d, %Y", "%m-%d-%Y"]
+    formats = ["%Y-%m-%d", "%Y-%m-%d 23:59:59", "%m/%d/%Y", "%Y/%m/%d"]
+    formats += ["%d-%b-%Y", "%B %d, %Y", "%b %d, %Y", "%m-%d-%Y"]
     expected = {day.strftime(form): day for day in days for form in formats}
     assert applied(spark, parse_date, expected) == expected
 

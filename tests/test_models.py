@@ -108,7 +108,8 @@ def test_order_models_without_any_training_rows(spark, warehouse):
     workorders.train_resolution_days(orders, HOLDOUT_START, warehouse)
     workorders.train_root_cause(orders, HOLDOUT_START, warehouse)
     assert_rows(workorders.predict_resolution_days(orders, warehouse).select("PREDICTED_DAYS"), [(0.0,)])
-    assert_rows(workorders.suggest_root_cause(orders, warehouse).select("SUGGESTED_CAUSE", "CONFIDENCE"), [(None, None)])
+    suggestions = workorders.suggest_root_cause(orders, warehouse)
+    assert_rows(suggestions.select("SUGGESTED_CAUSE", "CONFIDENCE"), [(None, None)])
 
 
 def test_the_forecast_beats_the_four_week_mean(spark, large_sample, warehouse):
@@ -117,7 +118,8 @@ def test_the_forecast_beats_the_four_week_mean(spark, large_sample, warehouse):
     lines = {line for line, day in daily if day < FORECAST_START}
     coming = [(line, FORECAST_START + timedelta(n)) for line in lines for n in range(14)]
     assert {row[:2]: row[2] for row in rows} == {key: daily.get(key, 0) for key in coming}
-    means = {line: sum(daily.get((line, FORECAST_START - timedelta(n)), 0) for n in range(1, 29)) / 28 for line in lines}
+    last_weeks = [FORECAST_START - timedelta(n) for n in range(1, 29)]
+    means = {line: np.mean([daily.get((line, day), 0) for day in last_weeks]) for line in lines}
     baseline = np.mean([abs(means[line] - actual) for line, _, actual, _ in rows])
     assert np.mean([abs(units - actual) for _, _, actual, units in rows]) <= 0.6 * baseline
     assert warehouse.read("line_forecast_quality").first().BASELINE_ERROR == pytest.approx(baseline)

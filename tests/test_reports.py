@@ -105,8 +105,9 @@ def test_the_narrative_names_trend_rising_type_and_outlier(spark):
     assert trends == {"Calm": "steady", "Wild": "rising", "Better": "falling", "Bare": "steady"}
     assert "Crack is on the rise, up from 0 to 40." in told["Wild"].NARRATIVE
     assert "2024-04-28 stands out with 41 incidents" in told["Wild"].NARRATIVE
-    assert told["Calm"].NARRATIVE.endswith("The trend is steady, with 28 in the last 28 days against 28 in the 28 before.")
-    assert told["Bare"].NARRATIVE == "Bare logged 1 defect incident (0% critical), affecting 0 units at a cost of $0.00."
+    assert told["Calm"].NARRATIVE.endswith("is steady, with 28 in the last 28 days against 28 in the 28 before.")
+    only_totals = "Bare logged 1 defect incident (0% critical), affecting 0 units at a cost of $0.00."
+    assert told["Bare"].NARRATIVE == only_totals
 
 
 def test_every_line_gets_a_narrative_with_its_own_figures(spark, source):

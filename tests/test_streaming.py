@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millwright.operators.cleaning import SchemaError
 from millwright.period import UPDATES_AS_OF
 from millwright.plans.intake import REFUSED_WORKBOOKS
 from millwright.plans.workorders import CurrentWorkorders
@@ -15,6 +16,7 @@ from millwright.sources.logs import UPDATES_TABLE, read_log, table_path
 from millwright.sources.workbooks import WORKBOOKS_TABLE
 from millwright.streaming import bursts, intake, live_tables
 from millwright.streaming.feed import STATE_SETTINGS, Feed
+from millwright.streaming.replay import replay
 from tests.builders import messy_tables, raw_frame, uploads, workbook, write_source
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -105,3 +107,19 @@ def test_a_workbook_is_landed_once_however_often_it_is_uploaded(feed, monkeypatc
         intake.workbook_intake(feed).awaitTermination()
     assert_rows(intake.intake_summary(feed.warehouse), [(HEALTH.name, 6, 1, 1, 4, 2), ("other", 2, 0, 1, 1, 0)])
     assert feed.warehouse.read(REFUSED_WORKBOOKS).count() == 2
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(tmp_path, feed):
+    tables = messy_tables(6)
+    for part in range(4):
+        deliver(feed, PRODUCTION.raw_name, tables[PRODUCTION.raw_name][part::4])
+    replay(live_tables.daily_production, feed.source, [PRODUCTION.raw_name], feed.warehouse)
+    assert len(feed.warehouse.releases()) >= 3
+    archive = write_source(tmp_path / "archive", **tables)
+    assert_matches_sql(live_tables.DAILY_PRODUCTION.read(feed.warehouse), "stream_daily_production", archive)
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, feed):
+    raw_frame(spark, HEALTH, {}).drop("SHIFT").write.parquet(table_path(feed.source, HEALTH.raw_name))
+    with pytest.raises(SchemaError, match="SHIFT"):
+        live_tables.health_load(feed)

@@ -37,7 +37,7 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
     warehouse.replace("t", spark.range(2))
     warehouse.next_release("running").replace("t", spark.range(3))
     assert (old.count(), warehouse.read("t").count()) == (1, 2)
-    assert warehouse.superseded_folders() == [old_folder]
+    assert warehouse.superseded_paths() == [old_folder, f"{warehouse.root}/_published/{warehouse.releases()[0]}"]
     assert Path(old_folder).is_dir()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = arguments.command(spark, arguments)
             if result is not None:
                 result.show(ROWS_SHOWN, truncate=120)
-    except (AnalysisException, DatabaseError, FileExistsError, MissingTableError, SchemaError) as error:
+    except (AnalysisException, DatabaseError, MissingTableError, OSError, SchemaError) as error:
         print(f"millwright: {error}", file=sys.stderr)
         return 1
     return 0
@@ -88,10 +89,13 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the four tables of the session's JDBC database; refused rows go to the warehouse."""
-    database = Database.from_session(spark)
+    """Replace the four tables of a JDBC database; refused rows go to the warehouse."""
+    if args.connection:
+        database = Database.from_settings(json.loads(args.connection.read_text(encoding="utf-8")))
+    else:
+        database = Database.from_session(spark)
     if database is None:
-        raise DatabaseError(f"Name the database in the Spark setting {SETTINGS_PREFIX}url.")
+        raise DatabaseError(f"Give a url in the --connection file or in the Spark setting {SETTINGS_PREFIX}url.")
     return load_database(_reporting_tables(spark, args), database, Warehouse(spark, args.warehouse))
 
 
@@ -165,7 +169,9 @@ def _parser() -> ArgumentParser:
     export.add_argument("--workbooks", **from_workbooks)
     export.add_argument("--stored", action="store_true", help="export the fully cleaned tables")
 
-    add("load-database", _load_database, "source", "warehouse", dated=True)
+    load = add("load-database", _load_database, "source", "warehouse", dated=True)
+    load.add_argument("--connection", type=Path, help="JSON file with the url, user, password and other JDBC options")
+
     add("row-counts", _row_counts, "warehouse")
     add("sql", _sql, "source", "warehouse", dated=True).add_argument("files", type=Path, nargs="+")
     add("superseded", _superseded, "warehouse")

@@ -54,6 +54,7 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 
 
 def _centers(points: DataFrame, clusters: int) -> list[list[float]]:
-    fits = [partial(KMeans(k=clusters, seed=seed, tol=0.01).fit, points) for seed in SEEDS]
+    # The block solver fails when there are fewer distinct points than clusters.
+    fits = [partial(KMeans(k=clusters, seed=seed, tol=0.01, solver="row").fit, points) for seed in SEEDS]
     best = min(run_together(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return sorted((center.tolist() for center in best.clusterCenters()), reverse=True)

@@ -17,6 +17,7 @@ def register_tables(warehouse: Warehouse, database: str, tables: Sequence[str])
     Returns the tables as read through the catalog.
     """
     spark = warehouse.spark
+    warehouse = Warehouse(spark, files.qualified(spark, warehouse.root))
     location = files.join(warehouse.root, "_catalog").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
     for table in tables:

@@ -41,12 +41,17 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, object]) -> Database | None:
+        """The database at the ``url`` among the settings, with all others as its options; None without one."""
+        options = {key: str(value) for key, value in settings.items()}
+        return cls(options.pop("url"), options) if "url" in options else None
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database | None:
         """The database named by ``spark.millwright.jdbc.url``; other keys with that prefix are its options."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): v for key, v in settings if key.startswith(SETTINGS_PREFIX)}
-        return cls(options.pop("url"), options) if "url" in options else None
+        own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
+        return cls.from_settings({key.removeprefix(SETTINGS_PREFIX): value for key, value in own.items()})
 
     def check_connection(self, spark: SparkSession) -> None:
         """Connect once the way Spark's tasks will, and say what is wrong without repeating any secret."""

@@ -58,6 +58,8 @@ def read_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
     With ``spread``, a small table is shared among the cores ahead of costly per-row work. It is dealt out
     by row position, which is even for any data and the same on a retry. A large table is never shuffled.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     rows = spark.read.parquet(path)
     if spread and (size := files.size_of(spark, path)) < SMALL_TABLE_BYTES and tasks_for(spark, size) > 1:
         rows = rows.repartition(tasks_for(spark, size), "_metadata.file_size", "_metadata.row_index")

@@ -47,6 +47,8 @@ class Feed:
     def table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """A raw table as a stream with the declared columns. Fails if the files already there lack one."""
         spark, folder = self.warehouse.spark, table_path(self.source, name)
+        if not files.is_folder(spark, folder):
+            raise NotADirectoryError(f"{folder} must be a folder that new Parquet files arrive in")
         if files.data_files_in(spark, folder):
             require_columns([header.upper() for header in spark.read.parquet(folder).columns], columns, folder)
         reader = spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)

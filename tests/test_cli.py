@@ -1,10 +1,15 @@
 """The command line."""
 
+import json
+import re
+from pathlib import Path
+
 import pytest
 
 from millwright.catalogue import QUERIES
 from millwright.cli import main
 from millwright.schemas import HEALTH, LOGS
+from millwright.sinks.database import embedded_database
 from millwright.sources.logs import table_path
 from millwright.streaming.live_tables import MACHINE_STATE
 from tests.builders import raw_frame, workbook
@@ -58,7 +63,26 @@ def test_expected_failures_give_a_message_and_an_exit_code(spark, tiny_sample, w
     assert "no published table machine_health" in errors and "spark.millwright.jdbc.url" in errors
 
 
+def test_a_mistyped_source_changes_nothing(spark, tiny_sample, warehouse, tmp_path):
+    assert main(["refresh", str(tmp_path), warehouse.root]) == 1
+    assert main(["refresh", str(tmp_path), warehouse.root, "--workbooks"]) == 1
+    assert main(["stream", "machine-state", tiny_sample, warehouse.root]) == 1
+    assert not warehouse.releases()
+
+
+def test_a_database_is_loaded_with_the_settings_in_a_file(spark, tiny_sample, warehouse, tmp_path):
+    with embedded_database(spark) as database:
+        (tmp_path / "plant.json").write_text(json.dumps({"url": database.url, **database.options}))
+        assert main(["load-database", tiny_sample, warehouse.root, "--connection", str(tmp_path / "plant.json")]) == 0
+        assert all(spark.read.jdbc(database.url, log.name).count() > 0 for log in LOGS)
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

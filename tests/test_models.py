@@ -148,10 +148,16 @@ def test_clusters_are_tight_and_profiled(spark, large_sample, warehouse):
     assert profiles[0][2] > profiles[-1][2]
 
 
-def test_equal_profiles_share_a_cluster(spark):
-    entries = [{"MACHINE_ID": f"M{n % 3}", "UPTIME_HOURS": 7.0, "DOWNTIME_HOURS": 1.0} for n in range(60)]
-    clustered = clusters.cluster_machines(stored_frame(spark, HEALTH, *entries, {"MACHINE_ID": "new"}))
-    assert_rows(clustered.select("CLUSTER_NO"), [(0,), (0,), (0,), (None,)])
+@pytest.mark.parametrize("statuses", [["Running"], ["Running", "Running"], ["Running", "Running", "Error", "Down"]])
+def test_fewer_profiles_than_clusters_get_one_cluster_each(spark, statuses):
+    by_uptime = ["Running", "Error", "Down"]
+    entries = [
+        {"MACHINE_ID": f"M{n}", "STATUS": status, "UPTIME_HOURS": 7.0, "DOWNTIME_HOURS": by_uptime.index(status)}
+        for n, status in enumerate(statuses)
+    ]
+    clustered = clusters.cluster_machines(stored_frame(spark, HEALTH, *entries * 20, {"MACHINE_ID": "new"}))
+    expected = [(f"M{n}", by_uptime.index(status)) for n, status in enumerate(statuses)]
+    assert_rows(clustered.select("MACHINE_ID", "CLUSTER_NO"), [*expected, ("new", None)])
 
 
 def test_adjusted_efficiencies_leave_no_slope_in_the_penalised_loss(spark, source):

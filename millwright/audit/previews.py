@@ -61,7 +61,7 @@ def severity_score(spark: SparkSession, source: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, source: str, log: Log = HEALTH) -> DataFrame:
     """A log's distinct cleaned rows, each with the number of raw rows that collapse into it."""
-    return prepared(read_log(spark, source, log), log).groupBy(log.sheet_columns).agg(F.count("*").alias("RAW_ROWS"))
+    return steps.collapse_copies(prepared(read_log(spark, source, log), log), log.sheet_columns, RAW_ROWS=F.count("*"))
 
 
 def clean_machine_health(spark: SparkSession, source: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.audit import cells, rows
+from millwright.audit import cells, plausibility, rows
 from millwright.operators.reshape import labelled, stack
+from millwright.period import FIRST_DAY, LAST_DAY
 from millwright.plans.cleaning import RULES, cleaned
-from millwright.plans.tables import reporting_table
-from millwright.schemas import LOGS, RECEIVED_AT, Log
+from millwright.plans.tables import reporting_table, reporting_tables
+from millwright.schemas import DEFECTS, HEALTH, LOGS, RECEIVED_AT, WORKORDERS, Log
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
 from millwright.sources.workbooks import header_cells, read_workbooks
@@ -77,6 +79,28 @@ def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
     return stack(rows.repeated_ids(reporting_table(spark, source, log), log) for log in LOGS)
 
 
+def arrival_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Per log, how many days after their date rows arrive, to decide when a period's figures are final."""
+    return plausibility.arrival_delays({log: read_log(spark, source, log, spread=False) for log in LOGS})
+
+
+def machine_id_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Machine ids that differ from a commoner one only in case or padding, and so split its figures."""
+    return plausibility.id_variants(reporting_tables(spark, source, HEALTH, WORKORDERS, DEFECTS), "MACHINE_ID")
+
+
+def workorder_contradictions(spark: SparkSession, source: str) -> DataFrame:
+    """The work orders whose status and dates contradict each other, with a row per contradiction."""
+    return plausibility.workorder_contradictions(reporting_table(spark, source, WORKORDERS))
+
+
+def health_log_gaps(
+    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Each stretch of days without a health entry between two days on which a machine was logged."""
+    return plausibility.log_gaps(reporting_table(spark, source, HEALTH), first_day, last_day)
+
+
 def _for_each_log(
     spark: SparkSession, source: str, audit: Callable[[DataFrame, Log], DataFrame], spread: bool = True
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import month_of
 from millwright.functions.measures import null_count, total
+from millwright.operators.cleaning import collapse_copies
 from millwright.operators.joins import look_up
 from millwright.operators.reshape import labelled, per_column
 from millwright.plans.cleaning import (
@@ -22,12 +23,8 @@ from millwright.schemas import Log
 
 def row_accounts(raw: DataFrame, log: Log) -> DataFrame:
     """One row that accounts for every raw row of the log: rejected, an exact or respelled repeat, or kept."""
-    spellings = raw.groupBy(log.sheet_columns).agg(F.count("*").alias("COPIES"))
-    outcomes = (
-        _with_outcome(typed(spellings, log), log)
-        .groupBy(*log.sheet_columns, "REASON")
-        .agg(F.sum("COPIES").alias("COPIES"), F.count("*").alias("SPELLINGS"))
-    )
+    spellings = collapse_copies(raw, log.sheet_columns, COPIES=F.count("*"))
+    outcomes = _outcomes(typed(spellings, log), log, COPIES=F.sum("COPIES"), SPELLINGS=F.count("*"))
     copies, reason = F.col("COPIES"), F.col("REASON")
     accounts = outcomes.agg(
         total(copies).alias("ROWS_BEFORE"),
@@ -71,12 +68,12 @@ def export_drift(raw: DataFrame, log: Log) -> DataFrame:
 
     Each stored row stands for a known number of exported ones, so one pass over the log gives both sides.
     """
-    outcomes = _with_outcome(lightly_cleaned(raw, log), log).groupBy(*log.sheet_columns, "REASON").count()
+    outcomes = _outcomes(lightly_cleaned(raw, log), log, COPIES=F.count("*"))
     amount, kept = F.col(log.control_column).cast("double"), F.isnull("REASON")
     months = outcomes.groupBy(month_of(log.date_column).alias("MONTH")).agg(
-        F.sum("count").alias("EXPORT_ROWS"),
+        F.sum("COPIES").alias("EXPORT_ROWS"),
         F.count_if(kept).alias("STORED_ROWS"),
-        total(amount * F.col("count")).alias("EXPORT_TOTAL"),
+        total(amount * F.col("COPIES")).alias("EXPORT_TOTAL"),
         total(F.when(kept, amount)).alias("STORED_TOTAL"),
     )
     return labelled(months, TABLE_NAME=log.name)
@@ -87,6 +84,7 @@ def _reason(log: Log) -> Column:
     return F.when(rejection.applies(), rejection.reason) if rejection else F.lit(None).cast("string")
 
 
-def _with_outcome(typed_rows: DataFrame, log: Log) -> DataFrame:
-    """Rows with their cleaned values and, for those that cleaning rejects, the ``REASON``."""
-    return standardized(typed_rows.withColumn("REASON", _reason(log)), log)
+def _outcomes(typed_rows: DataFrame, log: Log, **figures: Column) -> DataFrame:
+    """The distinct rows that cleaning ends with, including those it rejects, which have a ``REASON``."""
+    judged = standardized(typed_rows.withColumn("REASON", _reason(log)), log)
+    return collapse_copies(judged, [*log.sheet_columns, "REASON"], **figures)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.dashboards.boards import (
     HEALTH_DASHBOARD,
@@ -19,12 +20,10 @@ from millwright.dashboards.boards import (
 )
 from millwright.dashboards.model import Dashboard, Selection
 from millwright.period import AS_OF
-from millwright.plans.exports import export_logs
 from millwright.plans.tables import reporting_table
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
-from millwright.scratch import scratch_folder
 from millwright.sinks.warehouse import Warehouse
-from millwright.sources.logs import read_log
+from millwright.sources.csv_files import CsvFiles, read_csv_files
 
 LATE_SHIFTS = ("Evening", "Night")
 DAY_SHIFTS = ("Morning", "Evening")
@@ -132,11 +131,11 @@ def production_slicer_cube(spark: SparkSession, source: str, target: str | None
     return Warehouse.at(spark, target).replace("production_slicer_cube", cube)
 
 
-def csv_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The production cards per shift as a dashboard that is fed by the lightly cleaned CSV export shows them."""
-    raw = {PRODUCTION: read_log(spark, source, PRODUCTION)}
-    exported = export_logs(raw, target or scratch_folder(spark, "csv"))[PRODUCTION]
-    return PRODUCTION_DASHBOARD.cards_by_slicer(PRODUCTION_DASHBOARD.select(exported, Selection()))
+def csv_scan(spark: SparkSession, source: str) -> DataFrame:
+    """The production cards per shift straight from delivered CSV files, whose rows are typed but not cleaned."""
+    uploads = read_csv_files(spark, source).where(F.col("LOG_NAME") == PRODUCTION.name)
+    delivered = CsvFiles.parse(uploads).typed_rows(PRODUCTION)
+    return PRODUCTION_DASHBOARD.cards_by_slicer(PRODUCTION_DASHBOARD.select(delivered, Selection()))
 
 
 def _selected(spark: SparkSession, source: str, dashboard: Dashboard, selection: Selection) -> DataFrame:

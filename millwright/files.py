@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,15 +31,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(_entries(spark, folder))
 
 
-def data_files_in(spark: SparkSession, folder: str) -> list[str]:
-    """``names_in`` without the markers and checksums that Spark's readers skip."""
-    return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]
+def has_data_files(spark: SparkSession, path: str, at_least: int = 1) -> bool:
+    """Whether a folder has that many entries besides the markers and checksums that Spark's readers skip."""
+    visible = (name for name in _entries(spark, path) if not name.startswith(("_", ".")))
+    return len(list(islice(visible, at_least))) == at_least
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -63,3 +64,9 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    file_system, location = resolve(spark, folder)
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))

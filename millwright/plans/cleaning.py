@@ -138,14 +138,16 @@ def prepared(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
 
 
 def lightly_cleaned(raw: DataFrame, log: Log) -> DataFrame:
+    """The typed sheet columns. Only health rows without a machine are dropped; repeats and impossible rows stay."""
     rows = typed(raw.select(log.sheet_columns), log)
     return accepted(rows, log) if RULES[log].rejection is MISSING_MACHINE else rows
 
 
 def cleaned(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
-    """Copies collapse within each task before the one shuffle, which is keyed by the whole row."""
-    return steps.evaluate_once(prepared(raw.select(log.sheet_columns), log, as_of)).distinct()
+    """The distinct prepared rows. The shuffle is keyed by the whole row, so a busy machine is no hot key."""
+    return steps.distinct_rows(prepared(raw.select(log.sheet_columns), log, as_of))
 
 
 def stored(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
+    """The rows of the log's reporting table."""
     return steps.nullify_sentinels(cleaned(raw, log, as_of))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.cleaning import nullify_sentinels, row_digest
+from millwright.operators.cleaning import collapse_copies, nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.schemas import RECEIVED_AT, Log
 from millwright.scratch import materialize, temporary_scratch
@@ -48,9 +48,9 @@ def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:
 
 
 def _cleaned_per_delivery(raw: DataFrame, log: Log) -> DataFrame:
-    copies = prepared(raw, log).groupBy("DELIVERY", *log.columns)
+    cleaned = collapse_copies(prepared(raw, log), ["DELIVERY", *log.columns], FIRST_RECEIVED_AT=F.min(RECEIVED_AT))
     identity = {"ROW_MONTH": _month(F.col(log.date_column)), "ROW_DIGEST": row_digest(log.sheet_columns)}
-    return nullify_sentinels(copies.agg(F.min(RECEIVED_AT).alias("FIRST_RECEIVED_AT")).withColumns(identity))
+    return nullify_sentinels(cleaned.withColumns(identity))
 
 
 def _known_digests(warehouse: Warehouse, log: Log, months: Sequence[str]) -> DataFrame:

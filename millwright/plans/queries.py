@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,13 @@ def load_quality_defects(spark: SparkSession, source: str, target: str | None =
 
 
 def table_replace(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, database: str = "millwright"
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, database: str | None = None
 ) -> DataFrame:
-    """Refresh the four tables and list them in a catalog database; returns the counts a SQL client sees."""
+    """Refresh the four tables and list them in a catalog database; returns the counts a SQL client sees.
+
+    Without a ``database`` a new one is made, so that a trial run cannot redirect the tables others rely on.
+    """
+    database = database or f"millwright_{uuid4().hex[:8]}"
     warehouse = Warehouse.at(spark, target)
     Refresh.of_logs(warehouse, source, as_of).run()
     return TABLE_ROW_COUNTS.over(**register_tables(warehouse, database, [log.name for log in LOGS]))

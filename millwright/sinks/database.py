@@ -91,7 +91,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:trial{uuid4().hex}"
     try:
-        yield Database(url, {"create": "true"}, connections=4)
+        yield Database(url, {"create": "true"}, connections=2)
     finally:
         # Derby reports a successful drop by raising.
         with suppress(DatabaseError):

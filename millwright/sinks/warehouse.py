@@ -13,6 +13,7 @@ stores. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from millwright import files
 from millwright.scratch import scratch_folder
 from millwright.session import run_together
 
+logger = logging.getLogger(__name__)
+
 MARKERS = "_published"
 WHOLE = ".all"
 ADDED = ".add"
@@ -79,7 +82,7 @@ class Warehouse:
         releases = self.releases()
         needed = set({name.split("-", 2)[2].rstrip(string.digits): name for name in releases}.values())
         superseded = []
-        for table in files.data_files_in(self.spark, self.root):
+        for table in files.names_in(self.spark, self.root):
             current = self.folders(table)
             for release, folder in self.written_folders(table):
                 if folder in current:
@@ -159,6 +162,7 @@ class Release:
 
     def publish(self) -> None:
         files.create_marker(self.warehouse.spark, files.join(self.warehouse.root, MARKERS, self.name))
+        logger.info("Published release %s of %s", self.name, self.warehouse.root)
 
     def _folders(self, table: str) -> list[str]:
         return [folder for release, folder in self.warehouse.written_folders(table) if release == self.name]

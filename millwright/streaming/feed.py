@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,7 +52,7 @@ class Feed:
         spark, folder = self.warehouse.spark, table_path(self.source, name)
         if not files.is_folder(spark, folder):
             raise NotADirectoryError(f"{folder} must be a folder that new Parquet files arrive in")
-        if files.data_files_in(spark, folder):
+        if files.has_data_files(spark, folder):
             require_columns([header.upper() for header in spark.read.parquet(folder).columns], columns, folder)
         reader = spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.schema(", ".join(f"{column} {kind}" for column, kind in columns.items())).parquet(folder)
@@ -80,7 +83,7 @@ class Feed:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_once)
-        with _session_settings(spark, settings):
+        with _STARTING, _session_settings(spark, settings):
             return writer.start(checkpointLocation=files.join(self.warehouse.root, "_streams", name))
 
 

@@ -29,7 +29,7 @@ def replay(
     paths = [table_path(source, name) for name in tables]
     size = max(files.size_of(spark, path) for path in paths)
     feed = Feed(source, warehouse, state_partitions=tasks_for(spark, size))
-    if all(len(files.data_files_in(spark, path)) >= batches for path in paths):
+    if all(files.has_data_files(spark, path, at_least=batches) for path in paths):
         job(replace(feed, max_batch_bytes=min(feed.max_batch_bytes, size // batches))).awaitTermination()
         return
     with temporary_scratch(spark):

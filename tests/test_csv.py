@@ -12,7 +12,7 @@ import pytest
 from millwright.catalogue import QUERIES
 from millwright.plans import intake
 from millwright.plans.exports import export_logs
-from millwright.schemas import DEFECTS, HEALTH, LOGS_BY_NAME
+from millwright.schemas import DEFECTS, HEALTH, LOGS_BY_NAME, PRODUCTION
 from millwright.sinks.csv import read_csv, write_csv
 from millwright.sources.csv_files import CSV_FILES_TABLE, CsvFiles, read_csv_files
 from tests.builders import raw_frame, uploads, write_source
@@ -108,14 +108,38 @@ def test_a_folder_is_ingested_and_what_is_bad_is_quarantined(spark, tmp_path, wa
     assert_rows(warehouse.read(intake.REFUSED_CSV_FILES).select("CONTENT"), [("wrong,header\n",)])
 
 
-def test_the_sample_files(spark, sample, tmp_path):
-    table = pq.read_table(Path(sample) / f"{CSV_FILES_TABLE}.parquet")
-    files = tuples(table.select(["file_id", "log_name", "content"]))
-    assert_rows(QUERIES["csv_ingest"](spark, sample), [verdict_row(*file) for file in files])
-    records = [r for _, name, content in files if name == DEFECTS.name for r in judged_by_hand(name, content)[1]]
-    source = write_source(tmp_path, quality_defects_log=[dict(zip(DEFECTS.sheet_columns, r)) for r in records])
-    typed = tuples(duckdb_result("export_quality_defects", source))
-    assert_rows(QUERIES["csv_scan_defects"](spark, sample).drop("FILE_ID"), typed)
+@pytest.fixture(scope="module")
+def sample_files(sample):
+    return tuples(pq.read_table(Path(sample) / f"{CSV_FILES_TABLE}.parquet").select(["file_id", "log_name", "content"]))
+
+
+def source_of_good_records(files, log, folder):
+    records = [record for _, name, content in files if name == log.name for record in judged_by_hand(name, content)[1]]
+    return write_source(folder, **{log.raw_name: [dict(zip(log.sheet_columns, record)) for record in records]})
+
+
+def test_verdicts_of_the_sample(spark, sample, sample_files):
+    assert_rows(QUERIES["csv_ingest"](spark, sample), [verdict_row(*file) for file in sample_files])
+
+
+def test_typed_defects_of_the_sample(spark, sample, sample_files, tmp_path):
+    typed = duckdb_result("export_quality_defects", source_of_good_records(sample_files, DEFECTS, tmp_path))
+    assert_rows(QUERIES["csv_scan_defects"](spark, sample).drop("FILE_ID"), tuples(typed))
+
+
+def test_production_cards_of_the_sample(spark, sample, sample_files, tmp_path):
+    source = source_of_good_records(sample_files, PRODUCTION, tmp_path)
+    records = duckdb_result("export_production_output", source).to_pandas()
+
+    def cards(rows):
+        produced, failed = int(rows.UNITS_PRODUCED.sum()), int(rows.UNITS_FAILED.sum())
+        efficiency = (rows.UNITS_PRODUCED / rows.UNITS_PLANNED[rows.UNITS_PLANNED != 0] * 100).round(2).mean()
+        return produced, failed, efficiency, failed / produced * 100
+
+    result = QUERIES["csv_scan"](spark, sample)
+    assert result.count() == records.SHIFT.nunique(dropna=False) + 1
+    expected = [(True, None, *cards(records)), (False, "Night", *cards(records[records.SHIFT == "Night"]))]
+    assert_rows(result.where("IS_TOTAL OR SHIFT = 'Night'"), expected)
 
 
 def test_every_text_survives_an_export(spark, tmp_path):

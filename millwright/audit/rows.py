@@ -58,8 +58,12 @@ def repeated_ids(stored: DataFrame, log: Log) -> DataFrame:
 
     rows = stored.withColumnRenamed(log.id_column, "ROW_ID")
     shared = rows.groupBy("ROW_ID").agg(F.count("*").alias("ROW_COUNT")).where(F.col("ROW_COUNT") > 1)
-    by_id = look_up(rows, shared, "ROW_ID", "inner").groupBy("ROW_ID", "ROW_COUNT")
-    compared = by_id.agg(F.concat_ws(",", *map(differs, log.columns[1:])).alias("DIFFERING_COLUMNS"))
+    # Grouping on a packed key does not rely on the join's partitioning, which leaves Spark free to split a hot id.
+    compared = collapse_copies(
+        look_up(rows, shared, "ROW_ID", "inner"),
+        ["ROW_ID", "ROW_COUNT"],
+        DIFFERING_COLUMNS=F.concat_ws(",", *map(differs, log.columns[1:])),
+    )
     return labelled(compared, TABLE_NAME=log.name)
 
 

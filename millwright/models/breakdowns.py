@@ -25,7 +25,7 @@ EXAMPLE_COLUMNS = ("MACHINE_ID", "DATE", "WENT_DOWN")
 # A new machine's rates start from one event in this many log entries.
 PRIOR_ENTRIES = 20
 # Risks closer than one part in this many count as tied when the ROC curve is measured.
-RISK_STEPS = 10_000
+RISK_STEPS = 1_000
 
 
 def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.period import AS_OF
 from millwright.plans.cleaning import stored, with_indicators
 from millwright.schemas import WORKORDERS, Log
+from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
 
@@ -28,4 +30,5 @@ def reporting_table(spark: SparkSession, source: str, log: Log, as_of: date = AS
 
 
 def reporting_tables(spark: SparkSession, source: str, *logs: Log, as_of: date = AS_OF) -> list[DataFrame]:
-    return [reporting_table(spark, source, log, as_of) for log in logs]
+    """``reporting_table`` for several logs, whose files are listed and checked side by side."""
+    return run_together(spark, [partial(reporting_table, spark, source, log, as_of) for log in logs])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.dates import month_of
@@ -188,7 +188,7 @@ def _machine_facts(**tables: DataFrame) -> DataFrame:
     return stack(flagged).where(F.isnotnull("MACHINE_ID"))
 
 
-def _logged_days(health: DataFrame):
+def _logged_days(health: DataFrame) -> GroupedData:
     return health.where(F.isnotnull("MACHINE_ID") & F.isnotnull("DATE")).groupBy("MACHINE_ID", "DATE")
 
 
@@ -199,7 +199,4 @@ def _without(matrix: Sequence[list[Column]], row: int, column: int) -> list[list
 def _determinant(matrix: Sequence[list[Column]]) -> Column:
     if len(matrix) == 1:
         return matrix[0][0]
-    first, *others = [cell * _determinant(_without(matrix, 0, index)) for index, cell in enumerate(matrix[0])]
-    for index, term in enumerate(others):
-        first = first + term if index % 2 else first - term
-    return first
+    return sum((-1) ** index * cell * _determinant(_without(matrix, 0, index)) for index, cell in enumerate(matrix[0]))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.measures import availability_pct, count_status, total
@@ -177,7 +177,7 @@ def _completed(orders: DataFrame) -> DataFrame:
     return done.where(F.isnotnull("MACHINE_ID") & F.isnotnull("DATE"))
 
 
-def _machine_days(*tables: DataFrame):
+def _machine_days(*tables: DataFrame) -> GroupedData:
     return stack(tables).groupBy("MACHINE_ID", "DATE")
 
 

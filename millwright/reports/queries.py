@@ -204,4 +204,4 @@ def approx_top_defect_machines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _by_name(spark: SparkSession, source: str, *logs: Log, as_of: date = AS_OF) -> dict[str, DataFrame]:
-    return {log.name: reporting_table(spark, source, log, as_of) for log in logs}
+    return {log.name: rows for log, rows in zip(logs, reporting_tables(spark, source, *logs, as_of=as_of))}

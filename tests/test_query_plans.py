@@ -6,14 +6,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from millwright.audit.rows import repeated_ids
 from millwright.catalogue import QUERIES
 from millwright.operators.joins import latest_on_or_before, look_up
+from millwright.operators.reshape import stack
 from millwright.period import AS_OF
 from millwright.plans.cleaning import lightly_cleaned, stored
 from millwright.plans.refresh import full_refresh
-from millwright.schemas import LOGS
+from millwright.schemas import HEALTH, LOGS
 from millwright.scratch import materialize
 from millwright.sources.logs import read_log
+from tests.builders import stored_frame
+from tests.comparison import assert_rows
 
 # The JVM only interprets methods above this many bytes.
 LARGEST_COMPILED_METHOD = 8000
@@ -118,3 +122,10 @@ def test_a_hot_key_and_day_is_split_in_the_as_of_join(hot_rows, eager_skew_split
     joined = latest_on_or_before(hot_rows, events, key="key", day="day", event="event")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in explain(joined)
+
+
+def test_a_hot_id_is_split_when_its_rows_are_compared(spark, hot_rows, eager_skew_splitting, explain):
+    entries = hot_rows.selectExpr("string(key) AS LOG_ID", "string(payload) AS NOTES")
+    repeats = repeated_ids(stack([stored_frame(spark, HEALTH), entries]), HEALTH)
+    assert_rows(repeats, [("machine_health", "0", 99_001, "NOTES")])
+    assert "skew=true" in explain(repeats)

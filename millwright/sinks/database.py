@@ -53,6 +53,11 @@ class Database:
         own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
         return cls.from_settings({key.removeprefix(SETTINGS_PREFIX): value for key, value in own.items()})
 
+    @property
+    def declares_lengths(self) -> bool:
+        """Whether text becomes ``VARCHAR(n)``. Not in Derby, which refuses the nulls that Spark sends to one."""
+        return not self.url.startswith("jdbc:derby:")
+
     def check_connection(self, spark: SparkSession) -> None:
         """Connect once the way Spark's tasks will, and say what is wrong without repeating any secret."""
         jvm = spark._jvm
@@ -67,8 +72,7 @@ class Database:
     def replace_table(self, log: Log, rows: DataFrame) -> None:
         """Drop and create the log's typed table, and insert the rows by column name, in batches."""
         options = {"batchsize": self.batch_size, "numPartitions": self.connections}
-        # Derby refuses the nulls that Spark sends to a VARCHAR column, so there text has no declared length.
-        if not self.url.startswith("jdbc:derby:"):
+        if self.declares_lengths:
             lengths = [f"{name} VARCHAR({limit})" for name, limit in log.limits.items()]
             options["createTableColumnTypes"] = ", ".join(lengths)
         rows.write.options(**{**options, **self.options}).jdbc(self.url, log.name, mode="overwrite")

@@ -34,6 +34,15 @@ def test_lengths_are_counted_in_code_points(spark, database, warehouse):
     assert_rows(warehouse.read("machine_health_refused").select("TOO_LONG"), [("MACHINE_ID",)])
 
 
+def test_tables_are_created_with_their_declared_types_and_lengths(spark, database, monkeypatch):
+    monkeypatch.setattr(Database, "declares_lengths", True)
+    database.replace_table(HEALTH, stored_frame(spark, HEALTH))
+    query = """SELECT COLUMNNAME, CAST(COLUMNDATATYPE AS VARCHAR(40)) AS DECLARED
+               FROM SYS.SYSCOLUMNS JOIN SYS.SYSTABLES ON REFERENCEID = TABLEID WHERE TABLENAME = 'MACHINE_HEALTH'"""
+    declared = dict(spark.read.format("jdbc").load(url=database.url, query=query).collect())
+    assert declared.items() >= {"MACHINE_ID": "VARCHAR(10)", "DATE": "DATE", "UPTIME_HOURS": "DOUBLE"}.items()
+
+
 @pytest.mark.parametrize("faulty_attempts", [1, 3])
 def test_rows_inserted_twice_are_noticed(spark, database, warehouse, monkeypatch, faulty_attempts):
     replace_table, faults = Database.replace_table, iter([True] * faulty_attempts)

@@ -12,7 +12,7 @@ from millwright.audit import cells, plausibility, rows
 from millwright.operators.reshape import labelled, stack
 from millwright.period import FIRST_DAY, LAST_DAY
 from millwright.plans.cleaning import RULES, cleaned
-from millwright.plans.tables import reporting_table, reporting_tables
+from millwright.plans.tables import reporting_tables
 from millwright.schemas import DEFECTS, HEALTH, LOGS, RECEIVED_AT, WORKORDERS, Log
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
@@ -76,7 +76,7 @@ def rejected_rows(spark: SparkSession, source: str, target: str | None = None) -
 
 def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
     """The ids that several stored rows share, and the columns in which those rows disagree."""
-    return stack(rows.repeated_ids(reporting_table(spark, source, log), log) for log in LOGS)
+    return stack(map(rows.repeated_ids, reporting_tables(spark, source, *LOGS), LOGS))
 
 
 def arrival_delays(spark: SparkSession, source: str) -> DataFrame:

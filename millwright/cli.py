@@ -20,8 +20,8 @@ from millwright.dashboards.model import Selection
 from millwright.operators.cleaning import SchemaError
 from millwright.plans import exports, intake
 from millwright.plans.database import load_database
-from millwright.plans.refresh import full_refresh
-from millwright.plans.tables import reporting_table
+from millwright.plans.refresh import MixedLoadError, full_refresh
+from millwright.plans.tables import reporting_table, reporting_tables
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports
 from millwright.schemas import LOGS, LOGS_BY_NAME, WORKORDERS, Log
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = arguments.command(spark, arguments)
             if result is not None:
                 result.show(ROWS_SHOWN, truncate=120)
-    except (AnalysisException, DatabaseError, MissingTableError, OSError, SchemaError) as error:
+    except (AnalysisException, DatabaseError, MissingTableError, MixedLoadError, OSError, SchemaError) as error:
         print(f"millwright: {error}", file=sys.stderr)
         return 1
     return 0
@@ -104,7 +104,7 @@ def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _row_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of the four tables that a warehouse holds."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse).snapshot()
     return TABLE_ROW_COUNTS.over(**{log.name: warehouse.read(log.name, log.schema) for log in LOGS})
 
 
@@ -222,4 +222,4 @@ def _log_named(name: str) -> Log:
 
 
 def _reporting_tables(spark: SparkSession, args: Namespace) -> dict[Log, DataFrame]:
-    return {log: reporting_table(spark, args.source, log, args.as_of) for log in LOGS}
+    return dict(zip(LOGS, reporting_tables(spark, args.source, *LOGS, as_of=args.as_of)))

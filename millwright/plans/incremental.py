@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.cleaning import collapse_copies, nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
+from millwright.plans.refresh import require_not_refreshed
 from millwright.schemas import RECEIVED_AT, Log
 from millwright.scratch import materialize, temporary_scratch
 from millwright.sinks.warehouse import Warehouse
@@ -24,6 +25,7 @@ def load_monthly_deliveries(raw: DataFrame, log: Log, warehouse: Warehouse) -> N
     A delivery's rows and the record that it is finished are published together. From then on it is skipped,
     unless it has grown. What is collected here is one row per month, whatever the number of raw rows.
     """
+    require_not_refreshed(warehouse, log)
     delivered = raw.withColumn("DELIVERY", _month(F.to_date(RECEIVED_AT)))
     sizes = sorted(delivered.groupBy("DELIVERY").count().collect())
     labels = {month: f"{log.name}-{month}-{size}-rows" for month, size in sizes}
@@ -56,9 +58,7 @@ def _cleaned_per_delivery(raw: DataFrame, log: Log) -> DataFrame:
 def _known_digests(warehouse: Warehouse, log: Log, months: Sequence[str]) -> DataFrame:
     """Equal rows have equal dates, so a delivery meets only its own months and the undated rows of the table."""
     known = warehouse.read_or_empty(log.name, "ROW_MONTH string, ROW_DIGEST binary")
-    comparable = known.where(F.col("ROW_MONTH").isin(list(months)) | F.isnull("ROW_MONTH"))
-    no_digest = F.raise_error(f"{log.name} was not loaded by deliveries, so it cannot be extended by them")
-    return comparable.select(F.coalesce("ROW_DIGEST", no_digest).alias("ROW_DIGEST"))
+    return known.where(F.col("ROW_MONTH").isin(list(months)) | F.isnull("ROW_MONTH")).select("ROW_DIGEST")
 
 
 def _month(day: Column) -> Column:

@@ -17,7 +17,7 @@ from millwright.plans import incremental, intake
 from millwright.plans.database import load_database
 from millwright.plans.exports import control_figures, export_logs, export_tables
 from millwright.plans.refresh import Refresh
-from millwright.plans.tables import reporting_table
+from millwright.plans.tables import reporting_tables
 from millwright.plans.workorders import ORDERS, CurrentWorkorders, status_history
 from millwright.reports.verification import TABLE_ROW_COUNTS
 from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS, Log
@@ -132,7 +132,7 @@ def export_quality_defects(spark: SparkSession, source: str, target: str | None
 
 def export_stored_tables(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Export the four fully cleaned tables as CSV; returns a profile of every column as read back."""
-    tables = {log: reporting_table(spark, source, log, as_of) for log in LOGS}
+    tables = dict(zip(LOGS, reporting_tables(spark, source, *LOGS, as_of=as_of)))
     exported = export_tables(tables, target or scratch_folder(spark, "csv"))
     return stack(labelled(column_profile(rows), TABLE_NAME=log.name) for log, rows in exported.items())
 
@@ -210,7 +210,7 @@ def _export(spark: SparkSession, source: str, target: str | None, *logs: Log) ->
 
 
 def _load_database(spark: SparkSession, source: str, target: str | None, logs: Sequence[Log], as_of: date) -> DataFrame:
-    tables = {log: reporting_table(spark, source, log, as_of) for log in logs}
+    tables = dict(zip(logs, reporting_tables(spark, source, *logs, as_of=as_of)))
     named = Database.from_session(spark)
     with nullcontext(named) if named else embedded_database(spark) as database:
         return load_database(tables, database, Warehouse.at(spark, target))

@@ -22,13 +22,17 @@ def reporting_table(spark: SparkSession, source: str, log: Log, as_of: date = AS
     rows a report needs, or a folder of raw logs, which are cleaned on the way. Refresh first when several
     reports will run: removing repeats has to read every column.
     """
-    warehouse = Warehouse(spark, source)
-    if not warehouse.folders(log.name):
-        return stored(read_log(spark, source, log), log, as_of)
-    rows = warehouse.read(log.name, log.schema)
-    return with_indicators(rows, log, as_of) if log is WORKORDERS else rows
+    return _table(Warehouse(spark, source), log, as_of)
 
 
 def reporting_tables(spark: SparkSession, source: str, *logs: Log, as_of: date = AS_OF) -> list[DataFrame]:
-    """``reporting_table`` for several logs, whose files are listed and checked side by side."""
-    return run_together(spark, [partial(reporting_table, spark, source, log, as_of) for log in logs])
+    """``reporting_table`` for several logs, all as of one moment even if a refresh is being published."""
+    snapshot = Warehouse(spark, source).snapshot()
+    return run_together(spark, [partial(_table, snapshot, log, as_of) for log in logs])
+
+
+def _table(source: Warehouse, log: Log, as_of: date) -> DataFrame:
+    if not source.folders(log.name):
+        return stored(read_log(source.spark, source.root, log), log, as_of)
+    rows = source.read(log.name, log.schema)
+    return with_indicators(rows, log, as_of) if log is WORKORDERS else rows

@@ -43,19 +43,26 @@ class MissingTableError(LookupError):
 class Warehouse:
     spark: SparkSession
     root: str
+    pinned_releases: tuple[str, ...] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in shared scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
+    def snapshot(self) -> Warehouse:
+        """A view for reading in which nothing that is published from now on appears."""
+        return Warehouse(self.spark, self.root, tuple(self.releases()))
+
     def releases(self) -> list[str]:
         """The names of the published releases, oldest first."""
+        if self.pinned_releases is not None:
+            return list(self.pinned_releases)
         return files.names_in(self.spark, files.join(self.root, MARKERS))
 
     def labels(self) -> set[str]:
         """The labels of the published releases: the record of which work is finished."""
-        return {name.split("-", 2)[2] for name in self.releases()}
+        return set(map(_label_of, self.releases()))
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that now make up a table: its newest whole copy and all later additions."""
@@ -68,6 +75,11 @@ class Warehouse:
                 current.append(folder)
         return current
 
+    def origin(self, table: str) -> str | None:
+        """The label of the release that started the table's present contents; None if there are none."""
+        first = self.folders(table)[:1]
+        return next((_label_of(release) for release, folder in self.written_folders(table) if folder in first), None)
+
     def written_folders(self, table: str) -> list[tuple[str, str]]:
         """Every folder of a table, published or not, oldest first and after the name of its release."""
         names = files.names_in(self.spark, files.join(self.root, table))
@@ -80,7 +92,7 @@ class Warehouse:
         The newest marker of each kind of work is kept, since a restarted stream looks for its last batch.
         """
         releases = self.releases()
-        needed = set({name.split("-", 2)[2].rstrip(string.digits): name for name in releases}.values())
+        needed = set({_label_of(name).rstrip(string.digits): name for name in releases}.values())
         superseded = []
         for table in files.names_in(self.spark, self.root):
             current = self.folders(table)
@@ -171,3 +183,7 @@ class Release:
         folder = files.join(self.warehouse.root, table, f"{self.name}.{len(self._folders(table)):03d}{kind}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _label_of(release_name: str) -> str:
+    return release_name.split("-", 2)[2]

@@ -12,6 +12,7 @@ from millwright.functions.measures import total
 from millwright.operators.cleaning import evaluate_once, nullify_sentinels
 from millwright.operators.reshape import stack
 from millwright.plans.cleaning import prepared
+from millwright.plans.refresh import require_not_refreshed
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.reports.production import UNIT_COUNTS
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, RECEIVED_AT
@@ -46,9 +47,11 @@ def health_load(feed: Feed) -> StreamingQuery:
     """Add each new health row, cleaned, to the reporting table ``machine_health``."""
 
     def append(batch: DataFrame, label: str) -> None:
+        require_not_refreshed(feed.warehouse, HEALTH)
         with feed.warehouse.release(label) as release:
             release.append(HEALTH.name, batch)
 
+    require_not_refreshed(feed.warehouse, HEALTH)
     return feed.start(HEALTH.name, first_sightings(feed.stored_rows(HEALTH)), "append", append)
 
 

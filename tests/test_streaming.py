@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from millwright.operators.cleaning import SchemaError
 from millwright.period import UPDATES_AS_OF
 from millwright.plans.intake import REFUSED_WORKBOOKS
+from millwright.plans.refresh import MixedLoadError, Refresh
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
 from millwright.sinks.keyed import MAX_CHANGE_SETS
@@ -123,3 +124,10 @@ def test_a_stream_refuses_files_that_lack_a_column(spark, feed):
     raw_frame(spark, HEALTH, {}).drop("SHIFT").write.parquet(table_path(feed.source, HEALTH.raw_name))
     with pytest.raises(SchemaError, match="SHIFT"):
         live_tables.health_load(feed)
+
+
+def test_a_stream_does_not_add_to_a_refreshed_table(feed):
+    deliver(feed, HEALTH.raw_name, [{"MACHINE_ID": "M1"}])
+    Refresh.of_logs(feed.warehouse, feed.source, logs=[HEALTH]).run()
+    with pytest.raises(MixedLoadError):
+        live_tables.health_load(feed)

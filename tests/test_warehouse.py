@@ -41,6 +41,13 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
     assert Path(old_folder).is_dir()
 
 
+def test_a_snapshot_ignores_later_releases(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    snapshot = warehouse.snapshot()
+    warehouse.replace("t", spark.range(2))
+    assert snapshot.read("t").count() == 1
+
+
 def test_keyed_rows_are_inserted_replaced_and_deleted(spark, warehouse):
     table = KeyedTable("t", ("K",), "K string, V int")
     batches = [

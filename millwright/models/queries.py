@@ -1,8 +1,9 @@
-"""Ready-made model runs: train, score a held-out period, and write results and quality to ``target``."""
+"""Ready-made model runs: train, score a held-out period, and write model, results and quality to ``target``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from millwright.models import breakdowns, clusters, efficiency, forecast, workor
 from millwright.period import FORECAST_START, HOLDOUT_START, LAST_DAY
 from millwright.plans.tables import reporting_table, reporting_tables
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
-from millwright.scratch import materialize
+from millwright.scratch import materialize, temporary_scratch
 from millwright.sinks.warehouse import Warehouse
 
 
@@ -24,54 +25,56 @@ def predict_machine_down(
     last_day: date = LAST_DAY - timedelta(days=breakdowns.HORIZON_DAYS),
 ) -> DataFrame:
     """Each machine's risk of going down within a week of every day it logged in the period."""
-    warehouse = Warehouse.at(spark, target)
-    tables = reporting_tables(spark, source, HEALTH, WORKORDERS, DEFECTS)
-    days = materialize(breakdowns.machine_days(*tables), "machine-days")
-    breakdowns.train(days, first_day, warehouse)
-    risks = breakdowns.predict(days.where(F.col("DATE").between(first_day, last_day)), warehouse)
-    return _publish(warehouse, "machine_down_risks", risks, "machine_down_quality", breakdowns.quality)
+    with _model_run(spark, target) as warehouse:
+        tables = reporting_tables(spark, source, HEALTH, WORKORDERS, DEFECTS)
+        days = materialize(breakdowns.machine_days(*tables), "machine-days")
+        breakdowns.train(days, first_day, warehouse)
+        risks = breakdowns.predict(days.where(F.col("DATE").between(first_day, last_day)), warehouse)
+        return _publish(warehouse, "machine_down_risks", risks, "machine_down_quality", breakdowns.quality)
 
 
 def predict_resolution_days(
     spark: SparkSession, source: str, target: str | None = None, first_day: date = HOLDOUT_START
 ) -> DataFrame:
     """The predicted and the actual duration of each order reported from ``first_day`` on."""
-    warehouse = Warehouse.at(spark, target)
-    orders = materialize(reporting_table(spark, source, WORKORDERS), "workorders")
-    workorders.train_resolution_days(orders, first_day, warehouse)
-    scored = workorders.predict_resolution_days(orders.where(F.col("REPORTED_DATE") >= first_day), warehouse)
-    quality = workorders.resolution_days_quality
-    return _publish(warehouse, "resolution_predictions", scored, "resolution_quality", quality).drop("BASELINE_DAYS")
+    with _model_run(spark, target) as warehouse:
+        orders = materialize(reporting_table(spark, source, WORKORDERS), "workorders")
+        workorders.train_resolution_days(orders, first_day, warehouse)
+        scored = workorders.predict_resolution_days(orders.where(F.col("REPORTED_DATE") >= first_day), warehouse)
+        quality = workorders.resolution_days_quality
+        published = _publish(warehouse, "resolution_predictions", scored, "resolution_quality", quality)
+    return published.drop("BASELINE_DAYS")
 
 
 def suggest_root_cause(
     spark: SparkSession, source: str, target: str | None = None, first_day: date = HOLDOUT_START
 ) -> DataFrame:
     """A likely cause for each unexplained order and, to measure accuracy, each reported from ``first_day`` on."""
-    warehouse = Warehouse.at(spark, target)
-    orders = materialize(reporting_table(spark, source, WORKORDERS), "workorders")
-    workorders.train_root_cause(orders, first_day, warehouse)
-    unseen = orders.where(workorders.known_cause().isNull() | (F.col("REPORTED_DATE") >= first_day))
-    scored = workorders.suggest_root_cause(unseen, warehouse)
-    quality = workorders.root_cause_quality
-    return _publish(warehouse, "root_cause_suggestions", scored, "root_cause_quality", quality).drop("BASELINE_CAUSE")
+    with _model_run(spark, target) as warehouse:
+        orders = materialize(reporting_table(spark, source, WORKORDERS), "workorders")
+        workorders.train_root_cause(orders, first_day, warehouse)
+        unseen = orders.where(workorders.known_cause().isNull() | (F.col("REPORTED_DATE") >= first_day))
+        scored = workorders.suggest_root_cause(unseen, warehouse)
+        quality = workorders.root_cause_quality
+        published = _publish(warehouse, "root_cause_suggestions", scored, "root_cause_quality", quality)
+    return published.drop("BASELINE_CAUSE")
 
 
 def forecast_line_output(
     spark: SparkSession, source: str, target: str | None = None, first_day: date = FORECAST_START
 ) -> DataFrame:
     """Each line's forecast and actual output for the two weeks from ``first_day``."""
-    warehouse = Warehouse.at(spark, target)
-    days = forecast.forecast_line_output(reporting_table(spark, source, PRODUCTION), first_day)
-    quality = forecast.forecast_quality
-    return _publish(warehouse, "line_forecast", days, "line_forecast_quality", quality).drop("BASELINE_UNITS")
+    with _model_run(spark, target) as warehouse:
+        days = forecast.forecast_line_output(reporting_table(spark, source, PRODUCTION), first_day)
+        published = _publish(warehouse, "line_forecast", days, "line_forecast_quality", forecast.forecast_quality)
+    return published.drop("BASELINE_UNITS")
 
 
 def cluster_machines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each machine's health profile and the group of similar machines it belongs to."""
-    machines = clusters.cluster_machines(reporting_table(spark, source, HEALTH))
-    warehouse = Warehouse.at(spark, target)
-    return _publish(warehouse, "machine_clusters", machines, "cluster_profiles", clusters.cluster_profiles)
+    with _model_run(spark, target) as warehouse:
+        machines = clusters.cluster_machines(reporting_table(spark, source, HEALTH))
+        return _publish(warehouse, "machine_clusters", machines, "cluster_profiles", clusters.cluster_profiles)
 
 
 def operator_adjusted_efficiency(spark: SparkSession, source: str) -> DataFrame:
@@ -79,6 +82,14 @@ def operator_adjusted_efficiency(spark: SparkSession, source: str) -> DataFrame:
     return efficiency.adjusted_efficiency(reporting_table(spark, source, PRODUCTION))
 
 
+@contextmanager
+def _model_run(spark: SparkSession, target: str | None) -> Iterator[Warehouse]:
+    """The warehouse for a run's results. It outlives the block; the run's intermediate tables do not."""
+    warehouse = Warehouse.at(spark, target)
+    with temporary_scratch(spark):
+        yield warehouse
+
+
 def _publish(
     warehouse: Warehouse, table: str, rows: DataFrame, summary_table: str, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

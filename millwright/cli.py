@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright import files
 from millwright.catalogue import QUERIES
 from millwright.dashboards.boards import DASHBOARDS
 from millwright.dashboards.model import Selection
@@ -22,11 +23,11 @@ from millwright.plans import exports, intake
 from millwright.plans.database import load_database
 from millwright.plans.refresh import MixedLoadError, full_refresh
 from millwright.plans.tables import reporting_table, reporting_tables
-from millwright.plans.workorders import CurrentWorkorders
+from millwright.plans.workorders import ORDERS, CurrentWorkorders
 from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports
 from millwright.schemas import LOGS, LOGS_BY_NAME, WORKORDERS, Log
 from millwright.scratch import temporary_scratch
-from millwright.session import build_session
+from millwright.session import build_session, size_shuffles
 from millwright.sinks.catalog import register_tables
 from millwright.sinks.csv import write_csv
 from millwright.sinks.database import SETTINGS_PREFIX, Database, DatabaseError
@@ -34,7 +35,7 @@ from millwright.sinks.warehouse import MissingTableError, Warehouse
 from millwright.sources.logs import read_log
 from millwright.sources.workbooks import read_workbooks
 from millwright.streaming import live_tables
-from millwright.streaming.bursts import defect_bursts
+from millwright.streaming.bursts import BURSTS, RUNS, defect_bursts
 from millwright.streaming.feed import Feed
 from millwright.streaming.intake import workbook_intake
 
@@ -47,6 +48,10 @@ STREAMS = {
     "defect-bursts": defect_bursts,
     "workbook-intake": workbook_intake,
 }
+LIVE_TABLES = {
+    table.name: table
+    for table in (live_tables.DAILY_PRODUCTION, live_tables.MACHINE_STATE, live_tables.DEFECTS_ON_FAULTS, RUNS, BURSTS)
+}
 ROWS_SHOWN = 50
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -58,17 +63,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
+    if arguments.source and files.exists(spark, arguments.source):
+        size_shuffles(spark, files.size_of(spark, arguments.source))
     try:
         with temporary_scratch(spark):
-            result = arguments.command(spark, arguments)
-            if result is not None:
-                result.show(ROWS_SHOWN, truncate=120)
+            _deliver(arguments.command(spark, arguments), arguments)
     except (AnalysisException, DatabaseError, MissingTableError, MixedLoadError, OSError, SchemaError) as error:
         print(f"millwright: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _deliver(result: DataFrame | None, args: Namespace) -> None:
+    if result is None:
+        return
+    if args.save_parquet:
+        result.write.parquet(args.save_parquet)
+    elif args.save_csv:
+        write_csv(result, args.save_csv)
+    else:
+        result.show(ROWS_SHOWN, truncate=120)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the four reporting tables of a warehouse, with their audits and verification reports."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -132,23 +148,32 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     STREAMS[args.name](feed).awaitTermination()
 
 
+def _table(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Show or save any table of a warehouse as it is now; without a name, list them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.table is None:
+        print(*warehouse.tables(), sep="\n")
+        return None
+    if args.table == ORDERS.name:
+        return CurrentWorkorders(warehouse, args.as_of).read()
+    return LIVE_TABLES[args.table].read(warehouse) if args.table in LIVE_TABLES else warehouse.read(args.table)
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the paths in a warehouse that are no longer needed, for a retention job."""
     for path in Warehouse(spark, args.warehouse).superseded_paths():
         print(path)
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query, and show or save its result."""
     options = {name: getattr(args, name) for name in _options(args.query)}
-    result = args.query(spark, args.source, **options)
-    if args.save_parquet:
-        return result.write.parquet(args.save_parquet)
-    return write_csv(result, args.save_csv) if args.save_csv else result
+    return args.query(spark, args.source, **options)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="millwright", description=__doc__)
+    parser.set_defaults(source=None, save_parquet=None, save_csv=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *paths: str, choices: Sequence[str] = (), dated: bool = False):
@@ -179,6 +204,10 @@ def _parser() -> ArgumentParser:
     add("sql", _sql, "source", "warehouse", dated=True).add_argument("files", type=Path, nargs="+")
     add("superseded", _superseded, "warehouse")
 
+    table = add("table", _table, "warehouse", dated=True)
+    table.add_argument("table", nargs="?")
+    _add_saving(table)
+
     dashboard = add("dashboard", _dashboard, "source", "warehouse", choices=list(DASHBOARDS), dated=True)
     dashboard.add_argument("--select", nargs="*", default=(), help="shifts, priorities or lines (default: all)")
     dashboard.add_argument("--first-day", type=date.fromisoformat)
@@ -198,9 +227,7 @@ def _add_query(parser: ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """Offer each optional parameter of the query as an option, typed like its default."""
     parser.set_defaults(query=query)
     parser.add_argument("source")
-    saving = parser.add_mutually_exclusive_group()
-    for option in ("--save-parquet", "--save-csv"):
-        saving.add_argument(option, metavar="NEW_FOLDER", help="write the whole result instead of showing its start")
+    _add_saving(parser)
     readers = {date: date.fromisoformat, int: int, Log: _log_named}
     for name, default in _options(query).items():
         parser.add_argument(
@@ -211,6 +238,12 @@ def _add_query(parser: ArgumentParser, query: Callable[..., DataFrame]) -> None:
         )
 
 
+def _add_saving(parser: ArgumentParser) -> None:
+    saving = parser.add_mutually_exclusive_group()
+    for option in ("--save-parquet", "--save-csv"):
+        saving.add_argument(option, metavar="NEW_FOLDER", help="write the whole result instead of showing its start")
+
+
 def _options(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
 

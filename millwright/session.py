@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Shuffled log rows take about five times the bytes of their Parquet files.
+INPUT_BYTES_PER_PARTITION = 32 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 # Recommended settings: split skewed joins, and let queries share compiled code. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,11 +32,18 @@ Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "millwright") -> SparkSession:
-    """The running session or a new one. Master, memory and partition counts are left to spark-submit."""
+    """The running session or a new one. Master and memory are left to spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless it has been set."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        partitions = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, MAX_SHUFFLE_PARTITIONS))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

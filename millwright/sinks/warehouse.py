@@ -64,6 +64,10 @@ class Warehouse:
         """The labels of the published releases: the record of which work is finished."""
         return set(map(_label_of, self.releases()))
 
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return [name for name in files.names_in(self.spark, self.root) if self.folders(name)]
+
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that now make up a table: its newest whole copy and all later additions."""
         published = set(self.releases())
@@ -94,12 +98,12 @@ class Warehouse:
         releases = self.releases()
         needed = set({_label_of(name).rstrip(string.digits): name for name in releases}.values())
         superseded = []
-        for table in files.names_in(self.spark, self.root):
+        for table in self.tables():
             current = self.folders(table)
             for release, folder in self.written_folders(table):
                 if folder in current:
                     needed.add(release)
-                elif current and folder < current[-1]:
+                elif folder < current[-1]:
                     superseded.append(folder)
         return superseded + [files.join(self.root, MARKERS, name) for name in releases if name not in needed]
 

@@ -17,6 +17,7 @@ from millwright.operators.cleaning import evaluate_once, nullify_sentinels, requ
 from millwright.plans.cleaning import prepared
 from millwright.schemas import Log
 from millwright.scratch import temporary_scratch
+from millwright.session import SHUFFLE_PARTITIONS
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import log_columns, table_path
 
@@ -80,7 +81,7 @@ class Feed:
 
         settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_once)
         with _STARTING, _session_settings(spark, settings):

@@ -9,9 +9,9 @@ import pytest
 from millwright.catalogue import QUERIES
 from millwright.cli import main
 from millwright.schemas import HEALTH, LOGS
+from millwright.session import SHUFFLE_PARTITIONS, size_shuffles
 from millwright.sinks.database import embedded_database
 from millwright.sources.logs import table_path
-from millwright.streaming.live_tables import MACHINE_STATE
 from tests.builders import raw_frame, workbook
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -49,11 +49,24 @@ def test_a_query_takes_its_parameters_as_options(spark, tiny_sample, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), "load_workorders", tiny_sample)
 
 
-def test_a_stream_works_off_what_has_arrived(spark, warehouse, tmp_path):
-    entries = raw_frame(spark, HEALTH, {"MACHINE_ID": "M1", "DATE": "2024-01-01", "STATUS": "down"})
-    entries.write.parquet(table_path(str(tmp_path), HEALTH.raw_name))
-    assert main(["stream", "machine-state", str(tmp_path), warehouse.root]) == 0
-    assert_rows(MACHINE_STATE.read(warehouse).select("MACHINE_ID", "STATUS"), [("M1", "Down")])
+def test_a_stream_works_off_what_has_arrived_and_its_table_can_be_saved(spark, warehouse, tmp_path, capsys):
+    for day, status in (("2024-01-01", "running"), ("2024-01-02", "down")):
+        entry = raw_frame(spark, HEALTH, {"MACHINE_ID": "M1", "DATE": day, "STATUS": status})
+        entry.write.parquet(table_path(str(tmp_path), HEALTH.raw_name), mode="append")
+        assert main(["stream", "machine-state", str(tmp_path), warehouse.root]) == 0
+    assert main(["table", warehouse.root]) == 0
+    assert capsys.readouterr().out.split() == ["machine_state"]
+    assert main(["table", warehouse.root, "machine_state", "--save-csv", str(tmp_path / "out")]) == 0
+    assert_rows(spark.read.csv(str(tmp_path / "out"), header=True).select("MACHINE_ID", "STATUS"), [("M1", "Down")])
+
+
+def test_shuffles_are_sized_to_the_input_unless_set(spark, configure):
+    configure({SHUFFLE_PARTITIONS: "8"})
+    size_shuffles(spark, 1024**4)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    size_shuffles(spark, 1024**4)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "32768"
 
 
 def test_expected_failures_give_a_message_and_an_exit_code(spark, tiny_sample, warehouse, capsys):

@@ -16,6 +16,7 @@ from millwright.operators.grouping import leader
 from millwright.operators.joins import look_up
 from millwright.operators.reshape import labelled, stack
 from millwright.schemas import RECEIVED_AT, Log
+from millwright.scratch import materialize
 
 
 def arrival_delays(raw: Mapping[Log, DataFrame]) -> DataFrame:
@@ -40,7 +41,8 @@ def arrival_delays(raw: Mapping[Log, DataFrame]) -> DataFrame:
 def id_variants(tables: Iterable[DataFrame], column: str) -> DataFrame:
     """Each id that differs only in case or padding from a ``USUAL_ID`` with more rows; ties go to the smaller."""
     ids = stack(rows.select(column) for rows in tables).dropna().groupBy(column)
-    spellings = ids.agg(F.count("*").alias("ROW_COUNT")).withColumn("PLAIN_ID", F.upper(trim(F.col(column))))
+    counts = materialize(ids.agg(F.count("*").alias("ROW_COUNT")), "ids")
+    spellings = counts.withColumn("PLAIN_ID", F.upper(trim(F.col(column))))
     usual = spellings.groupBy("PLAIN_ID").agg(leader(F.col(column), F.col("ROW_COUNT")).alias("USUAL"))
     variants = look_up(spellings, usual, "PLAIN_ID").where(F.col(column) != F.col("USUAL.value"))
     return variants.selectExpr(column, "ROW_COUNT", "USUAL.value AS USUAL_ID", "USUAL.weight AS USUAL_ROW_COUNT")

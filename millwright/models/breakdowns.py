@@ -54,10 +54,14 @@ def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> Da
         .withColumn("DAY_NO", F.unix_date("DATE"))
     )
     timeline = Window.partitionBy("MACHINE_ID").orderBy("DAY_NO")
-    week, history = timeline.rangeBetween(-6, 0), timeline.rangeBetween(1 - HISTORY_DAYS, 0)
+    week, before_history = timeline.rangeBetween(-6, 0), timeline.rangeBetween(Window.unboundedPreceding, -HISTORY_DAYS)
+
+    def in_history(column: str) -> Column:
+        """The difference of two running counts, since Spark would add up a sliding frame anew for every day."""
+        return F.sum(column).over(timeline) - F.zeroifnull(F.sum(column).over(before_history))
 
     def log_rate(column: str) -> Column:
-        return F.log((F.sum(column).over(history) + 1) / (F.sum("ENTRIES").over(history) + PRIOR_ENTRIES))
+        return F.log((in_history(column) + 1) / (in_history("ENTRIES") + PRIOR_ENTRIES))
 
     last_service = F.max(F.when(F.col("SERVICES") > 0, F.col("DATE"))).over(timeline)
     features = {

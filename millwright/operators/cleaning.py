@@ -74,7 +74,8 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 
     Spark moves a filter below a projection by copying the projected expressions into it, which would parse
     and title-case a column again for every condition on it. Filters stop at a generator, yet still run
-    before any later shuffle.
+    before any later shuffle. It also starts a new generated method, which keeps long chains of expressions
+    below the size at which the JVM stops compiling them.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.cleaning import collapse_copies, nullify_sentinels, row_digest
+from millwright.operators.cleaning import collapse_copies, evaluate_once, nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.plans.refresh import require_not_refreshed
 from millwright.schemas import RECEIVED_AT, Log
@@ -50,7 +50,8 @@ def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:
 
 
 def _cleaned_per_delivery(raw: DataFrame, log: Log) -> DataFrame:
-    cleaned = collapse_copies(prepared(raw, log), ["DELIVERY", *log.columns], FIRST_RECEIVED_AT=F.min(RECEIVED_AT))
+    rows = evaluate_once(prepared(raw, log))
+    cleaned = collapse_copies(rows, ["DELIVERY", *log.columns], FIRST_RECEIVED_AT=F.min(RECEIVED_AT))
     identity = {"ROW_MONTH": _month(F.col(log.date_column)), "ROW_DIGEST": row_digest(log.sheet_columns)}
     return nullify_sentinels(cleaned.withColumns(identity))
 

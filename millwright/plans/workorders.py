@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.text import sentinel_to_null
-from millwright.operators.cleaning import nullify_sentinels
+from millwright.functions.text import sentinel_to_null, standard_label
+from millwright.operators.cleaning import evaluate_once, nullify_sentinels
 from millwright.operators.ordering import collapse_runs
 from millwright.plans.cleaning import prepared, with_indicators
 from millwright.schemas import RECEIVED_AT, WORKORDERS
@@ -73,8 +73,8 @@ class CurrentWorkorders:
 
 def status_history(updates: DataFrame) -> DataFrame:
     """The periods for which each order stayed in one state; ``VALID_TO`` is null for the current one."""
-    state = F.when(F.col("WITHDRAWN"), "Withdrawn").otherwise(F.col("STATUS"))
-    changes = _stored_values(updates).select("WO_ID", "CHANGED_AT", "UPDATE_ID", state.alias("STATE")).distinct()
+    state = F.when(F.col("WITHDRAWN"), "Withdrawn").otherwise(sentinel_to_null(standard_label(F.col("STATUS"))))
+    changes = updates.where(_has_id()).select("WO_ID", "CHANGED_AT", "UPDATE_ID", state.alias("STATE")).distinct()
     return collapse_runs(changes, key="WO_ID", time="CHANGED_AT", tie_break="UPDATE_ID", value="STATE").select(
         "WO_ID",
         F.col("RUN_NO").cast("int").alias("VERSION_NO"),
@@ -89,8 +89,8 @@ def _has_id() -> Column:
     return sentinel_to_null(F.col("WO_ID")).isNotNull()
 
 
-def _stored_values(raw: DataFrame, as_of: date | None = None) -> DataFrame:
-    return nullify_sentinels(prepared(raw.where(_has_id()), WORKORDERS, as_of))
+def _stored_values(raw: DataFrame, as_of: date) -> DataFrame:
+    return nullify_sentinels(evaluate_once(prepared(raw.where(_has_id()), WORKORDERS, as_of)))
 
 
 def _greatest_per_order(rows: DataFrame, *rank_by: str) -> DataFrame:

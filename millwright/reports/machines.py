@@ -30,10 +30,15 @@ def defects_vs_uptime(health: DataFrame, defects: DataFrame) -> DataFrame:
         health=health.select("MACHINE_ID", "MACHINE_NAME", "UPTIME_HOURS", "DOWNTIME_HOURS"),
         defects=defects.select("MACHINE_ID"),
     )
-    return facts.groupBy("MACHINE_ID").agg(
+    # Spark sorts its input to take the minimum of a text, so the rows are first summed per name.
+    by_name = facts.groupBy("MACHINE_ID", "MACHINE_NAME").agg(
+        *[F.sum(name).alias(name) for name in ("UPTIME_HOURS", "DOWNTIME_HOURS")],
+        F.count("IN_DEFECTS").alias("DEFECTS"),
+    )
+    return by_name.groupBy("MACHINE_ID").agg(
         F.min("MACHINE_NAME").alias("MACHINE_NAME"),
         uptime_pct().alias("UPTIME_PCT"),
-        F.count("IN_DEFECTS").alias("DEFECT_COUNT"),
+        F.sum("DEFECTS").alias("DEFECT_COUNT"),
     )
 
 

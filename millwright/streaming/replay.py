@@ -30,7 +30,7 @@ def replay(
     size = max(files.size_of(spark, path) for path in paths)
     feed = Feed(source, warehouse, state_partitions=tasks_for(spark, size))
     if all(files.has_data_files(spark, path, at_least=batches) for path in paths):
-        job(replace(feed, max_batch_bytes=min(feed.max_batch_bytes, size // batches))).awaitTermination()
+        job(replace(feed, max_batch_bytes=size // batches)).awaitTermination()
         return
     with temporary_scratch(spark):
         feed = replace(feed, source=scratch_folder(spark, "replay"))

@@ -1,6 +1,8 @@
 """Streaming jobs that are stopped at the worst moments still count every row once."""
 
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from millwright.plans.refresh import MixedLoadError, Refresh
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
 from millwright.sinks.keyed import MAX_CHANGE_SETS
-from millwright.sinks.warehouse import Release
+from millwright.sinks.warehouse import MARKERS, Release
 from millwright.sources.logs import UPDATES_TABLE, read_log, table_path
 from millwright.sources.workbooks import WORKBOOKS_TABLE
 from millwright.streaming import bursts, intake, live_tables
@@ -100,7 +102,7 @@ def test_a_running_job_keeps_its_table_current_and_compact(tmp_path, warehouse):
 
 
 def test_a_workbook_is_landed_once_however_often_it_is_uploaded(feed, monkeypatch):
-    book = workbook(HEALTH.sheet_columns, ["L1"], ["L2"])
+    book = workbook(HEALTH.sheet_columns, ["L1", "M1"], ["L2"])
     for delivery in range(2):
         files = uploads(HEALTH.name, book, book, b"not a workbook", first_id=10 * delivery)
         deliver(feed, WORKBOOKS_TABLE, files + uploads("other", book, first_id=10 * delivery + 5))
@@ -108,6 +110,8 @@ def test_a_workbook_is_landed_once_however_often_it_is_uploaded(feed, monkeypatc
         intake.workbook_intake(feed).awaitTermination()
     assert_rows(intake.intake_summary(feed.warehouse), [(HEALTH.name, 6, 1, 1, 4, 2), ("other", 2, 0, 1, 1, 0)])
     assert feed.warehouse.read(REFUSED_WORKBOOKS).count() == 2
+    Refresh.of_logs(feed.warehouse, feed.warehouse.root).run()
+    assert_rows(feed.warehouse.read(HEALTH.name).select("LOG_ID"), [("L1",)])
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(tmp_path, feed):
@@ -131,3 +135,19 @@ def test_a_stream_does_not_add_to_a_refreshed_table(feed):
     Refresh.of_logs(feed.warehouse, feed.source, logs=[HEALTH]).run()
     with pytest.raises(MixedLoadError):
         live_tables.health_load(feed)
+
+
+def test_removing_everything_superseded_loses_nothing_even_between_a_stop_and_the_restart(tmp_path, feed, monkeypatch):
+    tables, warehouse = messy_tables(8), feed.warehouse
+    for delivery in range(4):
+        deliver(feed, DEFECTS.raw_name, tables[DEFECTS.raw_name][delivery::4])
+        run_and_crash(bursts.defect_bursts, feed, monkeypatch, after_publishing=delivery != 2)
+        for table in (bursts.RUNS, bursts.BURSTS):
+            table.compact(warehouse, above=0)
+        superseded = [Path(path) for path in warehouse.superseded_paths()]
+        for path in superseded:
+            remove = shutil.rmtree if path.is_dir() else Path.unlink
+            remove(path)
+        bursts.defect_bursts(feed).awaitTermination()
+    assert any(path.parent.name == MARKERS for path in superseded)
+    assert_matches_sql(bursts.BURSTS.read(warehouse), "stream_defect_bursts", write_source(tmp_path / "all", **tables))

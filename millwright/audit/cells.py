@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
 from millwright.functions.measures import null_count, total
-from millwright.functions.text import sentinel_to_null, standard_label
+from millwright.functions.text import longer_than, sentinel_to_null, standard_label
 from millwright.operators.cleaning import PARSERS, evaluate_once
 from millwright.operators.reshape import labelled, literal_table, per_column, stack
 from millwright.plans.cleaning import RULES
@@ -52,7 +52,7 @@ def misfits(raw: DataFrame, log: Log) -> DataFrame:
 
     def suspect(field: Field) -> Column:
         text = F.col(field.name)
-        return F.when(F.length(text) > field.limit, text).alias(field.name) if field.limit else text
+        return F.when(longer_than(text, field.limit), text).alias(field.name) if field.limit else text
 
     checked = [field for field in log.sheet if field.limit or field.type in (INT, DOUBLE)]
     cells = raw.select(*map(suspect, checked)).unpivot([], None, "COLUMN_NAME", "RAW_TEXT").dropna()

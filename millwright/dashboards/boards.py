@@ -19,6 +19,7 @@ from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
 
 
 def health_measures() -> dict[str, Column]:
+    """The health cards. Productive means status ``Running``, as a share of entries and of all logged hours."""
     hours = F.zeroifnull("UPTIME_HOURS") + F.zeroifnull("DOWNTIME_HOURS")
     return {
         "TOTAL_MACHINES": F.count_distinct("MACHINE_ID"),
@@ -30,12 +31,14 @@ def health_measures() -> dict[str, Column]:
 
 
 def uptime_hours(health: DataFrame, by: Sequence[str] = ("MACHINE_ID",)) -> DataFrame:
+    """Total and mean uptime per entry, over entries of every status."""
     return health.groupBy(*by).agg(
         F.sum("UPTIME_HOURS").alias("TOTAL_UPTIME_HOURS"), F.avg("UPTIME_HOURS").alias("AVG_UPTIME_HOURS")
     )
 
 
 def production_measures() -> dict[str, Column]:
+    """The production cards. Efficiency is a mean of records; the failure rate is a ratio of sums."""
     return {
         "TOTAL_PRODUCED": F.sum("UNITS_PRODUCED"),
         "TOTAL_FAILED": F.sum("UNITS_FAILED"),
@@ -50,6 +53,7 @@ def daily_output(production: DataFrame) -> DataFrame:
 
 
 def output_against_plan(production: DataFrame) -> DataFrame:
+    """Units produced and planned per line; a record that lacks one still counts in the other."""
     sums = [F.sum(name).alias(name) for name in ("UNITS_PRODUCED", "UNITS_PLANNED")]
     return production.groupBy("LINE_ID").agg(*sums)
 
@@ -79,6 +83,7 @@ def production_cube(production: DataFrame) -> DataFrame:
 
 
 def workorder_measures() -> dict[str, Column]:
+    """The maintenance cards. Cost includes credits, and an order without a status counts as not completed."""
     return {
         "TOTAL_WORKORDERS": F.count("*"),
         "OVERDUE_WORKORDERS": F.count_if(F.col("OVERDUE_FLAG") == 1),
@@ -88,6 +93,7 @@ def workorder_measures() -> dict[str, Column]:
 
 
 def quality_measures() -> dict[str, Column]:
+    """The quality cards, with the cost of all incidents and of the reworked ones alone."""
     return {
         "TOTAL_DEFECTS": F.count("*"),
         "TOTAL_UNITS_AFFECTED": F.sum("UNITS_AFFECTED"),

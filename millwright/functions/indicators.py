@@ -34,5 +34,6 @@ def overdue_flag(status: Column, scheduled: Column, as_of: date) -> Column:
 
 
 def severity_score(severity: Column) -> Column:
+    """The score of a title-cased severity grade; never null."""
     scores = [F.when(severity == grade, score) for grade, score in SEVERITY_SCORES.items()]
     return F.coalesce(*scores, F.lit(0))

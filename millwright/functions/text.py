@@ -55,6 +55,11 @@ def sentinel_to_null(text: Column) -> Column:
     return F.when(~is_sentinel(text), text)
 
 
+def longer_than(text: Column | str, limit: int) -> Column:
+    """Whether a text has more code points than ``limit``. They are counted only if it has more bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def header_to_name(header: Column) -> Column:
     """The standard column name for a header cell, so ``" Cost (usd)"`` becomes ``COST_USD``."""
     return F.regexp_replace(F.translate(F.upper(trim(header)), " ", "_"), NOT_IN_COLUMN_NAME, "")

@@ -55,6 +55,7 @@ def forecast_line_output(production: DataFrame, start: date, days: int = 14) ->
 
 
 def forecast_quality(forecast: DataFrame) -> DataFrame:
+    """The mean absolute error per line and day, of the forecast and of its baseline."""
     return forecast.agg(
         F.count("*").alias("DAYS_CHECKED"),
         F.avg(F.abs(F.col("FORECAST_UNITS") - F.col("ACTUAL_UNITS"))).alias("MEAN_ABSOLUTE_ERROR"),

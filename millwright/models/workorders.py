@@ -48,6 +48,7 @@ def predict_resolution_days(orders: DataFrame, warehouse: Warehouse) -> DataFram
 
 
 def resolution_days_quality(predictions: DataFrame) -> DataFrame:
+    """The mean absolute error of the model and of its baseline, over the orders that have been completed."""
     return predictions.agg(
         F.count("ACTUAL_DAYS").alias("ORDERS_CHECKED"),
         F.avg(F.abs(F.col("PREDICTED_DAYS") - F.col("ACTUAL_DAYS"))).alias("MEAN_ABSOLUTE_ERROR"),
@@ -75,6 +76,7 @@ def suggest_root_cause(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def root_cause_quality(suggestions: DataFrame) -> DataFrame:
+    """How often the model and its baseline are right, over the orders whose cause is known."""
     def accuracy(guess: str) -> Column:
         return F.avg((F.col(guess) == F.col("KNOWN_CAUSE")).cast("int"))
 

@@ -32,6 +32,7 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 
 
 def require_columns(present: Collection[str], needed: Iterable[str], table: str) -> None:
+    """Fail with the names of all needed columns that are not present."""
     missing = [name for name in needed if name not in present]
     if missing:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
@@ -54,6 +55,7 @@ def impute_when(rows: DataFrame, column: str, value: float, condition: Column) -
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """Replace the nulls of the given columns; blank texts stay as they are."""
     return rows.fillna(dict(defaults))
 
 

@@ -25,7 +25,10 @@ SUMMATION_NOISE = 1e-12
 
 
 def defects_vs_uptime(health: DataFrame, defects: DataFrame) -> DataFrame:
-    """Each machine of either table with its name, uptime and number of defects."""
+    """Each machine of either table with its name, uptime and number of defects.
+
+    A machine with several names gets the first in sort order, and one without health entries no uptime.
+    """
     facts = _machine_facts(
         health=health.select("MACHINE_ID", "MACHINE_NAME", "UPTIME_HOURS", "DOWNTIME_HOURS"),
         defects=defects.select("MACHINE_ID"),
@@ -43,7 +46,11 @@ def defects_vs_uptime(health: DataFrame, defects: DataFrame) -> DataFrame:
 
 
 def uptime_defect_correlation(health: DataFrame, defects: DataFrame, min_machines: int = 3) -> DataFrame:
-    """Per month, how a machine's defect count moves with its uptime: Pearson's r and the fitted slope."""
+    """Per month, how a machine's defect count moves with its uptime: Pearson's r and the fitted slope.
+
+    Every machine with a known uptime weighs the same. Both figures are null if all have the same uptime, and the
+    correlation also if all have the same number of defects.
+    """
     facts = _machine_facts(
         health=health.select("MACHINE_ID", "DATE", "UPTIME_HOURS", "DOWNTIME_HOURS"),
         defects=defects.select("MACHINE_ID", "DATE"),
@@ -66,7 +73,10 @@ def uptime_defect_correlation(health: DataFrame, defects: DataFrame, min_machine
 
 
 def directory(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataFrame:
-    """One list of all machines: their usual name and place, conflicting names, and which logs know them."""
+    """One list of all machines: their usual name and place, conflicting names, and which logs know them.
+
+    The usual name or place is the one logged most often, and the first in sort order on a tie.
+    """
     facts = _machine_facts(
         health=health.select("MACHINE_ID", "MACHINE_NAME", "LOCATION", "DATE"),
         workorders=orders.select("MACHINE_ID", "MACHINE_NAME"),
@@ -92,7 +102,10 @@ def directory(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataF
 
 
 def scorecard(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataFrame:
-    """Uptime, maintenance cost and defect cost side by side for each machine and month."""
+    """Uptime, maintenance cost and defect cost side by side for each machine and month.
+
+    Orders belong to the month they were reported in, and undated rows to a null month of their own.
+    """
     facts = _machine_facts(
         health=health.select("MACHINE_ID", "DATE", "STATUS", "UPTIME_HOURS", "DOWNTIME_HOURS"),
         workorders=orders.selectExpr("MACHINE_ID", "REPORTED_DATE AS DATE", "COST_USD AS ORDER_COST"),
@@ -111,7 +124,10 @@ def scorecard(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataF
 
 
 def downtime_episodes(health: DataFrame) -> DataFrame:
-    """Each unbroken stretch of logged days on which a machine was down; a day without entries is no break."""
+    """Each unbroken stretch of logged days on which a machine was down; a day without entries is no break.
+
+    A day is down if any of its entries is. ``RECOVERED_DATE`` is the next logged day, null while there is none.
+    """
     down = F.col("STATUS") == "Down"
     days = _logged_days(health).agg(
         (F.count_if(down) > 0).alias("IS_DOWN"), total(F.when(down, F.col("DOWNTIME_HOURS"))).alias("HOURS")

@@ -22,7 +22,12 @@ FAILURE_TYPES = ("Corrective", "Emergency")
 
 
 def reliability(health: DataFrame, orders: DataFrame, repeat_within_days: int = 14) -> DataFrame:
-    """Per machine: failures, mean time between them, mean time to repair, and failures soon after a repair."""
+    """Per machine: failures, mean time between them, mean time to repair, and failures soon after a repair.
+
+    A failure is a corrective or emergency order in any status. ``MTBF_HOURS`` is uptime per failure, and
+    ``MTTR_DAYS`` ignores orders completed before their report. A repeat is reported from one day to
+    ``repeat_within_days`` after a failure of that machine was completed.
+    """
     failures = orders.where(F.col("WO_TYPE").isin(*FAILURE_TYPES))
     both_ends = F.explode(F.create_map(F.lit(True), "REPORTED_DATE", F.lit(False), "COMPLETED_DATE"))
     events = failures.select("MACHINE_ID", "RESOLUTION_DAYS", both_ends.alias("IS_REPORT", "DATE"))
@@ -53,6 +58,9 @@ def reliability(health: DataFrame, orders: DataFrame, repeat_within_days: int =
 def backlog(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For every day and priority, the orders that were open, those overdue, and their mean age.
 
+    An order is open from the day of its report and, if completed, until the day before. One that lacks the date
+    for either is never open. It is overdue from the day after it was scheduled.
+
     An order adds to the counts on the day it opens or falls overdue and takes that back when it closes, so
     the work does not grow with how long orders stay open.
     """
@@ -117,7 +125,10 @@ def downtime_while_overdue(health: DataFrame, orders: DataFrame, as_of: date) ->
 
 
 def defects_since_maintenance(defects: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each defect with the last maintenance that was completed on its machine by that day."""
+    """Each defect with the last maintenance that was completed on its machine by that day.
+
+    Of several orders completed on one day, the greatest id is shown. A defect without any keeps its row.
+    """
     done = _completed(orders).withColumn("LAST", F.struct("DATE", "WO_ID"))
     incidents = defects.select("DEFECT_ID", "MACHINE_ID", "DATE")
     return latest_on_or_before(incidents, done, key="MACHINE_ID", day="DATE", event="LAST").select(
@@ -129,7 +140,10 @@ def defects_since_maintenance(defects: DataFrame, orders: DataFrame) -> DataFram
 
 
 def maintenance_effect(health: DataFrame, orders: DataFrame, defects: DataFrame, days: int = 7) -> DataFrame:
-    """A machine's uptime and defects in the days before and after each completed maintenance."""
+    """A machine's uptime and defects in the days before and after each completed maintenance.
+
+    The day of completion is in neither period. Orders of one type that end on the same day give one row.
+    """
     done = _completed(orders).select("MACHINE_ID", "DATE", "WO_TYPE").distinct()
     daily = _machine_days(
         health.select("MACHINE_ID", "DATE", "UPTIME_HOURS", "DOWNTIME_HOURS"),

@@ -14,7 +14,10 @@ UNIT_COUNTS = ("UNITS_PLANNED", "UNITS_PRODUCED", "UNITS_FAILED")
 
 
 def defects_vs_output(production: DataFrame, defects: DataFrame) -> DataFrame:
-    """Production records and defect incidents side by side per date, shift, line and product."""
+    """Production records and defect incidents side by side per date, shift, line and product.
+
+    Null keys match each other, so every row of either table is counted exactly once.
+    """
     run = ("DATE", "SHIFT", "LINE_ID", "PRODUCT_TYPE")
     made = production.select(*run, "UNITS_PRODUCED", "UNITS_FAILED", F.lit(True).alias("IS_RECORD"))
     found = defects.select(*run, "UNITS_AFFECTED", F.lit(True).alias("IS_DEFECT"))
@@ -42,7 +45,11 @@ def rolling_failure_rate(production: DataFrame) -> DataFrame:
 
 
 def failure_control_chart(production: DataFrame, sigmas: float = 3) -> DataFrame:
-    """A p-chart per line: each day's share of failed units against the line's upper control limit."""
+    """A p-chart per line: each day's share of failed units against the line's upper control limit.
+
+    The centre is the line's share over all its days, and the limit widens on days with few units. Records that
+    produced nothing or have no valid failure count are left out.
+    """
     days = _line_days(production.where((F.col("UNITS_PRODUCED") > 0) & (F.col("UNITS_FAILED") >= 0)))
     line = Window.partitionBy("LINE_ID")
     shares = days.select(
@@ -58,7 +65,11 @@ def failure_control_chart(production: DataFrame, sigmas: float = 3) -> DataFrame
 
 
 def shift_oee(health: DataFrame, production: DataFrame, target_pct: float = OEE_TARGET_PCT) -> DataFrame:
-    """Overall equipment effectiveness (availability x performance x quality) for each date and shift."""
+    """Overall equipment effectiveness (availability x performance x quality) for each date and shift.
+
+    Availability is uptime, performance is units produced against plan, and quality is the share of good units.
+    Only shifts in both tables appear, and only records with all three unit counts are used.
+    """
     availability = health.groupBy("DATE", "SHIFT").agg(uptime_pct().alias("AVAILABILITY_PCT"))
     planned, produced, failed = map(F.sum, UNIT_COUNTS)
     fully_counted = production.dropna(subset=UNIT_COUNTS).groupBy("DATE", "SHIFT")
@@ -70,7 +81,10 @@ def shift_oee(health: DataFrame, production: DataFrame, target_pct: float = OEE_
 
 
 def operator_scorecard(health: DataFrame, production: DataFrame) -> DataFrame:
-    """Each operator's shifts, machines, uptime, output, efficiency and failure rate."""
+    """Each operator's shifts, machines, uptime, output, efficiency and failure rate.
+
+    A shift counts as worked once, whichever table shows it; undated and ``Unknown`` shifts do not count.
+    """
     duty = ("OPERATOR_ID", "DATE", "SHIFT")
     tended = health.select(*duty, "MACHINE_ID", "UPTIME_HOURS", "DOWNTIME_HOURS")
     made = production.select(*duty, "UNITS_PRODUCED", "UNITS_FAILED", "EFFICIENCY_PCT")

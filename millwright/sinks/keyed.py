@@ -27,6 +27,7 @@ class KeyedTable:
     schema: str
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """The newest row of every key that has not been removed; empty before the first write."""
         folders = warehouse.folders(self.name)
         reader = warehouse.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {RELEASE_NO} int")
         rows = reader.parquet(*folders[:1])

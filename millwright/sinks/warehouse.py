@@ -41,6 +41,8 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The published tables below the folder ``root``."""
+
     spark: SparkSession
     root: str
     pinned_releases: tuple[str, ...] | None = None
@@ -177,6 +179,7 @@ class Release:
         return None
 
     def publish(self) -> None:
+        """Make all of the release's writes visible at once."""
         files.create_marker(self.warehouse.spark, files.join(self.warehouse.root, MARKERS, self.name))
         logger.info("Published release %s of %s", self.name, self.warehouse.root)
 

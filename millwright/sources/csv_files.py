@@ -88,6 +88,7 @@ class CsvFiles:
         return conform_types(texts, log.sheet)
 
     def refused_files(self) -> DataFrame:
+        """The files of an unknown log or with a wrong header, whole and with their verdict."""
         return self._set_aside().where(F.col("VERDICT") != OK).select(*FILE_COLUMNS, "VERDICT", "CONTENT")
 
     def bad_records(self) -> DataFrame:

@@ -70,6 +70,8 @@ def daily_production(feed: Feed) -> StreamingQuery:
 def machine_state(feed: Feed) -> StreamingQuery:
     """Keep each machine's latest status and its last days down and running.
 
+    The latest entry is decided by date, then shift, then log id, and never by the time it arrived.
+
     Entries dated after the day they arrived are typing errors and are ignored. Every figure is a maximum,
     so repeats need not be remembered and the state is one row per machine.
     """

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from millwright.catalogue import QUERIES
 from millwright.scratch import SHARED_FOLDER_SETTING, keep_only_result, materialize, scratch_folder, temporary_scratch
 from millwright.session import run_together
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -39,3 +41,14 @@ def test_a_cluster_must_name_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+@pytest.mark.parametrize("name", ["root_cause_pareto", "linked_line_groups", "machine_id_variants", "workorder_upsert"])
+def test_results_outlive_the_loss_of_all_that_executors_hold(spark, messy, name):
+    result = QUERIES[name](spark, messy)
+    assert_matches_sql(result, name, messy)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, name, messy)

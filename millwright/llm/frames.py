@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import files
-from millwright.scratch import scratch_folder
+from millwright.scratch import scratch_folder, temporary_scratch
 
 DOCUMENT_KEY = "struct<doc_id: long, variant: int>"
 
@@ -34,12 +36,20 @@ def fraction(*columns: Column | str) -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back, so that they outlive any executor.
+    """Write ``rows`` to the shared scratch folder and read them back, so that they outlive any executor."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
-    Nothing needs the shuffle files of that step again, so Spark is told to free their disk at once.
-    """
-    spark = rows.sparkSession
+
+def stored_alone(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the job's result, and remove the scratch tables that the job made on its way."""
     folder = scratch_folder(spark, purpose)
+    with temporary_scratch(spark):
+        return _written(job(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Nothing needs the shuffle files of a written table again, so Spark is told to free their disk at once."""
+    spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

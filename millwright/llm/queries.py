@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import packing, secret_scan, token_files
+from millwright.llm import (
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    main_text,
+    packing,
+    quotations,
+    secret_scan,
+    suffixes,
+    token_files,
+)
 from millwright.llm.frames import read_table
 from millwright.llm.tokens import tokenizer_file
 from millwright.scratch import scratch_folder
@@ -13,6 +24,37 @@ from millwright.scratch import scratch_folder
 END_ID = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
+CLOSE_COPIES = jaccard.Similarity(words=3, percent=90)
+FOLDS, HELD_OUT_FOLD = 4, 2
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group, and whether it is the one that the group keeps."""
+    return embeddings.near_duplicate_vectors(read_table(spark, source, "embeddings"))
+
+
+def close_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, where documents link if they share 90% of their three-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, source, "documents"), CLOSE_COPIES)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that occurred before, and where they were."""
+    return suffixes.remove_repeated_passages(read_table(spark, source, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(documents, benchmark)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's predicted language. A quarter is ``held_out`` from training, to measure accuracy on."""
+    documents = read_table(spark, source, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    predicted = language.identify_languages(documents, language.train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -53,3 +95,14 @@ def secret_report(spark: SparkSession, source: str, ledger: str | None = None) -
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, source, "pages")
+    return main_text.extract_main_text(pages, main_text.train_block_classifier(pages))
+
+
+def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation in reply order and without quotations, as messages and as one chat text."""
+    return quotations.transcripts(quotations.thread_messages(read_table(spark, source, "conversations")))

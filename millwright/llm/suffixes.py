@@ -163,7 +163,8 @@ def _match(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.Reco
         common = np.where(run_starts(seed), -1, np.append(0, agreeing))
         goes_on = (batch["runs"].to_numpy() > 1) | (seed == seed[0]) | (seed == seed[-1])
         age = _corpus_order(batch["doc"], position)
-        leftwards, rightwards = _extensions(seed, left), _extensions(seed, right)
+        # The two sides start from different hashes, or a window could hash like its mirror image.
+        leftwards, rightwards = _extensions(seed, left), _extensions(~seed, right)
 
         repeated, later = np.zeros((2, len(seed)), np.int64)
         for extent in range(shape.reach + 1):

@@ -16,7 +16,7 @@ from millwright.sources.logs import read_log
 
 def drop_missing_key(spark: SparkSession, source: str) -> DataFrame:
     """The raw health rows that name a machine."""
-    return accepted(read_log(spark, source, HEALTH, spread=False), HEALTH)
+    return accepted(read_log(spark, source, HEALTH), HEALTH)
 
 
 def reject_invalid_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -26,7 +26,7 @@ def reject_invalid_rows(spark: SparkSession, source: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, source: str, log: Log = HEALTH) -> DataFrame:
     """A log's raw rows with the default texts filled in."""
-    return steps.fill_defaults(read_log(spark, source, log, spread=False), RULES[log].defaults)
+    return steps.fill_defaults(read_log(spark, source, log), RULES[log].defaults)
 
 
 def impute_when(spark: SparkSession, source: str) -> DataFrame:
@@ -85,4 +85,4 @@ def clean_quality_defects(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _indicator(spark: SparkSession, source: str, log: Log, columns: list[str], as_of: date | None = None) -> DataFrame:
-    return prepared(read_log(spark, source, log, spread=False), log, as_of).select(log.id_column, *columns)
+    return prepared(read_log(spark, source, log), log, as_of).select(log.id_column, *columns)

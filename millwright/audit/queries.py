@@ -26,27 +26,27 @@ def normalize_headers(spark: SparkSession, source: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a date in the logs, and the date it is read as."""
-    return cells.date_spellings({log: read_log(spark, source, log, spread=False) for log in LOGS})
+    return cells.date_spellings({log: read_log(spark, source, log) for log in LOGS})
 
 
 def standardize_text(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a label in the logs, and its standard form."""
-    return cells.label_spellings({log: read_log(spark, source, log, spread=False) for log in LOGS})
+    return cells.label_spellings({log: read_log(spark, source, log) for log in LOGS})
 
 
 def nullify_sentinels(spark: SparkSession, source: str) -> DataFrame:
     """Per log and column, how many cells are null, stand for null, or hold a value."""
-    return _for_each_log(spark, source, cells.sentinel_counts, spread=False)
+    return _for_each_log(spark, source, cells.sentinel_counts)
 
 
 def conform_schema(spark: SparkSession, source: str) -> DataFrame:
     """The raw texts that do not fit their column's type or length."""
-    return _for_each_log(spark, source, cells.misfits, spread=False)
+    return _for_each_log(spark, source, cells.misfits)
 
 
 def cleaning_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return the table that accounts for every raw row, by log and reason for its removal."""
-    accounts = _for_each_log(spark, source, rows.row_accounts, spread=False)
+    accounts = _for_each_log(spark, source, rows.row_accounts)
     return Warehouse.at(spark, target).replace("cleaning_audit", accounts)
 
 
@@ -63,7 +63,7 @@ def profile_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine the rejected raw rows as ``<log>_rejected``; returns who sent which, and why it was rejected."""
     logs = [log for log in LOGS if RULES[log].rejection]
-    tables = {f"{log.name}_rejected": rows.rejected(read_log(spark, source, log, spread=False), log) for log in logs}
+    tables = {f"{log.name}_rejected": rows.rejected(read_log(spark, source, log), log) for log in logs}
     with Warehouse.at(spark, target).release("rejected-rows") as release:
         written = release.replace_all(tables)
 
@@ -81,7 +81,7 @@ def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
 
 def arrival_delays(spark: SparkSession, source: str) -> DataFrame:
     """Per log, how many days after their date rows arrive, to decide when a period's figures are final."""
-    return plausibility.arrival_delays({log: read_log(spark, source, log, spread=False) for log in LOGS})
+    return plausibility.arrival_delays({log: read_log(spark, source, log) for log in LOGS})
 
 
 def machine_id_variants(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +101,5 @@ def health_log_gaps(
     return plausibility.log_gaps(reporting_table(spark, source, HEALTH), first_day, last_day)
 
 
-def _for_each_log(
-    spark: SparkSession, source: str, audit: Callable[[DataFrame, Log], DataFrame], spread: bool = True
-) -> DataFrame:
-    return stack(audit(read_log(spark, source, log, spread), log) for log in LOGS)
+def _for_each_log(spark: SparkSession, source: str, audit: Callable[[DataFrame, Log], DataFrame]) -> DataFrame:
+    return stack(audit(read_log(spark, source, log), log) for log in LOGS)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,10 +33,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_entries(spark, folder))
 
 
-def has_data_files(spark: SparkSession, path: str, at_least: int = 1) -> bool:
-    """Whether a folder has that many entries besides the markers and checksums that Spark's readers skip."""
-    visible = (name for name in _entries(spark, path) if not name.startswith(("_", ".")))
-    return len(list(islice(visible, at_least))) == at_least
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has entries besides the markers and checksums that Spark's readers skip."""
+    return any(not name.startswith(("_", ".")) for name in _entries(spark, path))
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -46,12 +44,21 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files at or below ``path`` are added, removed or replaced."""
-    file_system, location = resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+def matching(spark: SparkSession, pattern: str) -> JavaObject:
+    """The paths that match a glob, hidden ones too, as an array that stays in the JVM."""
+    file_system, location = resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
+
+
+def paths_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of everything at any depth whose name matches, also of what Spark's readers pass over."""
+    found = spark._jvm.java.util.ArrayList()
+    while matching(spark, join(folder, "*")):
+        spark._jvm.java.util.Collections.addAll(found, matching(spark, join(folder, pattern)))
+        folder = join(folder, "*")
+    texts = spark._jsparkSession.createDataset(found, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("path")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -44,3 +44,9 @@ def null_count(column: str) -> Column:
 def null_cells(columns: Sequence[str]) -> Column:
     """The nulls in all of the given columns together."""
     return F.count("*") * len(columns) - reduce(operator.add, map(F.count, columns))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """A short text that stands for a group's rows, whatever their order. Repeats count."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    return F.substring(F.sha2(F.concat_ws(":", F.count("*"), F.sum(hashes)), 256), 1, 20)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.measures import checksum
 from millwright.operators.cleaning import collapse_copies, evaluate_once, nullify_sentinels, row_digest
 from millwright.plans.cleaning import prepared
 from millwright.plans.refresh import require_not_refreshed
@@ -22,13 +23,13 @@ from millwright.sinks.warehouse import Warehouse
 def load_monthly_deliveries(raw: DataFrame, log: Log, warehouse: Warehouse) -> None:
     """Add the raw rows to the log's table as one delivery per calendar month of arrival, oldest first.
 
-    A delivery's rows and the record that it is finished are published together. From then on it is skipped,
-    unless it has grown. What is collected here is one row per month, whatever the number of raw rows.
+    A delivery's rows and the record that it is finished are published together. The record is a checksum of the
+    rows, so only the very same delivery is skipped later. What is collected here is one row per month.
     """
     require_not_refreshed(warehouse, log)
     delivered = raw.withColumn("DELIVERY", _month(F.to_date(RECEIVED_AT)))
-    sizes = sorted(delivered.groupBy("DELIVERY").count().collect())
-    labels = {month: f"{log.name}-{month}-{size}-rows" for month, size in sizes}
+    checksums = sorted(delivered.groupBy("DELIVERY").agg(checksum(log.sheet_columns)).collect())
+    labels = {month: f"{log.name}-{month}-{content}" for month, content in checksums}
     finished = warehouse.labels()
     pending = [month for month, label in labels.items() if label not in finished]
     if not pending:

@@ -188,7 +188,7 @@ def workorder_upsert(
     """Merge the work order updates, in batches by arrival, into the logged orders; returns the current ones."""
     orders = CurrentWorkorders(Warehouse.at(spark, target), as_of)
     orders.start_from(read_log(spark, source, WORKORDERS))
-    for batch in split_by_arrival(read_updates(spark, source, spread=False), batches):
+    for batch in split_by_arrival(read_updates(spark, source), batches):
         orders.merge(batch)
     ORDERS.compact(orders.warehouse, above=0)
     return orders.read()

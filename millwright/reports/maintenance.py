@@ -17,6 +17,7 @@ from millwright.operators.grouping import exact_percentiles
 from millwright.operators.joins import latest_on_or_before
 from millwright.operators.ordering import running_totals
 from millwright.operators.reshape import stack
+from millwright.scratch import materialize
 
 FAILURE_TYPES = ("Corrective", "Emergency")
 
@@ -130,7 +131,7 @@ def defects_since_maintenance(defects: DataFrame, orders: DataFrame) -> DataFram
     Of several orders completed on one day, the greatest id is shown. A defect without any keeps its row.
     """
     done = _completed(orders).withColumn("LAST", F.struct("DATE", "WO_ID"))
-    incidents = defects.select("DEFECT_ID", "MACHINE_ID", "DATE")
+    incidents = materialize(defects.select("DEFECT_ID", "MACHINE_ID", "DATE"), "incidents")
     return latest_on_or_before(incidents, done, key="MACHINE_ID", day="DATE", event="LAST").select(
         *incidents.columns,
         F.col("LAST.WO_ID").alias("LAST_WO_ID"),

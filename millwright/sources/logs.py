@@ -7,16 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright import files
+from millwright.functions.measures import checksum
 from millwright.operators.cleaning import normalize_headers, require_columns
 from millwright.schemas import RECEIVED_AT, WORKORDERS, Log
 
 UPDATES_TABLE = "workorder_updates"
 
-# A table below this size has too few row groups to keep several cores busy.
-SMALL_TABLE_BYTES = 16 * 1024**2
-MIN_TASK_BYTES = 128 * 1024
-MAX_TASK_BYTES = 1024**3
-
 
 def log_columns(log: Log) -> dict[str, str]:
     """The declared columns of a raw log: every sheet cell as text, and the time the row arrived."""
@@ -35,37 +31,31 @@ def table_path(source: str, name: str) -> str:
     return files.join(source, f"{name}.parquet")
 
 
-def read_log(spark: SparkSession, source: str, log: Log, spread: bool = True) -> DataFrame:
+def read_log(spark: SparkSession, source: str, log: Log) -> DataFrame:
     """The raw rows of one log."""
-    return read_declared(spark, table_path(source, log.raw_name), log_columns(log), spread)
+    return read_declared(spark, table_path(source, log.raw_name), log_columns(log))
 
 
-def read_updates(spark: SparkSession, source: str, spread: bool = True) -> DataFrame:
+def read_updates(spark: SparkSession, source: str) -> DataFrame:
     """Changes to work orders; each row is the whole order after a change."""
-    return read_declared(spark, table_path(source, UPDATES_TABLE), UPDATE_COLUMNS, spread)
+    return read_declared(spark, table_path(source, UPDATES_TABLE), UPDATE_COLUMNS)
 
 
-def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str], spread: bool = True) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet table with exactly the declared columns, matched by standard name. Fails on a missing one."""
-    rows = read_table(spark, path, spread)
+    rows = read_table(spark, path)
     require_columns(rows.columns, columns, path)
     return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
 
 
-def read_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A Parquet table under standard column names.
-
-    With ``spread``, a small table is shared among the cores ahead of costly per-row work. It is dealt out
-    by row position, which is even for any data and the same on a retry. A large table is never shuffled.
-    """
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table under standard column names."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    rows = spark.read.parquet(path)
-    if spread and (size := files.size_of(spark, path)) < SMALL_TABLE_BYTES and tasks_for(spark, size) > 1:
-        rows = rows.repartition(tasks_for(spark, size), "_metadata.file_size", "_metadata.row_index")
-    return normalize_headers(rows)
+    return normalize_headers(spark.read.parquet(path))
 
 
-def tasks_for(spark: SparkSession, size: int) -> int:
-    """One task per core, or fewer or more if tasks would otherwise get too few or too many bytes."""
-    return max(min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES, 1)
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when any file of a table is added, removed or rewritten. No file is opened for it."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listed.agg(checksum(["path", "length", "modificationTime"])).first()[0]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
@@ -13,28 +12,34 @@ from millwright.scratch import scratch_folder, temporary_scratch
 from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.deliveries import split_by_arrival
-from millwright.sources.logs import read_table, table_path, tasks_for
+from millwright.sources.logs import read_table, table_path
 from millwright.streaming.feed import Feed
 
+# Input bytes for each partition of a job's state; every partition is a store of its own to open and commit.
+MIN_STATE_BYTES, MAX_STATE_BYTES = 1024**2, 1024**3
+
 
 def replay(
-    job: Callable[[Feed], StreamingQuery], source: str, tables: Sequence[str], warehouse: Warehouse, batches: int = 3
+    job: Callable[[Feed], StreamingQuery],
+    source: str,
+    tables: Sequence[str],
+    warehouse: Warehouse,
+    deliveries: int = 3,
+    max_batch_bytes: int = Feed.max_batch_bytes,
 ) -> None:
-    """Run the job over the raw tables of a source folder, in at least ``batches`` batches.
+    """Deliver the raw tables of a source folder to a scratch folder, unchanged and in order of arrival.
 
-    Tables of many files are streamed where they lie. Smaller ones are delivered to a scratch folder, unchanged
-    and in order of arrival; the job stops after each delivery and resumes for the next, as under a scheduler.
+    The job works off each delivery in batches of at most ``max_batch_bytes``, stops, and resumes for the next,
+    as it would under a scheduler.
     """
     spark = warehouse.spark
     paths = [table_path(source, name) for name in tables]
     size = max(files.size_of(spark, path) for path in paths)
-    feed = Feed(source, warehouse, state_partitions=tasks_for(spark, size))
-    if all(files.has_data_files(spark, path, at_least=batches) for path in paths):
-        job(replace(feed, max_batch_bytes=size // batches)).awaitTermination()
-        return
+    stores = max(min(spark.sparkContext.defaultParallelism, size // MIN_STATE_BYTES), size // MAX_STATE_BYTES, 1)
     with temporary_scratch(spark):
-        feed = replace(feed, source=scratch_folder(spark, "replay"))
-        folders = [table_path(feed.source, name) for name in tables]
-        for delivery in zip(*[split_by_arrival(read_table(spark, path), batches) for path in paths]):
+        arrivals = scratch_folder(spark, "replay")
+        feed = Feed(arrivals, warehouse, max_batch_bytes=max_batch_bytes, state_partitions=stores)
+        folders = [table_path(arrivals, name) for name in tables]
+        for delivery in zip(*[split_by_arrival(read_table(spark, path), deliveries) for path in paths]):
             run_together(spark, [partial(rows.write.parquet, to, mode="append") for rows, to in zip(delivery, folders)])
             job(feed).awaitTermination()

@@ -65,7 +65,7 @@ def eager_skew_splitting(configure):
 
 @pytest.mark.parametrize("log", LOGS, ids=lambda log: log.name)
 def test_cleaning_shuffles_once_and_exporting_never(spark, tiny_sample, explain, log):
-    raw = read_log(spark, tiny_sample, log, spread=False)
+    raw = read_log(spark, tiny_sample, log)
     assert explain(stored(raw, log)).count("Exchange") == 1
     assert "Exchange" not in explain(lightly_cleaned(raw, log))
 

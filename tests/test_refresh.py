@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from millwright.catalogue import QUERIES
@@ -12,7 +13,7 @@ from millwright.reports.verification import VERIFICATION_REPORTS
 from millwright.schemas import HEALTH, LOGS
 from millwright.sinks.catalog import register_tables
 from millwright.sinks.warehouse import Release
-from tests.builders import write_source
+from tests.builders import raw_table, write_source
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -57,6 +58,31 @@ def test_a_restart_keeps_finished_tables_unless_the_logs_changed(spark, tmp_path
     assert read_audit(warehouse).count() == 4
 
 
+def test_a_restart_sees_a_correction_of_the_same_size_in_a_subfolder(tmp_path, warehouse):
+    file = tmp_path / "logs" / "machine_health_log.parquet" / "site=1" / "rows.parquet"
+    file.parent.mkdir(parents=True)
+
+    def refresh_with(hours):
+        pq.write_table(raw_table(HEALTH.raw_name, [{"MACHINE_ID": "M1", "UPTIME_HOURS": hours}]), file)
+        return Refresh.of_logs(warehouse, str(tmp_path / "logs"), AS_OF, [HEALTH])
+
+    refresh_with("1").stage([HEALTH])
+    size = file.stat().st_size
+    refresh_with("7").run()
+    assert file.stat().st_size == size
+    assert_rows(warehouse.read(HEALTH.name).select("UPTIME_HOURS"), [(7.0,)])
+
+
+def test_files_cover_separate_dates_and_a_crowded_date_is_written_by_several_tasks(tmp_path, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = [None, "2024-01-15", "2024-02-15"]
+    rows = [{"LOG_ID": str(number), "MACHINE_ID": "M1", "DATE": days[number % 3]} for number in range(600)]
+    Refresh.of_logs(warehouse, write_source(tmp_path / "logs", machine_health_log=rows), AS_OF, [HEALTH]).run()
+    held = [set(pq.read_table(file)["DATE"].to_pylist()) for file in parquet_files(warehouse, HEALTH.name)]
+    assert len(held) == 8 and sum(len(dates) > 1 for dates in held) <= 2
+    assert all(held.count({day}) >= 2 for day in (None, date(2024, 1, 15), date(2024, 2, 15)))
+
+
 def test_a_table_that_lost_rows_on_storage_is_not_published(spark, tmp_path, warehouse, monkeypatch):
     replace = Release.replace
     monkeypatch.setattr(Release, "replace", lambda release, table, rows: replace(release, table, rows).limit(1))

@@ -114,12 +114,12 @@ def test_a_workbook_is_landed_once_however_often_it_is_uploaded(feed, monkeypatc
     assert_rows(feed.warehouse.read(HEALTH.name).select("LOG_ID"), [("L1",)])
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(tmp_path, feed):
+def test_a_replay_keeps_its_batches_within_the_bound(tmp_path, feed):
     tables = messy_tables(6)
-    for part in range(4):
-        deliver(feed, PRODUCTION.raw_name, tables[PRODUCTION.raw_name][part::4])
-    replay(live_tables.daily_production, feed.source, [PRODUCTION.raw_name], feed.warehouse)
-    assert len(feed.warehouse.releases()) >= 3
+    for part in range(2):
+        deliver(feed, PRODUCTION.raw_name, tables[PRODUCTION.raw_name][part::2])
+    replay(live_tables.daily_production, feed.source, [PRODUCTION.raw_name], feed.warehouse, 2, max_batch_bytes=1)
+    assert len(feed.warehouse.releases()) >= 4
     archive = write_source(tmp_path / "archive", **tables)
     assert_matches_sql(live_tables.DAILY_PRODUCTION.read(feed.warehouse), "stream_daily_production", archive)
 

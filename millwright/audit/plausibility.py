@@ -49,8 +49,8 @@ def id_variants(tables: Iterable[DataFrame], column: str) -> DataFrame:
 
 
 def workorder_contradictions(orders: DataFrame) -> DataFrame:
-    """A row for each way in which an order's status and dates cannot all be right."""
-    completed = F.col("STATUS") == "Completed"
+    """A row for each way in which an order's status and dates cannot all be right. No status is not completed."""
+    completed = F.col("STATUS").eqNullSafe("Completed")
     contradictions = {
         "completed_without_date": completed & F.isnull("COMPLETED_DATE"),
         "dated_but_not_completed": ~completed & F.isnotnull("COMPLETED_DATE"),
@@ -63,17 +63,17 @@ def workorder_contradictions(orders: DataFrame) -> DataFrame:
 
 
 def log_gaps(health: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The stretches without entries between a machine's logged days in a period, which its uptime knows nothing of."""
-    in_period = health.where(F.isnotnull("MACHINE_ID") & F.col("DATE").between(first_day, last_day))
+    """All stretches without entries between a machine's logged days, which its uptime knows nothing of.
+
+    ``IN_PERIOD`` says whether both of those days lie in the given period; other gaps often come from a mistyped year.
+    """
+    logged = health.select("MACHINE_ID", "DATE").dropna().distinct()
     previous = F.lag("DATE").over(Window.partitionBy("MACHINE_ID").orderBy("DATE"))
-    gaps = (
-        in_period.select("MACHINE_ID", "DATE")
-        .distinct()
-        .select(
-            "MACHINE_ID",
-            F.date_add(previous, 1).alias("START_DATE"),
-            F.date_sub("DATE", 1).alias("END_DATE"),
-            (F.datediff("DATE", previous) - 1).alias("DAYS_MISSING"),
-        )
+    gaps = logged.select(
+        "MACHINE_ID",
+        F.date_add(previous, 1).alias("START_DATE"),
+        F.date_sub("DATE", 1).alias("END_DATE"),
+        (F.datediff("DATE", previous) - 1).alias("DAYS_MISSING"),
+        ((previous >= first_day) & (F.col("DATE") <= last_day)).alias("IN_PERIOD"),
     )
     return gaps.where(F.col("DAYS_MISSING") > 0)

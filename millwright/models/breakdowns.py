@@ -24,12 +24,16 @@ EXAMPLE_COLUMNS = ("MACHINE_ID", "DATE", "WENT_DOWN")
 
 # A new machine's rates start from one event in this many log entries.
 PRIOR_ENTRIES = 20
-# Risks closer than one part in this many count as tied when the ROC curve is measured.
 RISK_STEPS = 1_000
 
 
-def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> DataFrame:
-    """One row per machine and logged day: what was known by that day, and whether it then ``WENT_DOWN``."""
+def machine_days(
+    health: DataFrame, orders: DataFrame, defects: DataFrame, history_days: int = HISTORY_DAYS
+) -> DataFrame:
+    """One row per machine and logged day: what was known by that day, and whether it then ``WENT_DOWN``.
+
+    Rates cover the last ``history_days``, and a service stops mattering after half that time.
+    """
     failed_on = F.when(F.col("WO_TYPE").isin(*FAILURE_TYPES), F.col("REPORTED_DATE"))
     # An order that claims completion before its report is known only once it is reported.
     completed = (F.col("STATUS") == "Completed") & F.isnotnull("COMPLETED_DATE")
@@ -54,7 +58,7 @@ def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> Da
         .withColumn("DAY_NO", F.unix_date("DATE"))
     )
     timeline = Window.partitionBy("MACHINE_ID").orderBy("DAY_NO")
-    week, before_history = timeline.rangeBetween(-6, 0), timeline.rangeBetween(Window.unboundedPreceding, -HISTORY_DAYS)
+    week, before_history = timeline.rangeBetween(-6, 0), timeline.rangeBetween(Window.unboundedPreceding, -history_days)
 
     def in_history(column: str) -> Column:
         """The difference of two running counts, since Spark would add up a sliding frame anew for every day."""
@@ -69,7 +73,7 @@ def machine_days(health: DataFrame, orders: DataFrame, defects: DataFrame) -> Da
         "ERROR_TODAY": F.signum("ERRORS"),
         **{f"{name}_THIS_WEEK": F.log1p(F.sum(name).over(week)) for name in ("ENTRIES", "ERRORS", "DEFECTS")},
         **{f"{name}_PER_ENTRY": log_rate(name) for name in ("DOWNS", "ERRORS", "DEFECTS", "FAILURES")},
-        "SINCE_SERVICE": F.log1p(F.least(F.datediff("DATE", last_service), F.lit(HISTORY_DAYS // 2))),
+        "SINCE_SERVICE": F.log1p(F.least(F.datediff("DATE", last_service), F.lit(history_days // 2))),
     }
     went_down = F.zeroifnull(F.sum("DOWNS").over(timeline.rangeBetween(1, HORIZON_DAYS))) > 0
     described = days.withColumns({"WENT_DOWN": went_down, **features})
@@ -100,14 +104,14 @@ def predict(days: DataFrame, warehouse: Warehouse) -> DataFrame:
     return days.select(*EXAMPLE_COLUMNS, (1 / (1 + F.exp(-log_odds))).alias("RISK"))
 
 
-def quality(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve and the Brier score."""
-    steps = predictions.groupBy(F.floor(F.col("RISK") * RISK_STEPS).alias("STEP")).agg(
+def quality(predictions: DataFrame, risk_steps: int = RISK_STEPS) -> DataFrame:
+    """The Brier score, and the area under the ROC curve with risks within one of ``risk_steps`` counted as tied."""
+    steps = predictions.groupBy(F.floor(F.col("RISK") * risk_steps).alias("STEP")).agg(
         F.count_if("WENT_DOWN").cast("double").alias("DOWN"),
         F.count_if(~F.col("WENT_DOWN")).cast("double").alias("UP"),
         F.sum((F.col("RISK") - F.col("WENT_DOWN").cast("int")) ** 2).alias("SQUARED_ERROR"),
     )
-    # The window holds at most RISK_STEPS + 1 rows.
+    # The window holds at most risk_steps + 1 rows.
     outranked = F.sum("UP").over(Window.orderBy("STEP")) - F.col("UP") / 2
     checked = F.sum("DOWN") + F.sum("UP")
     return steps.withColumn("OUTRANKED", outranked).agg(

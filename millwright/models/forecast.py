@@ -13,11 +13,13 @@ HISTORY_WEEKS = 9
 BASELINE_DAYS = 28
 
 
-def forecast_line_output(production: DataFrame, start: date, days: int = 14) -> DataFrame:
+def forecast_line_output(
+    production: DataFrame, start: date, days: int = 14, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """For every line with a record before ``start``, its forecast and actual output on each coming day.
 
     Lines follow a weekly rhythm and the logs hold outliers, so the forecast is the median of the same
-    weekday over the last weeks, a day without records counting as 0. Days before a line's first record are
+    weekday over ``history_weeks``, a day without records counting as 0. Days before a line's first record are
     not counted; a line younger than a week gets the median of the days it has. ``BASELINE_UNITS`` is the plain
     mean of the last four weeks, the guess that the forecast has to beat.
     """
@@ -26,9 +28,9 @@ def forecast_line_output(production: DataFrame, start: date, days: int = 14) ->
         total("UNITS_PRODUCED").alias("UNITS")
     )
     # Days are numbered from 0 at ``start``. A line's map holds only the history weeks and the days forecast.
-    near = F.when(F.col("DAY").between(-7 * HISTORY_WEEKS, days - 1), F.struct("DAY", "UNITS"))
+    near = F.when(F.col("DAY").between(-max(7 * history_weeks, BASELINE_DAYS), days - 1), F.struct("DAY", "UNITS"))
     lines = daily.groupBy("LINE_ID").agg(
-        F.greatest(F.min("DAY"), F.lit(-7 * HISTORY_WEEKS)).alias("FIRST_DAY"),
+        F.greatest(F.min("DAY"), F.lit(-7 * history_weeks)).alias("FIRST_DAY"),
         F.map_from_entries(F.collect_list(near)).alias("OUTPUT"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,17 @@ def predict_machine_down(
     target: str | None = None,
     first_day: date = HOLDOUT_START,
     last_day: date = LAST_DAY - timedelta(days=breakdowns.HORIZON_DAYS),
+    history_days: int = breakdowns.HISTORY_DAYS,
+    risk_steps: int = breakdowns.RISK_STEPS,
 ) -> DataFrame:
     """Each machine's risk of going down within a week of every day it logged in the period."""
     with _model_run(spark, target) as warehouse:
         tables = reporting_tables(spark, source, HEALTH, WORKORDERS, DEFECTS)
-        days = materialize(breakdowns.machine_days(*tables), "machine-days")
+        days = materialize(breakdowns.machine_days(*tables, history_days), "machine-days")
         breakdowns.train(days, first_day, warehouse)
         risks = breakdowns.predict(days.where(F.col("DATE").between(first_day, last_day)), warehouse)
-        return _publish(warehouse, "machine_down_risks", risks, "machine_down_quality", breakdowns.quality)
+        quality = partial(breakdowns.quality, risk_steps=risk_steps)
+        return _publish(warehouse, "machine_down_risks", risks, "machine_down_quality", quality)
 
 
 def predict_resolution_days(
@@ -61,11 +65,16 @@ def suggest_root_cause(
 
 
 def forecast_line_output(
-    spark: SparkSession, source: str, target: str | None = None, first_day: date = FORECAST_START
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = FORECAST_START,
+    history_weeks: int = forecast.HISTORY_WEEKS,
 ) -> DataFrame:
     """Each line's forecast and actual output for the two weeks from ``first_day``."""
     with _model_run(spark, target) as warehouse:
-        days = forecast.forecast_line_output(reporting_table(spark, source, PRODUCTION), first_day)
+        production = reporting_table(spark, source, PRODUCTION)
+        days = forecast.forecast_line_output(production, first_day, history_weeks=history_weeks)
         published = _publish(warehouse, "line_forecast", days, "line_forecast_quality", forecast.forecast_quality)
     return published.drop("BASELINE_UNITS")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.cleaning import conform_types
 from millwright.schemas import Log
-from millwright.sources.uploads import FILE_COLUMNS, OK, expected_columns, read_uploads, sort_by_destination
+from millwright.sources.uploads import FILE_COLUMNS, HIDDEN, OK, expected_columns, read_uploads, sort_by_destination
 
 CSV_FILES_TABLE = "log_csv_files"
 
@@ -29,7 +29,7 @@ _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """One row per CSV file, from a source folder's upload table or from a folder of ``.csv`` files."""
-    return read_uploads(spark, source, CSV_FILES_TABLE, "*.{csv,CSV}", "string")
+    return read_uploads(spark, source, CSV_FILES_TABLE, "csv", "string")
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,7 @@ class CsvFiles:
         split = uploads.withColumns({"LINES": lines, "EXPECTED": expected_columns(F.col("LOG_NAME"))})
         verdict = (
             F.when(F.isnull("EXPECTED"), "unknown_log")
+            .when(F.isnull("CONTENT"), HIDDEN)
             .when(_fields(F.get("LINES", 0)) == F.col("EXPECTED"), OK)
             .otherwise("bad_header")
         )

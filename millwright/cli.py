@@ -28,7 +28,6 @@ from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports
 from millwright.schemas import LOGS, LOGS_BY_NAME, WORKORDERS, Log
 from millwright.scratch import temporary_scratch
 from millwright.session import build_session, size_shuffles
-from millwright.sinks.catalog import register_tables
 from millwright.sinks.csv import write_csv
 from millwright.sinks.database import SETTINGS_PREFIX, Database, DatabaseError
 from millwright.sinks.warehouse import MissingTableError, Warehouse
@@ -93,7 +92,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         summary = full_refresh(spark, args.source, args.warehouse, args.as_of)
     if args.catalog_database:
-        register_tables(warehouse, args.catalog_database, list(LOGS_BY_NAME))
+        for log in LOGS:
+            warehouse.show_in_catalog(args.catalog_database, log.name)
     return summary
 
 

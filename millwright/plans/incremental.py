@@ -43,6 +43,7 @@ def load_monthly_deliveries(raw: DataFrame, log: Log, warehouse: Warehouse) -> N
             new = delivery.join(_known_digests(warehouse, log, dated_in.get(month, [])), "ROW_DIGEST", "left_anti")
             with warehouse.release(labels[month]) as release:
                 release.append(log.name, new.select(delivery.columns).sortWithinPartitions("ROW_MONTH"))
+    warehouse.fold(log.name)
 
 
 def delivered_rows(warehouse: Warehouse, log: Log) -> DataFrame:

@@ -22,7 +22,6 @@ from millwright.plans.workorders import ORDERS, CurrentWorkorders, status_histor
 from millwright.reports.verification import TABLE_ROW_COUNTS
 from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS, Log
 from millwright.scratch import scratch_folder
-from millwright.sinks.catalog import register_tables
 from millwright.sinks.database import Database, embedded_database
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.csv_files import read_csv_files
@@ -67,7 +66,7 @@ def table_replace(
     database = database or f"millwright_{uuid4().hex[:8]}"
     warehouse = Warehouse.at(spark, target)
     Refresh.of_logs(warehouse, source, as_of).run()
-    return TABLE_ROW_COUNTS.over(**register_tables(warehouse, database, [log.name for log in LOGS]))
+    return TABLE_ROW_COUNTS.over(**{log.name: warehouse.show_in_catalog(database, log.name) for log in LOGS})
 
 
 def refresh_restart(

@@ -64,6 +64,7 @@ class CurrentWorkorders:
             quarantine = partial(release.append, UPDATES_WITHOUT_ID, without_id)
             run_together(self.warehouse.spark, [partial(ORDERS.upsert, release, newer), quarantine])
         ORDERS.compact(self.warehouse)
+        self.warehouse.fold(UPDATES_WITHOUT_ID)
 
     def read(self) -> DataFrame:
         """The orders that are not withdrawn; ``LAST_UPDATE_ID`` is null for one that never changed."""

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from millwright.operators.reshape import labelled, one_row_per_measure, stack
 from millwright.schemas import LOGS
 
-_TABLE_NAMES_IN_USE = Lock()
+_CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*+\Z")
 
 
 @dataclass(frozen=True)
@@ -98,12 +98,16 @@ VERIFICATION_REPORTS = {report.label: report.sql for report in VERIFICATION}
 
 
 def run_reports(tables: Mapping[str, DataFrame], reports: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Make the tables available by name, as temporary views, and return each SQL text's result by label."""
+    """Each SQL query's result by label. The tables go by their names within it, and not in the session."""
     spark = next(iter(tables.values())).sparkSession
-    with _TABLE_NAMES_IN_USE:
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return {label: spark.sql(text) for label, text in reports.items()}
+
+    def run(text: str) -> DataFrame:
+        used = {name: rows for name, rows in tables.items() if name in text.lower()} or tables
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+        query = _CLOSING_SEMICOLON.sub("", text).replace("{", "{{").replace("}", "}}")
+        return spark.sql(f"WITH {named} ({query}\n)", **used)
+
+    return {label: run(text) for label, text in reports.items()}
 
 
 def verification_figures(tables: Mapping[str, DataFrame]) -> DataFrame:

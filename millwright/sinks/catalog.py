@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright import files
-from millwright.sinks.warehouse import Warehouse
 
 
-def register_tables(warehouse: Warehouse, database: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """Point ``database.<table>`` at each table's current files, creating the database if need be.
+def point_view(spark: SparkSession, root: str, database: str, table: str, folders: Sequence[str]) -> DataFrame:
+    """Point ``database.table`` at these Parquet folders, creating the database below ``root`` if need be.
 
-    The names are views, so no rows are copied and a client never finds one missing or half replaced.
-    Returns the tables as read through the catalog.
+    The name is a view, so no rows are copied and a client never finds it missing or half replaced.
+    Returns the table as read through the catalog.
     """
-    spark = warehouse.spark
-    warehouse = Warehouse(spark, files.qualified(spark, warehouse.root))
-    location = files.join(warehouse.root, "_catalog").replace("\\", "\\\\").replace("'", "\\'")
+    location = files.join(files.qualified(spark, root), "_catalog").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
-    for table in tables:
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in warehouse.folders(table))
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table)} AS {rows}")
-    return {table: spark.table(f"{_quoted(database)}.{_quoted(table)}") for table in tables}
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(files.qualified(spark, path))}" for path in folders)
+    view = f"{_quoted(database)}.{_quoted(table)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+    return spark.table(view)
+
+
+def has_database(spark: SparkSession, database: str) -> bool:
+    return spark.catalog.databaseExists(_quoted(database))
 
 
 def _quoted(name: str) -> str:

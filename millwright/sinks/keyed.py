@@ -29,13 +29,11 @@ class KeyedTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The newest row of every key that has not been removed; empty before the first write."""
         folders = warehouse.folders(self.name)
-        reader = warehouse.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {RELEASE_NO} int")
-        rows = reader.parquet(*folders[:1])
+        rows = self._versions(warehouse, folders[:1])
         if folders[1:]:
-            changes = reader.parquet(*folders[1:])
+            changes = self._versions(warehouse, folders[1:])
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), RELEASE_NO).alias("ROW"))
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest.select("ROW.*"))
+            rows = rows.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, RELEASE_NO)
 
     def upsert(self, release: Release, changes: DataFrame) -> DataFrame:
@@ -43,6 +41,17 @@ class KeyedTable:
         return release.append(self.name, changes.withColumn(RELEASE_NO, F.lit(release.number)))
 
     def compact(self, warehouse: Warehouse, above: int = MAX_CHANGE_SETS) -> None:
-        """Fold the change sets into a new whole copy if there are more than ``above``."""
-        if len(warehouse.folders(self.name)) - 1 > above:
+        """Fold more than ``above`` change sets into one, and into the whole copy once they are half its size."""
+        kept = warehouse.fold_point(self.name, above)
+        if kept == 0:
             warehouse.replace(self.name, self.read(warehouse))
+        elif kept:
+            changes = self._versions(warehouse, warehouse.folders(self.name)[kept:])
+            with warehouse.release(f"{self.name}-fold") as release:
+                release.replace_after(self.name, kept, self._newest(changes))
+
+    def _versions(self, warehouse: Warehouse, folders: list[str]) -> DataFrame:
+        return warehouse.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {RELEASE_NO} int").parquet(*folders)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(F.max_by(F.struct("*"), RELEASE_NO).alias("ROW")).select("ROW.*")

@@ -2,9 +2,11 @@
 
 ::
 
-    <root>/<table>/<release>.<n>.all/    the complete table
-    <root>/<table>/<release>.<n>.add/    rows added to it
-    <root>/_published/<release>          an empty marker, created last
+    <root>/<table>/<release>.<n>.all/            the complete table
+    <root>/<table>/<release>.<n>.add/            rows added to it
+    <root>/<table>/<release>.<n>.after<k>/       in place of all its folders but the first k
+    <root>/_published/<release>                  an empty marker, created last
+    <root>/_views/<table>/<database>/<release>   an empty marker: a catalog view shows the table as of then
 
 Readers see only folders whose release has its marker. So several tables change at the same instant, and a job
 that stops halfway changes nothing. No folder is ever overwritten, removed or renamed, which also suits object
@@ -14,11 +16,13 @@ stores. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+import re
 import string
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +31,18 @@ from pyspark.sql.types import StructType
 from millwright import files
 from millwright.scratch import scratch_folder
 from millwright.session import run_together
+from millwright.sinks import catalog
 
 logger = logging.getLogger(__name__)
 
 MARKERS = "_published"
+VIEWS = "_views"
 WHOLE = ".all"
 ADDED = ".add"
+AFTER = ".after"
+MAX_SMALL_FOLDERS = 8
+
+_TABLE_FOLDER = re.compile(rf".*\.\d+(\{WHOLE}|\{ADDED}|\{AFTER}\d+)")
 
 
 class MissingTableError(LookupError):
@@ -76,9 +86,7 @@ class Warehouse:
         current: list[str] = []
         for release, folder in self.written_folders(table):
             if release in published:
-                if folder.endswith(WHOLE):
-                    current.clear()
-                current.append(folder)
+                _lay_over(current, folder)
         return current
 
     def origin(self, table: str) -> str | None:
@@ -89,21 +97,23 @@ class Warehouse:
     def written_folders(self, table: str) -> list[tuple[str, str]]:
         """Every folder of a table, published or not, oldest first and after the name of its release."""
         names = files.names_in(self.spark, files.join(self.root, table))
-        written = [name for name in names if name.endswith((WHOLE, ADDED))]
+        written = [name for name in names if _TABLE_FOLDER.fullmatch(name)]
         return [(name.rsplit(".", 2)[0], files.join(self.root, table, name)) for name in written]
 
     def superseded_paths(self) -> list[str]:
         """Folders and markers that are no longer needed, for a retention job to remove once old readers are done.
 
-        The newest marker of each kind of work is kept, since a restarted stream looks for its last batch.
+        What a catalog view reads is kept. So is the newest marker of each kind of work, since a restarted stream
+        looks for its last batch.
         """
         releases = self.releases()
         needed = set({_label_of(name).rstrip(string.digits): name for name in releases}.values())
         superseded = []
         for table in self.tables():
             current = self.folders(table)
+            in_use = {*current, *self._read_by_views(table)}
             for release, folder in self.written_folders(table):
-                if folder in current:
+                if folder in in_use:
                     needed.add(release)
                 elif folder < current[-1]:
                     superseded.append(folder)
@@ -126,8 +136,8 @@ class Warehouse:
 
         It starts empty, unless an unpublished attempt had the same label and alphanumeric ``resume_key``.
         """
-        numbers = [int(name.partition("-")[0]) for name in self.releases()]
-        return Release(self, max(numbers, default=0) + 1, resume_key or uuid4().hex[:8], label)
+        number = int(self._newest_release().partition("-")[0] or 0) + 1
+        return Release(self, number, resume_key or uuid4().hex[:8], label)
 
     @contextmanager
     def release(self, label: str) -> Iterator[Release]:
@@ -141,6 +151,80 @@ class Warehouse:
         with self.release(table) as release:
             return release.replace(table, rows)
 
+    def fold_point(self, table: str, above: int = MAX_SMALL_FOLDERS) -> int | None:
+        """From which of the table's folders on it is worth making them one; None if that would save ``above`` or fewer.
+
+        A folder is left alone while it is over twice as large as all later ones together. So a row is rewritten
+        only a logarithmic number of times, and the number of folders grows as slowly.
+        """
+        folders = self.folders(table)
+        if len(folders) - 1 <= above:
+            return None
+        sizes = [files.size_of(self.spark, folder) for folder in folders]
+        worthwhile = range(len(folders) - 1 - above)
+        return next((kept for kept in worthwhile if sizes[kept] <= 2 * sum(sizes[kept + 1 :])), None)
+
+    def fold(self, table: str) -> None:
+        """Keep a table that only gains rows from piling up folders."""
+        if (kept := self.fold_point(table)) is not None:
+            with self.release(f"{table}-fold") as release:
+                release.replace_after(table, kept, self.spark.read.parquet(*self.folders(table)[kept:]))
+
+    def show_in_catalog(self, database: str, table: str) -> DataFrame:
+        """Make ``database.table`` a view of the table that follows every later release; returns what it shows."""
+        view = catalog.point_view(self.spark, self.root, database, table, self.folders(table))
+        marker = files.join(self.root, VIEWS, table, quote(database, safe=""), self._newest_release())
+        if not files.exists(self.spark, marker):
+            files.create_marker(self.spark, marker)
+        return view
+
+    def _newest_release(self) -> str:
+        return max(self.releases(), default="")
+
+    def _after_publishing(self, release: Release) -> None:
+        for table in release.written:
+            for database in map(unquote, files.names_in(self.spark, files.join(self.root, VIEWS, table))):
+                if catalog.has_database(self.spark, database):
+                    self.show_in_catalog(database, table)
+
+    def _read_by_views(self, table: str) -> Iterator[str]:
+        """A view lags behind if a job stopped just after publishing, or ran without access to its catalog."""
+        views = files.join(self.root, VIEWS, table)
+        for database in files.names_in(self.spark, views):
+            shown = max(files.names_in(self.spark, files.join(views, database)), default="")
+            until_then = tuple(name for name in self.releases() if name <= shown)
+            yield from Warehouse(self.spark, self.root, until_then).folders(table)
+
+
+class SoleWriter(Warehouse):
+    """A warehouse for a long-running job that is the only one to write its tables.
+
+    It lists the releases once and then remembers what it publishes, so a batch takes no longer for having
+    thousands before it. What other jobs publish meanwhile does not appear.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.root)
+        self.at_start = warehouse.snapshot()
+        self._newest = self.at_start._newest_release()
+        self._current: dict[str, list[str]] = {}
+
+    def folders(self, table: str) -> list[str]:
+        if table not in self._current:
+            self._current[table] = self.at_start.folders(table)
+        return list(self._current[table])
+
+    def _newest_release(self) -> str:
+        return self._newest
+
+    def _after_publishing(self, release: Release) -> None:
+        self._newest = release.name
+        for table, written in release.written.items():
+            self._current[table] = current = self.folders(table)
+            for folder in written:
+                _lay_over(current, folder)
+        super()._after_publishing(release)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -150,6 +234,7 @@ class Release:
     number: int
     attempt: str
     label: str
+    written: dict[str, list[str]] = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
@@ -161,6 +246,10 @@ class Release:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, ADDED)
 
+    def replace_after(self, table: str, kept: int, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of all the table's folders but the first ``kept``."""
+        return self._write(table, rows, f"{AFTER}{kept}")
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` for several tables side by side."""
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
@@ -182,15 +271,34 @@ class Release:
         """Make all of the release's writes visible at once."""
         files.create_marker(self.warehouse.spark, files.join(self.warehouse.root, MARKERS, self.name))
         logger.info("Published release %s of %s", self.name, self.warehouse.root)
+        self.warehouse._after_publishing(self)
 
     def _folders(self, table: str) -> list[str]:
-        return [folder for release, folder in self.warehouse.written_folders(table) if release == self.name]
+        """This release's folders of a table. Those of an earlier attempt are found by name, without a listing."""
+        found = self.written.setdefault(table, [])
+        while True:
+            candidates = (self._next_folder(table, kind) for kind in (WHOLE, ADDED))
+            there = [folder for folder in candidates if files.exists(self.warehouse.spark, folder)]
+            if not there:
+                return found
+            found += there
+
+    def _next_folder(self, table: str, kind: str) -> str:
+        return files.join(self.warehouse.root, table, f"{self.name}.{len(self.written[table]):03d}{kind}")
 
     def _write(self, table: str, rows: DataFrame, kind: str) -> DataFrame:
-        folder = files.join(self.warehouse.root, table, f"{self.name}.{len(self._folders(table)):03d}{kind}")
+        folders = self._folders(table)
+        folders.append(folder := self._next_folder(table, kind))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
 
 
+def _lay_over(current: list[str], folder: str) -> None:
+    """Add a published folder to a table's, in place of those that it replaces."""
+    if not folder.endswith(ADDED):
+        del current[0 if folder.endswith(WHOLE) else int(folder.rpartition(AFTER)[2]) :]
+    current.append(folder)
+
+
 def _label_of(release_name: str) -> str:
     return release_name.split("-", 2)[2]

@@ -35,10 +35,9 @@ def defect_bursts(feed: Feed, max_gap_days: int = 2, min_defects: int = 3) -> St
 
     A late incident can extend or unite runs; the bursts that it supersedes are removed.
     """
-    warehouse = feed.warehouse
     incidents = feed.stored_rows(DEFECTS).select("ROW_DIGEST", *SOURCE, "DATE", "UNITS_AFFECTED", "SEVERITY_SCORE")
 
-    def merge(batch: DataFrame, label: str) -> None:
+    def merge(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         days = materialize(_one_day_runs(batch), "defect-days")
         touched = RUNS.read(warehouse).join(days, SOURCE, "left_semi")
         with warehouse.release(label) as release:

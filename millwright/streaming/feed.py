@@ -18,7 +18,7 @@ from millwright.plans.cleaning import prepared
 from millwright.schemas import Log
 from millwright.scratch import temporary_scratch
 from millwright.session import SHUFFLE_PARTITIONS
-from millwright.sinks.warehouse import Warehouse
+from millwright.sinks.warehouse import SoleWriter, Warehouse
 from millwright.sources.logs import log_columns, table_path
 
 # State grows with the rows seen, so it is kept off the heap unless the session says otherwise.
@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchStep = Callable[[DataFrame, Warehouse, str], None]
+
 _STARTING = Lock()
 
 
@@ -66,18 +68,19 @@ class Feed:
         cleaned = prepared(self.raw_rows(log).select(log.sheet_columns), log)
         return nullify_sentinels(evaluate_once(cleaned).withColumn("ROW_DIGEST", row_digest(log.sheet_columns)))
 
-    def start(self, name: str, rows: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``apply(batch, label)`` for every batch; it must publish its result in a release with that label."""
-        spark = self.warehouse.spark
+    def start(self, name: str, rows: DataFrame, mode: str, apply: BatchStep) -> StreamingQuery:
+        """Call ``apply(batch, warehouse, label)`` for every batch; it must publish a release with that label."""
+        spark, warehouse = self.warehouse.spark, SoleWriter(self.warehouse)
+        finished = warehouse.at_start.labels()
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             label = f"{name}-batch-{batch_id}"
-            if label in self.warehouse.labels():
+            if label in finished:
                 # Published just before a stop. Spark still has to run the batch to bring its state up to date.
                 batch.write.format("noop").mode("append").save()
                 return
             with temporary_scratch(spark):
-                apply(batch, label)
+                apply(batch, warehouse, label)
 
         settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:

@@ -26,9 +26,8 @@ def workbook_intake(feed: Feed) -> StreamingQuery:
 
     Uploads to one log with identical bytes are one file, which is unpacked and landed only once.
     """
-    warehouse = feed.warehouse
 
-    def land(uploads: DataFrame, label: str) -> None:
+    def land(uploads: DataFrame, warehouse: Warehouse, label: str) -> None:
         copies = uploads.withColumn("DIGEST", F.sha2("CONTENT", 256)).groupBy(SAME_FILE)
         distinct = materialize(copies.agg(F.min("FILE_ID").alias("FILE_ID"), F.count("*").alias("UPLOADS")), "files")
         new = distinct.join(warehouse.read_or_empty(LEDGER, LEDGER_SCHEMA), SAME_FILE, "left_anti")
@@ -36,6 +35,8 @@ def workbook_intake(feed: Feed) -> StreamingQuery:
         entries = distinct.join(workbooks.verdicts().select("FILE_ID", "VERDICT"), "FILE_ID", "left")
         with warehouse.release(label) as release:
             release.append_all(landing_tables(workbooks) | {LEDGER: entries})
+        for table in release.written:
+            warehouse.fold(table)
 
     return feed.start("workbook_intake", feed.table(WORKBOOKS_TABLE, upload_columns("binary")), "append", land)
 

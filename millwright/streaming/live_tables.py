@@ -46,10 +46,11 @@ WORKORDER_BOARD = "workorder_board"
 def health_load(feed: Feed) -> StreamingQuery:
     """Add each new health row, cleaned, to the reporting table ``machine_health``."""
 
-    def append(batch: DataFrame, label: str) -> None:
-        require_not_refreshed(feed.warehouse, HEALTH)
-        with feed.warehouse.release(label) as release:
+    def append(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+        require_not_refreshed(warehouse, HEALTH)
+        with warehouse.release(label) as release:
             release.append(HEALTH.name, batch)
+        warehouse.fold(HEALTH.name)
 
     require_not_refreshed(feed.warehouse, HEALTH)
     return feed.start(HEALTH.name, first_sightings(feed.stored_rows(HEALTH)), "append", append)
@@ -120,8 +121,8 @@ def workorder_board(feed: Feed, as_of: date | None = None) -> StreamingQuery:
     so a mistyped cost leaves no trace once it is corrected.
     """
 
-    def merge(batch: DataFrame, label: str) -> None:
-        orders = CurrentWorkorders(feed.warehouse, as_of or date.today())
+    def merge(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+        orders = CurrentWorkorders(warehouse, as_of or date.today())
         orders.merge(batch)
         groups = orders.read().groupBy("STATUS", "PRIORITY")
         board = groups.agg(
@@ -129,7 +130,7 @@ def workorder_board(feed: Feed, as_of: date | None = None) -> StreamingQuery:
             F.sum("OVERDUE_FLAG").alias("OVERDUE_WORKORDERS"),
             total("COST_USD").alias("TOTAL_COST"),
         )
-        with feed.warehouse.release(label) as release:
+        with warehouse.release(label) as release:
             release.replace(WORKORDER_BOARD, board)
 
     return feed.start(WORKORDER_BOARD, feed.table(UPDATES_TABLE, UPDATE_COLUMNS), "append", merge)
@@ -138,9 +139,9 @@ def workorder_board(feed: Feed, as_of: date | None = None) -> StreamingQuery:
 def _keep_current(feed: Feed, table: KeyedTable, aggregate: DataFrame) -> StreamingQuery:
     """Write the groups that each batch changed."""
 
-    def upsert(changed: DataFrame, label: str) -> None:
-        with feed.warehouse.release(label) as release:
+    def upsert(changed: DataFrame, warehouse: Warehouse, label: str) -> None:
+        with warehouse.release(label) as release:
             table.upsert(release, changed)
-        table.compact(feed.warehouse)
+        table.compact(warehouse)
 
     return feed.start(table.name, aggregate, "update", upsert)

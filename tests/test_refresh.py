@@ -9,9 +9,9 @@ import pytest
 from millwright.catalogue import QUERIES
 from millwright.period import AS_OF
 from millwright.plans.refresh import Refresh, full_refresh, read_audit
-from millwright.reports.verification import VERIFICATION_REPORTS
+from millwright.reports.verification import VERIFICATION_REPORTS, run_reports
 from millwright.schemas import HEALTH, LOGS
-from millwright.sinks.catalog import register_tables
+from millwright.sinks import catalog
 from millwright.sinks.warehouse import Release
 from tests.builders import raw_table, write_source
 from tests.comparison import assert_matches_sql, assert_rows
@@ -92,8 +92,23 @@ def test_a_table_that_lost_rows_on_storage_is_not_published(spark, tmp_path, war
     assert not warehouse.releases()
 
 
-def test_catalog_names_follow_each_refresh(spark, tmp_path, warehouse):
-    for ids in (["M1"], ["M2", "M3"]):
+def test_catalog_names_follow_each_refresh_and_what_they_read_is_never_superseded(spark, tmp_path, warehouse, monkeypatch):
+    def refresh(*ids):
         Refresh.of_logs(warehouse, write_source(tmp_path, machine_health_log=machines(*ids)), logs=[HEALTH]).run()
-        register_tables(warehouse, "plant", [HEALTH.name])
-        assert_rows(spark.sql("SELECT MACHINE_ID FROM plant.machine_health"), [(name,) for name in ids])
+        return warehouse.folders(HEALTH.name)[0]
+
+    first = refresh("M1")
+    warehouse.show_in_catalog("plant", HEALTH.name)
+    second = refresh("M2", "M3")
+    monkeypatch.setattr(catalog, "has_database", lambda *_: False)
+    refresh("M4")
+    assert_rows(spark.sql("SELECT MACHINE_ID FROM plant.machine_health"), [("M2",), ("M3",)])
+    assert first in warehouse.superseded_paths() and second not in warehouse.superseded_paths()
+
+
+def test_reports_neither_leave_nor_replace_temporary_views(spark):
+    spark.range(7).createTempView("mine")
+    report = run_reports({"mine": spark.range(3)}, {"r": "SELECT id, '{;}' FROM mine ORDER BY id DESC; -- done"})["r"]
+    assert [tuple(row) for row in report.collect()] == [(2, "{;}"), (1, "{;}"), (0, "{;}")]
+    assert spark.table("mine").count() == 7 and spark.catalog.dropTempView("mine")
+    assert not [table.name for table in spark.catalog.listTables() if table.isTemporary]

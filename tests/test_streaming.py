@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millwright import files
 from millwright.operators.cleaning import SchemaError
 from millwright.period import UPDATES_AS_OF
 from millwright.plans.intake import REFUSED_WORKBOOKS
@@ -14,7 +15,7 @@ from millwright.plans.refresh import MixedLoadError, Refresh
 from millwright.plans.workorders import CurrentWorkorders
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
 from millwright.sinks.keyed import MAX_CHANGE_SETS
-from millwright.sinks.warehouse import MARKERS, Release
+from millwright.sinks.warehouse import MARKERS, MAX_SMALL_FOLDERS, Release
 from millwright.sources.logs import UPDATES_TABLE, read_log, table_path
 from millwright.sources.workbooks import WORKBOOKS_TABLE
 from millwright.streaming import bursts, intake, live_tables
@@ -124,6 +125,29 @@ def test_a_replay_keeps_its_batches_within_the_bound(tmp_path, feed):
     assert_matches_sql(live_tables.DAILY_PRODUCTION.read(feed.warehouse), "stream_daily_production", archive)
 
 
+def test_batches_list_no_history_however_long_and_their_folders_are_folded(tmp_path, warehouse, monkeypatch):
+    markers = Path(warehouse.root, MARKERS)
+    markers.mkdir(parents=True)
+    for number in range(1, 5001):
+        (markers / f"{number:09d}-00000000-earlier-batch-{number}").touch()
+    feed, listed, names_in = Feed(str(tmp_path / "arrivals"), warehouse, "0 seconds", state_partitions=1), [], files.names_in
+    entries = [{"LOG_ID": str(number), "MACHINE_ID": "M1"} for number in range(MAX_SMALL_FOLDERS + 3)]
+    deliver(feed, HEALTH.raw_name, entries[:1])
+    job = live_tables.health_load(feed)
+    try:
+        job.processAllAvailable()
+        monkeypatch.setattr(files, "names_in", lambda *where: listed.extend(names := names_in(*where)) or names)
+        for entry in entries[1:]:
+            deliver(feed, HEALTH.raw_name, [entry])
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert not listed
+    published = warehouse.snapshot()
+    assert len(published.folders(HEALTH.name)) == 2
+    assert_rows(published.read(HEALTH.name).select("LOG_ID"), [(entry["LOG_ID"],) for entry in entries])
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, feed):
     raw_frame(spark, HEALTH, {}).drop("SHIFT").write.parquet(table_path(feed.source, HEALTH.raw_name))
     with pytest.raises(SchemaError, match="SHIFT"):

@@ -66,3 +66,15 @@ def test_keyed_rows_are_inserted_replaced_and_deleted(spark, warehouse):
     table.compact(warehouse, above=1)
     assert len(warehouse.folders("t")) == 1
     assert_rows(table.read(warehouse), expected)
+
+
+def test_small_change_sets_are_folded_without_rewriting_a_large_copy(spark, warehouse):
+    table = KeyedTable("t", ("K",), "K long, V long")
+    warehouse.replace("t", spark.range(20_000).selectExpr("id AS K", "xxhash64(id) AS V"))
+    copy = warehouse.folders("t")
+    for change in [(0, 0, True), (1, 5, False), (1, 6, False)]:
+        with warehouse.release("batch") as release:
+            table.upsert(release, spark.createDataFrame([change], "K long, V long, REMOVED boolean"))
+    table.compact(warehouse, above=1)
+    assert warehouse.folders("t")[:-1] == copy
+    assert_rows(table.read(warehouse).where("K < 2"), [(1, 6)])

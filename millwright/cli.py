@@ -20,18 +20,20 @@ from millwright.dashboards.boards import DASHBOARDS
 from millwright.dashboards.model import Selection
 from millwright.operators.cleaning import SchemaError
 from millwright.plans import exports, intake
-from millwright.plans.database import load_database
-from millwright.plans.refresh import MixedLoadError, full_refresh
+from millwright.plans.changes import compare_tables
+from millwright.plans.corrections import Corrections
+from millwright.plans.database import load_database, load_workbooks, verify_database
+from millwright.plans.refresh import MixedLoadError, full_refresh, read_audit
 from millwright.plans.tables import reporting_table, reporting_tables
 from millwright.plans.workorders import ORDERS, CurrentWorkorders
-from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports
+from millwright.reports.verification import TABLE_ROW_COUNTS, run_reports, typed_figures
 from millwright.schemas import LOGS, LOGS_BY_NAME, WORKORDERS, Log
 from millwright.scratch import temporary_scratch
 from millwright.session import build_session, size_shuffles
 from millwright.sinks.csv import write_csv
 from millwright.sinks.database import SETTINGS_PREFIX, Database, DatabaseError
 from millwright.sinks.warehouse import MissingTableError, Warehouse
-from millwright.sources.logs import read_log
+from millwright.sources.logs import read_corrections, read_log
 from millwright.sources.workbooks import read_workbooks
 from millwright.streaming import live_tables
 from millwright.streaming.bursts import BURSTS, RUNS, defect_bursts
@@ -102,20 +104,38 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.workbooks:
         return intake.export_workbooks(read_workbooks(spark, args.source), args.folder)
     if args.stored:
-        return exports.control_figures(exports.export_tables(_reporting_tables(spark, args), args.folder))
+        return exports.control_figures(exports.export_stored(_reporting_tables(spark, args), args.folder))
     raw = {log: read_log(spark, args.source, log) for log in LOGS}
     return exports.control_figures(exports.export_logs(raw, args.folder))
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the four tables of a JDBC database; refused rows go to the warehouse."""
-    if args.connection:
-        database = Database.from_settings(json.loads(args.connection.read_text(encoding="utf-8")))
-    else:
-        database = Database.from_session(spark)
-    if database is None:
-        raise DatabaseError(f"Give a url in the --connection file or in the Spark setting {SETTINGS_PREFIX}url.")
-    return load_database(_reporting_tables(spark, args), database, Warehouse(spark, args.warehouse))
+    database, warehouse = _database(spark, args), Warehouse(spark, args.warehouse)
+    if args.workbooks:
+        return load_workbooks(read_workbooks(spark, args.source), database, warehouse, args.as_of)
+    on_storage = all(Warehouse(spark, args.source).folders(log.name) for log in LOGS)
+    return load_database(_reporting_tables(spark, args), database, warehouse, on_storage)
+
+
+def _verify_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the five verification reports on a loaded JDBC database, and publish them in the warehouse."""
+    return typed_figures(verify_database(_database(spark, args), Warehouse(spark, args.warehouse)))
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Merge a source folder's corrections into the tables that were refreshed from its logs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refreshed_as_of = read_audit(warehouse, [WORKORDERS]).first().AS_OF
+    corrections = Corrections(warehouse, {log: read_log(spark, args.source, log) for log in LOGS}, refreshed_as_of)
+    corrections.merge(read_corrections(spark, args.source))
+    corrections.rewrite_tables()
+
+
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the rows that differ between two sets of stored tables, and list the ids that they bear."""
+    old, new = (dict(zip(LOGS, reporting_tables(spark, side, *LOGS))) for side in (args.old, args.source))
+    return compare_tables(old, new, args.reported_before, Warehouse(spark, args.warehouse))
 
 
 def _row_counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,7 +156,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish every visual of a dashboard under one selection."""
     dashboard = DASHBOARDS[args.name]
     selection = Selection(args.select, args.first_day, args.last_day, args.as_of)
-    rows = reporting_table(spark, args.source, dashboard.log)
+    rows = reporting_table(spark, args.source, dashboard.log, default_as_of=date.today())
     return dashboard.refresh(rows, selection, Warehouse(spark, args.warehouse))
 
 
@@ -184,8 +204,8 @@ def _parser() -> ArgumentParser:
         for path in paths:
             sub.add_argument(path)
         if dated:
-            about = "the day as of which work orders are overdue (default: today)"
-            sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help=about)
+            about = "the day as of which work orders are overdue (default: as they were stored, or else today)"
+            sub.add_argument("--as-of", type=date.fromisoformat, help=about)
         return sub
 
     from_workbooks = {"action": "store_true", "help": "read uploaded workbooks instead of the raw logs"}
@@ -198,7 +218,14 @@ def _parser() -> ArgumentParser:
     export.add_argument("--stored", action="store_true", help="export the fully cleaned tables")
 
     load = add("load-database", _load_database, "source", "warehouse", dated=True)
-    load.add_argument("--connection", type=Path, help="JSON file with the url, user, password and other JDBC options")
+    load.add_argument("--workbooks", **from_workbooks)
+    for command in (load, add("verify-database", _verify_database, "warehouse")):
+        command.add_argument("--connection", type=Path, help="JSON file with the url, user, password and JDBC options")
+
+    add("correct", _correct, "source", "warehouse")
+    compare = add("compare", _compare, "old", "source", "warehouse")
+    about = "changes to rows dated before this day restate the past (default: today)"
+    compare.add_argument("--reported-before", type=date.fromisoformat, default=date.today(), help=about)
 
     add("row-counts", _row_counts, "warehouse")
     add("sql", _sql, "source", "warehouse", dated=True).add_argument("files", type=Path, nargs="+")
@@ -233,7 +260,7 @@ def _add_query(parser: ArgumentParser, query: Callable[..., DataFrame]) -> None:
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             default=default,
-            type=readers.get(type(default), str),
+            type=readers.get(date if name == "as_of" else type(default), str),
             nargs="*" if isinstance(default, tuple) else None,
         )
 
@@ -248,6 +275,16 @@ def _options(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    if args.connection:
+        database = Database.from_settings(json.loads(args.connection.read_text(encoding="utf-8")))
+    else:
+        database = Database.from_session(spark)
+    if database is None:
+        raise DatabaseError(f"Give a url in the --connection file or in the Spark setting {SETTINGS_PREFIX}url.")
+    return database
+
+
 def _log_named(name: str) -> Log:
     if name not in LOGS_BY_NAME:
         raise ValueError(name)
@@ -255,4 +292,4 @@ def _log_named(name: str) -> Log:
 
 
 def _reporting_tables(spark: SparkSession, args: Namespace) -> dict[Log, DataFrame]:
-    return dict(zip(LOGS, reporting_tables(spark, args.source, *LOGS, as_of=args.as_of)))
+    return dict(zip(LOGS, reporting_tables(spark, args.source, *LOGS, as_of=args.as_of, default_as_of=date.today())))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.dashboards.model import Dashboard
+from millwright.dashboards.model import Dashboard, Selection
 from millwright.functions.dates import month_of
 from millwright.functions.measures import count_status, failure_rate_pct, total
 from millwright.functions.numbers import percent
 from millwright.operators.grouping import breakdown
+from millwright.operators.reshape import labelled, stack
+from millwright.plans.tables import reporting_tables
 from millwright.reports.production import UNIT_COUNTS
 from millwright.reports.quality import defect_insights
 from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
+from millwright.session import run_together
+from millwright.sinks.warehouse import Warehouse
 
 
 def health_measures() -> dict[str, Column]:
@@ -156,3 +161,19 @@ DASHBOARDS = {
     "workorders": WORKORDER_DASHBOARD,
     "quality": QUALITY_DASHBOARD,
 }
+
+
+def refresh_dashboards(
+    source: str, warehouse: Warehouse, selections: Mapping[str, Selection] | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Publish all four dashboards from a CSV export of either kind, a warehouse or raw logs; returns their figures.
+
+    ``selections`` goes by the names in ``DASHBOARDS``, and a dashboard without one shows all rows.
+    """
+    tables = reporting_tables(warehouse.spark, source, *(board.log for board in DASHBOARDS.values()), as_of=as_of)
+
+    def refresh(name: str, rows: DataFrame) -> DataFrame:
+        board, selection = DASHBOARDS[name], (selections or {}).get(name, Selection())
+        return labelled(board.refresh(rows, selection, warehouse), DASHBOARD=board.name)
+
+    return stack(run_together(warehouse.spark, [partial(refresh, *pair) for pair in zip(DASHBOARDS, tables)]))

@@ -1,4 +1,4 @@
-"""Ready-made dashboard refreshes. ``source`` is a refreshed warehouse or a folder of raw logs.
+"""Ready-made dashboard refreshes. ``source`` is a refreshed warehouse, a CSV export or a folder of raw logs.
 
 Slicers default to each dashboard's standard view; pass no values, or None for a date, to select all rows.
 """
@@ -11,19 +11,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright import files
 from millwright.dashboards.boards import (
     HEALTH_DASHBOARD,
     PRODUCTION_DASHBOARD,
     QUALITY_DASHBOARD,
     WORKORDER_DASHBOARD,
     production_cube,
+    refresh_dashboards,
 )
 from millwright.dashboards.model import Dashboard, Selection
+from millwright.dashboards.star import publish_star_schema
+from millwright.functions.measures import total
+from millwright.operators.reshape import labelled, stack
 from millwright.period import AS_OF
-from millwright.plans.tables import reporting_table
-from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
+from millwright.plans import exports, intake
+from millwright.plans.cleaning import stored, with_stored_values
+from millwright.plans.tables import reporting_table, reporting_tables
+from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS
+from millwright.scratch import scratch_folder
+from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
-from millwright.sources.csv_files import CsvFiles, read_csv_files
+from millwright.sources.csv_files import read_csv_files
+from millwright.sources.logs import read_log
+from millwright.sources.uploads import OK
 
 LATE_SHIFTS = ("Evening", "Night")
 DAY_SHIFTS = ("Morning", "Evening")
@@ -56,7 +67,7 @@ def workorder_dashboard(
     source: str,
     target: str | None = None,
     priorities: Sequence[str] = PRESSING_PRIORITIES,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Publish every visual of the maintenance dashboard and its detail table; returns the figures."""
     return _refresh(spark, source, target, WORKORDER_DASHBOARD, Selection(priorities, as_of=as_of))
@@ -87,7 +98,7 @@ def production_shift_date_slice(
 
 
 def workorder_priority_slice(
-    spark: SparkSession, source: str, priorities: Sequence[str] = PRESSING_PRIORITIES, as_of: date = AS_OF
+    spark: SparkSession, source: str, priorities: Sequence[str] = PRESSING_PRIORITIES, as_of: date | None = None
 ) -> DataFrame:
     """The maintenance cards for the chosen priorities, without publishing anything."""
     return WORKORDER_DASHBOARD.cards(workorder_detail(spark, source, priorities, as_of))
@@ -99,7 +110,7 @@ def defect_line_slice(spark: SparkSession, source: str, lines: Sequence[str] = W
 
 
 def workorder_detail(
-    spark: SparkSession, source: str, priorities: Sequence[str] = PRESSING_PRIORITIES, as_of: date = AS_OF
+    spark: SparkSession, source: str, priorities: Sequence[str] = PRESSING_PRIORITIES, as_of: date | None = None
 ) -> DataFrame:
     """The work orders of the chosen priorities, with all their columns."""
     return _selected(spark, source, WORKORDER_DASHBOARD, Selection(priorities, as_of=as_of))
@@ -115,7 +126,7 @@ def production_cards(spark: SparkSession, source: str) -> DataFrame:
     return PRODUCTION_DASHBOARD.cards_by_slicer(reporting_table(spark, source, PRODUCTION))
 
 
-def workorder_cards(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def workorder_cards(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Orders, overdue orders, cost and completion rate, overall and for each priority."""
     return WORKORDER_DASHBOARD.cards_by_slicer(reporting_table(spark, source, WORKORDERS, as_of))
 
@@ -131,11 +142,48 @@ def production_slicer_cube(spark: SparkSession, source: str, target: str | None
     return Warehouse.at(spark, target).replace("production_slicer_cube", cube)
 
 
-def csv_scan(spark: SparkSession, source: str) -> DataFrame:
-    """The production cards per shift straight from delivered CSV files, whose rows are typed but not cleaned."""
-    uploads = read_csv_files(spark, source).where(F.col("LOG_NAME") == PRODUCTION.name)
-    delivered = CsvFiles.parse(uploads).typed_rows(PRODUCTION)
-    return PRODUCTION_DASHBOARD.cards_by_slicer(PRODUCTION_DASHBOARD.select(delivered, Selection()))
+def csv_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The production cards per shift from a CSV export or from delivered CSV files, with what had to be set aside.
+
+    An export is read whole or not at all. Delivered files and records that cannot be used are quarantined in
+    ``target``, and the total row counts them.
+    """
+    refused = {"FILES_REFUSED": 0, "RECORDS_REFUSED": 0}
+    if exports.holds_export(spark, source, PRODUCTION):
+        rows = reporting_table(spark, source, PRODUCTION)
+    else:
+        warehouse = Warehouse.at(spark, target)
+        uploads = read_csv_files(spark, source).where(F.col("LOG_NAME") == PRODUCTION.name)
+        verdicts = intake.ingest_csv_files(uploads, warehouse, [PRODUCTION])
+        refused = dict(zip(refused, verdicts.agg(F.count_if(F.col("VERDICT") != OK), total("BAD_ROWS")).first()))
+        rows = with_stored_values(warehouse.read(intake.delivered_table(PRODUCTION)), PRODUCTION)
+    counts = {name: F.when(F.col("IS_TOTAL"), count).cast("bigint") for name, count in refused.items()}
+    return PRODUCTION_DASHBOARD.cards_by_slicer(rows).withColumns(counts)
+
+
+def csv_dashboards(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Export the logs as CSV, lightly and fully cleaned, and feed all four dashboards from each; returns the figures."""
+    target = target or scratch_folder(spark, "csv-dashboards")
+    light, full = files.join(target, "light"), files.join(target, "stored")
+    raw = {log: read_log(spark, source, log) for log in LOGS}
+
+    def from_light() -> DataFrame:
+        exports.export_logs(raw, light)
+        return labelled(refresh_dashboards(light, Warehouse(spark, f"{light}_dashboards"), as_of=as_of), PROFILE="light")
+
+    def from_stored() -> DataFrame:
+        exports.export_stored({log: stored(rows, log, as_of) for log, rows in raw.items()}, full)
+        return labelled(refresh_dashboards(full, Warehouse(spark, f"{full}_dashboards")), PROFILE="stored")
+
+    return stack(run_together(spark, [from_light, from_stored]))
+
+
+def dashboard_model(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Publish the four tables as facts around six shared dimensions; returns each member's key and fact rows."""
+    tables = dict(zip(LOGS, reporting_tables(spark, source, *LOGS, as_of=as_of)))
+    return publish_star_schema(tables, Warehouse.at(spark, target))
 
 
 def _selected(spark: SparkSession, source: str, dashboard: Dashboard, selection: Selection) -> DataFrame:

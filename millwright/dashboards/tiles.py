@@ -15,7 +15,6 @@ from millwright.dashboards.boards import (
 )
 from millwright.dashboards.model import Dashboard
 from millwright.operators.grouping import breakdowns
-from millwright.period import AS_OF
 from millwright.plans.tables import reporting_table
 from millwright.reports import quality
 from millwright.schemas import DEFECTS, HEALTH, WORKORDERS
@@ -86,7 +85,7 @@ def total_workorders(spark: SparkSession, source: str) -> DataFrame:
     return _cards(spark, source, WORKORDER_DASHBOARD, "TOTAL_WORKORDERS")
 
 
-def overdue_workorders(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def overdue_workorders(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The number of work orders that are overdue."""
     return WORKORDER_DASHBOARD.cards(reporting_table(spark, source, WORKORDERS, as_of), "OVERDUE_WORKORDERS")
 

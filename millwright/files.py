@@ -47,18 +47,21 @@ def size_of(spark: SparkSession, path: str) -> int:
 def matching(spark: SparkSession, pattern: str) -> JavaObject:
     """The paths that match a glob, hidden ones too, as an array that stays in the JVM."""
     file_system, location = resolve(spark, pattern)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
-    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
+    return spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
 
 
 def paths_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path`` of everything at any depth whose name matches, also of what Spark's readers pass over."""
-    found = spark._jvm.java.util.ArrayList()
+    jvm = spark._jvm
+    found, guava = jvm.java.util.ArrayList(), jvm.com.google.common
     while matching(spark, join(folder, "*")):
-        spark._jvm.java.util.Collections.addAll(found, matching(spark, join(folder, pattern)))
+        if paths := matching(spark, join(folder, pattern)):
+            wrapped = jvm.scala.Predef.genericWrapArray(paths)
+            found.addAll(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(wrapped))
         folder = join(folder, "*")
-    texts = spark._jsparkSession.createDataset(found, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(texts.toDF(), spark).toDF("path")
+    texts = guava.collect.Lists.transform(found, guava.base.Functions.toStringFunction())
+    listed = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

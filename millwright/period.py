@@ -9,6 +9,9 @@ LAST_DAY = date(2024, 4, 30)
 AS_OF = date(2024, 5, 1)
 UPDATES_AS_OF = date(2024, 6, 1)
 
+# The day of the monthly refresh before that.
+EARLIER_AS_OF = date(2024, 4, 1)
+
 # Models learn from what is dated before these days and are measured on what follows.
 HOLDOUT_START = date(2024, 4, 1)
 FORECAST_START = date(2024, 4, 17)

@@ -132,6 +132,11 @@ def standardized(rows: DataFrame, log: Log, as_of: date | None = None) -> DataFr
     return with_indicators(steps.standardize_labels(repaired(rows, log), RULES[log].labels), log, as_of)
 
 
+def with_stored_values(rows: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
+    """Typed rows, such as those of a light export, with the values they would be stored with; no row is removed."""
+    return steps.nullify_sentinels(steps.evaluate_once(standardized(rows, log, as_of)))
+
+
 def prepared(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
     """All of cleaning except the removal of repeats. Works row by row, so also on a stream."""
     return standardized(accepted(typed(raw, log), log), log, as_of)

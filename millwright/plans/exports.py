@@ -15,9 +15,12 @@ from millwright.operators.reshape import labelled, stack
 from millwright.plans.cleaning import lightly_cleaned
 from millwright.schemas import Log
 from millwright.session import run_together
-from millwright.sinks.csv import read_csv, write_csv
+from millwright.sinks.csv import read_csv, read_header, write_csv
 
-_PART_OF_AN_EXPORT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
+# Marks the export of a stored table. The header alone does not tell for a log without derived columns.
+FULLY_CLEANED = "_FULLY_CLEANED"
+
+_PART_OF_AN_EXPORT = re.compile(rf"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary|{FULLY_CLEANED}")
 
 
 def export_table(rows: DataFrame, log: Log, target: str) -> DataFrame:
@@ -29,6 +32,8 @@ def export_table(rows: DataFrame, log: Log, target: str) -> DataFrame:
     foreign = [name for name in files.names_in(spark, folder) if not _PART_OF_AN_EXPORT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an earlier export")
+    if holds_export(spark, target, log) and set(rows.inputFiles()) & set(spark.read.text(folder).inputFiles()):
+        raise FileExistsError(f"{folder} cannot be replaced by rows that are read from it")
     write_csv(rows, folder, mode="overwrite")
     return read_csv(spark, folder, rows.schema)
 
@@ -45,6 +50,31 @@ def export_logs(raw: Mapping[Log, DataFrame], target: str) -> dict[Log, DataFram
     return export_tables({log: lightly_cleaned(rows, log) for log, rows in raw.items()}, target)
 
 
+def export_stored(tables: Mapping[Log, DataFrame], target: str) -> dict[Log, DataFrame]:
+    """Export fully cleaned tables, marked so that a reader does not clean them again."""
+    exported = export_tables(tables, target)
+    for log, rows in tables.items():
+        files.create_marker(rows.sparkSession, files.join(target, log.name, FULLY_CLEANED))
+    return exported
+
+
+def holds_export(spark: SparkSession, source: str, log: Log) -> bool:
+    return bool(files.matching(spark, files.join(source, log.name, "part-*.csv")))
+
+
+def read_export(spark: SparkSession, source: str, log: Log) -> tuple[DataFrame, bool]:
+    """Every record of a table's export with its declared types, and whether the export is a fully cleaned one.
+
+    Nothing is skipped: an unfinished export, a hidden file, or a header or record that does not fit is an error.
+    """
+    folder = files.join(source, log.name)
+    if unread := files.matching(spark, files.join(folder, "{_temporary,[_.]*.csv}")):
+        raise OSError(f"{folder} cannot be read whole, because it holds {unread[0].getName()}")
+    marked = files.exists(spark, files.join(folder, FULLY_CLEANED))
+    fully_cleaned = marked or (bool(log.derived) and read_header(spark, folder) == log.columns)
+    return read_csv(spark, folder, log.schema if fully_cleaned else log.sheet_schema), fully_cleaned
+
+
 def control_figures(exported: Mapping[Log, DataFrame]) -> DataFrame:
     """Per exported table, the figures by which its recipient can check it."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from uuid import uuid4
 
@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 
 from millwright.audit.cells import column_profile
 from millwright.operators.reshape import labelled, stack
-from millwright.period import AS_OF, UPDATES_AS_OF
+from millwright.period import AS_OF, EARLIER_AS_OF, UPDATES_AS_OF
 from millwright.plans import incremental, intake
-from millwright.plans.database import load_database
-from millwright.plans.exports import control_figures, export_logs, export_tables
+from millwright.plans.changes import compare_tables
+from millwright.plans.cleaning import stored
+from millwright.plans.corrections import Corrections
+from millwright.plans.database import load_database, load_workbooks, verify_database
+from millwright.plans.exports import control_figures, export_logs, export_stored
 from millwright.plans.refresh import Refresh
 from millwright.plans.tables import reporting_tables
 from millwright.plans.workorders import ORDERS, CurrentWorkorders, status_history
-from millwright.reports.verification import TABLE_ROW_COUNTS
-from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS, Log
+from millwright.reports.verification import TABLE_ROW_COUNTS, typed_figures
+from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, RECEIVED_AT, WORKORDERS, Log
 from millwright.scratch import scratch_folder
 from millwright.sinks.database import Database, embedded_database
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.csv_files import read_csv_files
 from millwright.sources.deliveries import split_by_arrival
-from millwright.sources.logs import read_log, read_updates
+from millwright.sources.logs import read_corrections, read_log, read_updates
 from millwright.sources.workbooks import Workbooks, read_workbooks
 
 
@@ -92,16 +95,36 @@ def refresh_restart(
     return counts.groupBy("TABLE_NAME").agg(*[F.max(moment).alias(moment) for moment in counts.columns[1:]])
 
 
-def database_load(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def database_load(spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None) -> DataFrame:
     """Load the four tables into the session's database, or into an embedded trial one if it names none."""
-    return _load_database(spark, source, target, LOGS, as_of)
+    with _database(spark) as database:
+        return _load_database(source, LOGS, as_of, database, Warehouse.at(spark, target))
 
 
 def jdbc_load(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, log: Log = WORKORDERS
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None, log: Log = WORKORDERS
 ) -> DataFrame:
     """Load one table into the database and leave the others as they are."""
-    return _load_database(spark, source, target, [log], as_of)
+    with _database(spark) as database:
+        return _load_database(source, [log], as_of, database, Warehouse.at(spark, target))
+
+
+def database_reports(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Load the database, then run the five verification reports on what it holds; returns their figures."""
+    warehouse = Warehouse.at(spark, target)
+    with _database(spark) as database:
+        _load_database(source, LOGS, as_of, database, warehouse)
+        return typed_figures(verify_database(database, warehouse))
+
+
+def workbook_database_refresh(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Go from uploaded workbooks to four loaded and verified database tables; accounts for every file and row."""
+    with _database(spark) as database:
+        return load_workbooks(read_workbooks(spark, source), database, Warehouse.at(spark, target), as_of)
 
 
 def csv_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -129,10 +152,12 @@ def export_quality_defects(spark: SparkSession, source: str, target: str | None
     return _export(spark, source, target, DEFECTS)[DEFECTS]
 
 
-def export_stored_tables(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def export_stored_tables(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Export the four fully cleaned tables as CSV; returns a profile of every column as read back."""
     tables = dict(zip(LOGS, reporting_tables(spark, source, *LOGS, as_of=as_of)))
-    exported = export_tables(tables, target or scratch_folder(spark, "csv"))
+    exported = export_stored(tables, target or scratch_folder(spark, "csv"))
     return stack(labelled(column_profile(rows), TABLE_NAME=log.name) for log, rows in exported.items())
 
 
@@ -198,6 +223,31 @@ def workorder_status_history(spark: SparkSession, source: str, target: str | Non
     return Warehouse.at(spark, target).replace("workorder_status_history", status_history(read_updates(spark, source)))
 
 
+def corrected_rows(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, batches: int = 3
+) -> DataFrame:
+    """Refresh the four tables, then merge the owners' corrections in batches by arrival; returns all stored rows."""
+    warehouse = Warehouse.at(spark, target)
+    refresh = Refresh.of_logs(warehouse, source, as_of)
+    refresh.run()
+    corrections = Corrections(warehouse, refresh.raw, as_of)
+    for batch in split_by_arrival(read_corrections(spark, source), batches):
+        corrections.merge(batch)
+    corrections.rewrite_tables()
+    return stack(map(corrections.flagged, LOGS))
+
+
+def refresh_changes(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, earlier_run: date = EARLIER_AS_OF
+) -> DataFrame:
+    """The ids whose rows differ between a refresh on the day ``earlier_run`` and one now, and which restate the past."""
+    raw = {log: read_log(spark, source, log) for log in LOGS}
+    in_time = F.col(RECEIVED_AT) < F.lit(earlier_run).cast("timestamp_ntz")
+    old = {log: stored(rows.where(in_time), log, earlier_run) for log, rows in raw.items()}
+    new = {log: stored(rows, log, as_of) for log, rows in raw.items()}
+    return compare_tables(old, new, earlier_run, Warehouse.at(spark, target))
+
+
 def _load(spark: SparkSession, source: str, target: str | None, log: Log, as_of: date | None = None) -> DataFrame:
     warehouse = Warehouse.at(spark, target)
     Refresh.of_logs(warehouse, source, as_of, [log]).run()
@@ -208,8 +258,14 @@ def _export(spark: SparkSession, source: str, target: str | None, *logs: Log) ->
     return export_logs({log: read_log(spark, source, log) for log in logs}, target or scratch_folder(spark, "csv"))
 
 
-def _load_database(spark: SparkSession, source: str, target: str | None, logs: Sequence[Log], as_of: date) -> DataFrame:
-    tables = dict(zip(logs, reporting_tables(spark, source, *logs, as_of=as_of)))
+def _load_database(
+    source: str, logs: Sequence[Log], as_of: date | None, database: Database, warehouse: Warehouse
+) -> DataFrame:
+    tables = dict(zip(logs, reporting_tables(warehouse.spark, source, *logs, as_of=as_of)))
+    on_storage = all(Warehouse(warehouse.spark, source).folders(log.name) for log in logs)
+    return load_database(tables, database, warehouse, on_storage)
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
     named = Database.from_session(spark)
-    with nullcontext(named) if named else embedded_database(spark) as database:
-        return load_database(tables, database, Warehouse.at(spark, target))
+    return nullcontext(named) if named else embedded_database(spark)

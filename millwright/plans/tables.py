@@ -8,31 +8,44 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.period import AS_OF
-from millwright.plans.cleaning import stored, with_indicators
+from millwright.plans.cleaning import stored, with_indicators, with_stored_values
+from millwright.plans.exports import holds_export, read_export
 from millwright.schemas import WORKORDERS, Log
 from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
 
 
-def reporting_table(spark: SparkSession, source: str, log: Log, as_of: date = AS_OF) -> DataFrame:
-    """A log's stored rows, with work orders judged overdue as of the given day.
+def reporting_table(
+    spark: SparkSession, source: str, log: Log, as_of: date | None = None, default_as_of: date = AS_OF
+) -> DataFrame:
+    """A log's rows as reports see them.
 
-    ``source`` is either a refreshed warehouse, whose Parquet files are then scanned for just the columns and
-    rows a report needs, or a folder of raw logs, which are cleaned on the way. Refresh first when several
-    reports will run: removing repeats has to read every column.
+    ``source`` is a refreshed warehouse, whose Parquet files are scanned for just the columns and rows a report
+    needs; a CSV export, of which every record counts; or a folder of raw logs, which are cleaned on the way.
+    Refresh first when several reports will run: removing repeats has to read every column.
+
+    Work orders are judged overdue as of ``as_of``. Without it they keep the flag that they were stored with,
+    and those that have none yet are judged as of ``default_as_of``.
     """
-    return _table(Warehouse(spark, source), log, as_of)
+    return _table(Warehouse(spark, source), log, as_of, default_as_of)
 
 
-def reporting_tables(spark: SparkSession, source: str, *logs: Log, as_of: date = AS_OF) -> list[DataFrame]:
+def reporting_tables(
+    spark: SparkSession, source: str, *logs: Log, as_of: date | None = None, default_as_of: date = AS_OF
+) -> list[DataFrame]:
     """``reporting_table`` for several logs, all as of one moment even if a refresh is being published."""
     snapshot = Warehouse(spark, source).snapshot()
-    return run_together(spark, [partial(_table, snapshot, log, as_of) for log in logs])
-
-
-def _table(source: Warehouse, log: Log, as_of: date) -> DataFrame:
-    if not source.folders(log.name):
-        return stored(read_log(source.spark, source.root, log), log, as_of)
-    rows = source.read(log.name, log.schema)
-    return with_indicators(rows, log, as_of) if log is WORKORDERS else rows
+    return run_together(spark, [partial(_table, snapshot, log, as_of, default_as_of) for log in logs])
+
+
+def _table(source: Warehouse, log: Log, as_of: date | None, default_as_of: date) -> DataFrame:
+    if source.folders(log.name):
+        rows = source.read(log.name, log.schema)
+    elif holds_export(source.spark, source.root, log):
+        rows, fully_cleaned = read_export(source.spark, source.root, log)
+        if not fully_cleaned:
+            return with_stored_values(rows, log, as_of or default_as_of)
+    else:
+        return stored(read_log(source.spark, source.root, log), log, as_of or default_as_of)
+    return with_indicators(rows, log, as_of) if as_of and log is WORKORDERS else rows

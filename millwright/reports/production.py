@@ -71,13 +71,21 @@ def shift_oee(health: DataFrame, production: DataFrame, target_pct: float = OEE_
     Only shifts in both tables appear, and only records with all three unit counts are used.
     """
     availability = health.groupBy("DATE", "SHIFT").agg(uptime_pct().alias("AVAILABILITY_PCT"))
+    return with_oee(availability.join(performance_and_quality(production, "DATE", "SHIFT"), ["DATE", "SHIFT"]), target_pct)
+
+
+def performance_and_quality(production: DataFrame, *keys: str) -> DataFrame:
+    """Per group of records that have all three unit counts: output against plan, and the share of good units."""
     planned, produced, failed = map(F.sum, UNIT_COUNTS)
-    fully_counted = production.dropna(subset=UNIT_COUNTS).groupBy("DATE", "SHIFT")
-    output = fully_counted.agg(
+    fully_counted = production.dropna(subset=UNIT_COUNTS).groupBy(*keys)
+    return fully_counted.agg(
         percent(produced, planned).alias("PERFORMANCE_PCT"), percent(produced - failed, produced).alias("QUALITY_PCT")
     )
+
+
+def with_oee(factors: DataFrame, target_pct: float) -> DataFrame:
     oee = F.col("AVAILABILITY_PCT") * F.col("PERFORMANCE_PCT") * F.col("QUALITY_PCT") / 10_000
-    return availability.join(output, ["DATE", "SHIFT"]).withColumns({"OEE_PCT": oee, "BELOW_TARGET": oee < target_pct})
+    return factors.withColumns({"OEE_PCT": oee, "BELOW_TARGET": oee < target_pct})
 
 
 def operator_scorecard(health: DataFrame, production: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made reports. ``source`` is a refreshed warehouse or a folder of raw logs."""
+"""Ready-made reports. ``source`` is a refreshed warehouse, a CSV export or a folder of raw logs."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from millwright.operators.ordering import running_totals
 from millwright.period import AS_OF, FIRST_DAY, LAST_DAY
 from millwright.plans.tables import reporting_table, reporting_tables
-from millwright.reports import estimates, machines, maintenance, narrative, production, quality, verification
+from millwright.reports import estimates, lines, machines, maintenance, narrative, production, quality, verification
 from millwright.schemas import DEFECTS, HEALTH, LOGS, PRODUCTION, WORKORDERS, Log
 from millwright.sinks.warehouse import Warehouse
+from millwright.sources.logs import read_assignments
 
 MONTHLY_COSTS_SQL = """
     SELECT MONTH, sum(MAINTENANCE_COST) AS MAINTENANCE_COST, sum(DEFECT_COST) AS DEFECT_COST
@@ -69,7 +70,7 @@ def verification_reports(spark: SparkSession, source: str) -> DataFrame:
     return verification.verification_figures(_by_name(spark, source, *LOGS))
 
 
-def sql_report(spark: SparkSession, source: str, sql: str = MONTHLY_COSTS_SQL, as_of: date = AS_OF) -> DataFrame:
+def sql_report(spark: SparkSession, source: str, sql: str = MONTHLY_COSTS_SQL, as_of: date | None = None) -> DataFrame:
     """Any Spark SQL over the four tables; by default, maintenance and defect cost per month."""
     return verification.run_reports(_by_name(spark, source, *LOGS, as_of=as_of), {"report": sql})["report"]
 
@@ -130,6 +131,21 @@ def shift_oee(spark: SparkSession, source: str) -> DataFrame:
     return production.shift_oee(*reporting_tables(spark, source, HEALTH, PRODUCTION))
 
 
+def line_oee(spark: SparkSession, source: str, assignments: str | None = None) -> DataFrame:
+    """Overall equipment effectiveness for each line, from the machines assigned to it at the time.
+
+    ``assignments`` is the source folder that holds the planners' register, if that is not ``source``.
+    """
+    tables = reporting_tables(spark, source, HEALTH, PRODUCTION)
+    return lines.line_oee(*tables, read_assignments(spark, assignments or source))
+
+
+def lost_output_by_machine(spark: SparkSession, source: str, assignments: str | None = None) -> DataFrame:
+    """Each line's shortfall against plan, traced to the machines that had downtime in those shifts."""
+    tables = reporting_tables(spark, source, HEALTH, PRODUCTION)
+    return lines.lost_output(*tables, read_assignments(spark, assignments or source))
+
+
 def operator_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Operators compared on machine uptime, output, efficiency and failures."""
     return production.operator_scorecard(*reporting_tables(spark, source, HEALTH, PRODUCTION))
@@ -203,5 +219,5 @@ def approx_top_defect_machines(spark: SparkSession, source: str) -> DataFrame:
     return estimates.notable_defect_sources(reporting_table(spark, source, DEFECTS))
 
 
-def _by_name(spark: SparkSession, source: str, *logs: Log, as_of: date = AS_OF) -> dict[str, DataFrame]:
+def _by_name(spark: SparkSession, source: str, *logs: Log, as_of: date | None = None) -> dict[str, DataFrame]:
     return {log.name: rows for log, rows in zip(logs, reporting_tables(spark, source, *logs, as_of=as_of))}

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.operators.reshape import labelled, one_row_per_measure, stack
 from millwright.schemas import LOGS
 
+_VALUES = {"bigint": "WHOLE_VALUE", "double": "ROUNDED_VALUE"}
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*+\Z")
 
 
@@ -119,3 +121,22 @@ def verification_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         return labelled(one_row_per_measure(results[report.label], keys), REPORT=report.label)
 
     return stack(map(figures, VERIFICATION))
+
+
+def typed_figures(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The five reports' results with a row per figure, counts as ``WHOLE_VALUE`` and the others as ``ROUNDED_VALUE``."""
+
+    def figures(report: SqlReport) -> DataFrame:
+        rows = results[report.label]
+        measures = [
+            F.struct(
+                F.lit(name).alias("MEASURE_NAME"),
+                *[(rows[name] if kind == own else F.lit(None)).cast(kind).alias(to) for kind, to in _VALUES.items()],
+            )
+            for name, own in rows.drop(*report.keys).dtypes
+        ]
+        keys = [*map(F.col, report.keys), F.lit(None).cast("string")]
+        listed = rows.select(keys[0].alias("KEY_1"), keys[1].alias("KEY_2"), F.inline(F.array(*measures)))
+        return labelled(listed, REPORT=report.label)
+
+    return stack(map(figures, VERIFICATION))

@@ -28,4 +28,10 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Fails on a header or a value that does not fit the schema."""
-    return spark.read.options(**DIALECT).csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, recursiveFileLookup=True)
+    return reader.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_header(spark: SparkSession, folder: str) -> list[str]:
+    """The column names in the first line of one of the folder's files."""
+    return spark.read.options(**DIALECT).csv(folder).columns

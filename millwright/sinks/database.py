@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import accumulate
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.schemas import Log
 from millwright.session import is_local
@@ -33,7 +36,7 @@ class DatabaseError(RuntimeError):
 class Database:
     """A JDBC URL and further options of Spark's JDBC source, such as ``user`` and ``password``.
 
-    ``connections`` limits the tasks that insert into one table at once, and so the load on the server.
+    ``connections`` limits the tasks that insert into or read one table at once, and so the load on the server.
     """
 
     url: str = field(repr=False)
@@ -79,12 +82,34 @@ class Database:
 
     def count_rows_and_nulls(self, spark: SparkSession, log: Log) -> tuple[int, int]:
         """Counted by the database itself, so that one row travels back instead of the table."""
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        counts = ", ".join(f"COUNT({quote}{name}{quote}) AS FILLED_{name}" for name in log.columns)
-        query = f"SELECT COUNT(*) AS ALL_ROWS, {counts} FROM {log.name}"
-        rows, *filled = spark.read.format("jdbc").load(url=self.url, query=query, **self.options).first()
+        counts = ", ".join(f"COUNT({self._quoted(name)}) AS FILLED_{name}" for name in log.columns)
+        rows, *filled = self._ask(spark, f"SELECT COUNT(*) AS ALL_ROWS, {counts} FROM {log.name}").first()
         return int(rows), int(rows * len(filled) - sum(filled))
 
+    def read_table(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The log's table, read side by side in ranges of dates that hold about as many rows each.
+
+        The database sends only the columns in use. Spark groups them, since databases differ in which texts
+        they take for equal. What is collected here is one count per day.
+        """
+        day = self._quoted(log.date_column)
+        counted = f"SELECT {day}, COUNT(*) AS DAY_ROWS FROM {log.name} WHERE {day} IS NOT NULL GROUP BY {day}"
+        days = sorted(self._ask(spark, counted).collect())
+        so_far = list(accumulate(count for _, count in days))
+        places = {bisect_left(so_far, part * so_far[-1] / self.connections) for part in range(1, self.connections) if days}
+        cuts = [f"'{days[place][0].isoformat()}'" for place in sorted(places)]
+        above, up_to = [f"{day} > {cut}" for cut in cuts], [f"{day} <= {cut}" for cut in cuts]
+        dated = f"{day} IS NOT NULL"
+        ranges = [f"{day} IS NULL", *map(" AND ".join, zip([dated, *above], [*up_to, dated]))]
+        rows = spark.read.jdbc(self.url, log.name, predicates=ranges, properties={"fetchsize": str(self.batch_size), **self.options})
+        return rows.select(*[F.col(column.name).cast(column.type).alias(column.name) for column in log.fields])
+
+    def _ask(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.format("jdbc").load(url=self.url, query=query, **self.options)
+
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:

@@ -12,6 +12,8 @@ from millwright.operators.cleaning import normalize_headers, require_columns
 from millwright.schemas import RECEIVED_AT, WORKORDERS, Log
 
 UPDATES_TABLE = "workorder_updates"
+CORRECTIONS_TABLE = "log_corrections"
+ASSIGNMENTS_TABLE = "machine_line_assignments"
 
 
 def log_columns(log: Log) -> dict[str, str]:
@@ -25,6 +27,13 @@ UPDATE_COLUMNS = {
     "WITHDRAWN": "boolean",
     "CHANGED_AT": "timestamp_ntz",
 }
+CORRECTION_COLUMNS = {
+    "CORRECTION_ID": "bigint",
+    **dict.fromkeys(("LOG_NAME", "ROW_ID", "COLUMN_NAME", "NEW_VALUE"), "string"),
+    "CORRECTED_AT": "timestamp_ntz",
+    RECEIVED_AT: "timestamp_ntz",
+}
+ASSIGNMENT_COLUMNS = {"MACHINE_ID": "string", "LINE_ID": "string", "VALID_FROM": "date", "VALID_TO": "date"}
 
 
 def table_path(source: str, name: str) -> str:
@@ -41,6 +50,16 @@ def read_updates(spark: SparkSession, source: str) -> DataFrame:
     return read_declared(spark, table_path(source, UPDATES_TABLE), UPDATE_COLUMNS)
 
 
+def read_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """What the logs' owners asked to have changed, one cell per row."""
+    return read_declared(spark, table_path(source, CORRECTIONS_TABLE), CORRECTION_COLUMNS)
+
+
+def read_assignments(spark: SparkSession, source: str) -> DataFrame:
+    """Which machine serves which line from when to when, both days included; a null day is no bound."""
+    return read_declared(spark, table_path(source, ASSIGNMENTS_TABLE), ASSIGNMENT_COLUMNS)
+
+
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet table with exactly the declared columns, matched by standard name. Fails on a missing one."""
     rows = read_table(spark, path)

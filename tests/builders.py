@@ -17,7 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millwright.schemas import DATE, DOUBLE, INT, LOGS, WORKORDERS, Log
 from millwright.sources.csv_files import CSV_FILES_TABLE
-from millwright.sources.logs import UPDATE_COLUMNS, UPDATES_TABLE, log_columns
+from millwright.sources.logs import (
+    ASSIGNMENT_COLUMNS,
+    ASSIGNMENTS_TABLE,
+    CORRECTION_COLUMNS,
+    CORRECTIONS_TABLE,
+    UPDATE_COLUMNS,
+    UPDATES_TABLE,
+    log_columns,
+)
 from millwright.sources.uploads import upload_columns
 from millwright.sources.workbooks import WORKBOOKS_TABLE
 
@@ -27,10 +35,13 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 RAW_TABLES = {log.raw_name: log_columns(log) for log in LOGS} | {
     UPDATES_TABLE: UPDATE_COLUMNS,
+    CORRECTIONS_TABLE: CORRECTION_COLUMNS,
+    ASSIGNMENTS_TABLE: ASSIGNMENT_COLUMNS,
     WORKBOOKS_TABLE: upload_columns("binary"),
     CSV_FILES_TABLE: upload_columns("string"),
 }
@@ -141,7 +152,7 @@ DATE_FORMATS = ["%Y-%m-%d", "%Y-%m-%d 7:05:00", "%m/%d/%Y", "%Y/%m/%d", "%d-%b-%
 
 
 def messy_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
-    """The four logs and the work order updates, dense in nulls, extremes, ties, repeats and late rows."""
+    """The logs, updates, assignments and corrections, dense in nulls, extremes, ties, repeats and late rows."""
     draw = random.Random(seed)
 
     def moment() -> datetime:
@@ -177,4 +188,21 @@ def messy_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
     ]
     for update in updates[::3]:
         update["WO_ID"] = "R0"
-    return tables | {UPDATES_TABLE: updates + updates[:20]}
+
+    def assignment() -> dict:
+        ids = {name: draw.choice(USUAL_TEXTS[name] * 4 + ODD_TEXTS) for name in ("MACHINE_ID", "LINE_ID")}
+        first = date(2024, 3, 22) + timedelta(draw.randrange(44))
+        days = {"VALID_FROM": first, "VALID_TO": first + timedelta(draw.randrange(-2, 9))}
+        return ids | {name: day for name, day in days.items() if draw.random() < 0.9}
+
+    def correction(number: int) -> dict:
+        log = draw.choice(LOGS)
+        row, column = draw.choice(tables[log.raw_name][:30]), draw.choice(log.sheet_columns)
+        address = {"LOG_NAME": log.name, "ROW_ID": row[log.id_column], "COLUMN_NAME": column.lower()}
+        address = {name: draw.choice([None, column]) if draw.random() < 0.03 else to for name, to in address.items()}
+        times = {"CORRECTED_AT": moment(), "RECEIVED_AT": moment()}
+        return address | times | {"CORRECTION_ID": number, "NEW_VALUE": sheet_row(log)[column]}
+
+    assignments, corrections = [assignment() for _ in range(size // 3)], list(map(correction, range(size)))
+    others = {UPDATES_TABLE: updates, ASSIGNMENTS_TABLE: assignments, CORRECTIONS_TABLE: corrections}
+    return tables | {name: rows + rows[:20] for name, rows in others.items()}

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from millwright.duckdb_sql import statement
 from millwright.schemas import LOGS
-from millwright.sources.logs import UPDATES_TABLE
+from millwright.sources.logs import ASSIGNMENTS_TABLE, UPDATES_TABLE
 
 
 def duckdb_result(name: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in [UPDATES_TABLE, *(log.raw_name for log in LOGS)]:
+        for table in [UPDATES_TABLE, ASSIGNMENTS_TABLE, *(log.raw_name for log in LOGS)]:
             connection.execute(f"CREATE VIEW {table} AS FROM '{Path(source) / table}.parquet'")
         return pa.table(connection.sql(statement(name)))
 

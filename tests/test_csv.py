@@ -127,7 +127,7 @@ def test_typed_defects_of_the_sample(spark, sample, sample_files, tmp_path):
     assert_rows(QUERIES["csv_scan_defects"](spark, sample).drop("FILE_ID"), tuples(typed))
 
 
-def test_production_cards_of_the_sample(spark, sample, sample_files, tmp_path):
+def test_production_cards_of_the_sample(spark, sample, sample_files, tmp_path, warehouse):
     source = source_of_good_records(sample_files, PRODUCTION, tmp_path)
     records = duckdb_result("export_production_output", source).to_pandas()
 
@@ -136,10 +136,12 @@ def test_production_cards_of_the_sample(spark, sample, sample_files, tmp_path):
         efficiency = (rows.UNITS_PRODUCED / rows.UNITS_PLANNED[rows.UNITS_PLANNED != 0] * 100).round(2).mean()
         return produced, failed, efficiency, failed / produced * 100
 
-    result = QUERIES["csv_scan"](spark, sample)
-    assert result.count() == records.SHIFT.nunique(dropna=False) + 1
-    expected = [(True, None, *cards(records)), (False, "Night", *cards(records[records.SHIFT == "Night"]))]
-    assert_rows(result.where("IS_TOTAL OR SHIFT = 'Night'"), expected)
+    verdicts = [verdict_row(*file) for file in sample_files if file[1] == PRODUCTION.name]
+    refused = sum(verdict[2] != "ok" for verdict in verdicts), sum(verdict[4] for verdict in verdicts)
+    shifts = records.SHIFT.fillna("").str.strip().str.title().replace(["Nan", "Nat", "None"], "")
+    expected = [(False, shift or None, *cards(rows), None, None) for shift, rows in records.groupby(shifts)]
+    assert_rows(QUERIES["csv_scan"](spark, sample, warehouse.root), [(True, None, *cards(records), *refused), *expected])
+    assert (warehouse.read(intake.REFUSED_CSV_FILES).count(), warehouse.read(intake.BAD_CSV_RECORDS).count()) == refused
 
 
 def test_every_text_survives_an_export(spark, tmp_path):

@@ -1,16 +1,19 @@
 """Dashboard selections and what a refresh publishes."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from millwright.catalogue import QUERIES
-from millwright.dashboards.boards import DASHBOARDS, PRODUCTION_DASHBOARD, WORKORDER_DASHBOARD
+from millwright.dashboards import star
+from millwright.dashboards.boards import DASHBOARDS, PRODUCTION_DASHBOARD, WORKORDER_DASHBOARD, refresh_dashboards
 from millwright.dashboards.model import Selection
+from millwright.plans.refresh import full_refresh
 from millwright.plans.tables import reporting_table
-from millwright.schemas import PRODUCTION, WORKORDERS
-from tests.builders import stored_frame
-from tests.comparison import assert_matches_sql, assert_rows
+from millwright.schemas import DEFECTS, HEALTH, PRODUCTION, WORKORDERS
+from tests.builders import stored_frame, write_source
+from tests.comparison import assert_matches_sql, assert_rows, tuples
 
 
 def test_nothing_chosen_means_all_rows_and_each_visual_is_a_table(spark, messy, warehouse):
@@ -44,3 +47,74 @@ def test_overdue_orders_follow_the_chosen_day(spark):
     for as_of, overdue in ((None, 0), (date(2024, 1, 1), 0), (date(2024, 1, 2), 1)):
         selected = WORKORDER_DASHBOARD.select(orders, Selection(as_of=as_of))
         assert_rows(WORKORDER_DASHBOARD.cards(selected, "OVERDUE_WORKORDERS"), [(overdue,)])
+
+
+def test_a_stored_export_gives_the_figures_of_its_warehouse_with_its_overdue_flags(spark, messy, warehouse, tmp_path):
+    export = str(tmp_path / "export")
+    full_refresh(spark, messy, warehouse.root, date(2024, 4, 10))
+    QUERIES["export_stored_tables"](spark, warehouse.root, export)
+    overdue = warehouse.read(WORKORDERS.name).where("OVERDUE_FLAG = 1").count()
+    assert 0 < overdue < QUERIES["overdue_workorders"](spark, messy).first()[0]
+    for source in (warehouse.root, export):
+        assert_rows(QUERIES["overdue_workorders"](spark, source), [(overdue,)])
+    assert_rows(refresh_dashboards(export, warehouse), tuples(refresh_dashboards(warehouse.root, warehouse)))
+
+
+def test_a_light_export_counts_every_record_under_standard_labels_and_a_broken_one_fails(spark, tmp_path):
+    run = {"LINE_ID": " flow 1", "UNITS_PLANNED": "8", "UNITS_PRODUCED": "4", "NOTES": 'a, "b"\nc'}
+    impossible = {"LINE_ID": "NaT", "UNITS_PRODUCED": "1", "UNITS_FAILED": "2"}
+    source = write_source(tmp_path / "logs", production_output_log=[run, run, impossible])
+    figures = QUERIES["csv_dashboards"](spark, source, str(tmp_path / "out"))
+    by_line = figures.where("VISUAL = 'by_line' AND MEASURE_NAME = 'UNITS_PRODUCED'")
+    expected = [("light", "Flow 1", 8.0), ("light", None, 1.0), ("stored", "Flow 1", 4.0)]
+    assert_rows(by_line.select("PROFILE", "LABEL", "MEASURE_VALUE"), expected)
+    for profile, produced in (("light", 9), ("stored", 4)):
+        cards = QUERIES["csv_scan"](spark, str(tmp_path / "out" / profile)).where("IS_TOTAL")
+        assert_rows(cards.select("TOTAL_PRODUCED", "AVG_EFFICIENCY_PCT"), [(produced, 50.0)])
+
+    # The damaged file is made up for this test.
+    damaged = ",".join(PRODUCTION.sheet_columns) + "\nR1,,,,,1,many,0,,,\n"
+    Path(tmp_path, "out", "light", PRODUCTION.name, "part-damaged.csv").write_text(damaged)
+    with pytest.raises(Exception, match="part-damaged"):
+        QUERIES["production_cards"](spark, str(tmp_path / "out" / "light")).collect()
+
+
+def star_tables(spark, *more_entries):
+    entry = {"MACHINE_ID": "M1", "DATE": date(2024, 2, 28), "NOTES": "kept"}
+    return {
+        HEALTH: stored_frame(spark, HEALTH, entry, entry, *more_entries),
+        PRODUCTION: stored_frame(spark, PRODUCTION, {"LINE_ID": "L1"}),
+        WORKORDERS: stored_frame(spark, WORKORDERS, {"MACHINE_ID": "m1", "REPORTED_DATE": date(2024, 3, 1)}),
+        DEFECTS: stored_frame(spark, DEFECTS, {"MACHINE_ID": "M1"}),
+    }
+
+
+def test_dimensions_are_shared_and_keep_their_keys(spark, warehouse):
+    members = star.publish_star_schema(star_tables(spark), warehouse)
+    expected = [
+        ("DATE", "2024-02-28", 2, 0, 0, 0),
+        ("DATE", "2024-02-29", 0, 0, 0, 0),
+        ("DATE", "2024-03-01", 0, 0, 1, 0),
+        ("DATE", None, 0, 1, 0, 1),
+        ("SHIFT", None, 2, 1, 0, 1),
+        ("MACHINE_ID", "M1", 2, 0, 0, 1),
+        ("MACHINE_ID", "m1", 0, 0, 1, 0),
+        ("MACHINE_ID", None, 0, 0, 0, 0),
+        ("LINE_ID", "L1", 0, 1, 0, 0),
+        ("LINE_ID", None, 0, 0, 0, 1),
+        ("PRODUCT_TYPE", None, 0, 1, 0, 1),
+        ("OPERATOR_ID", None, 2, 1, 0, 0),
+    ]
+    assert_rows(members.drop("MEMBER_KEY"), expected)
+    old_facts = warehouse.read("fact_machine_health")
+    star.publish_star_schema(star_tables(spark, {"MACHINE_ID": "A0", "DATE": date(2014, 3, 1)}), warehouse)
+    assert warehouse.read("dim_date").count() == (date(2024, 3, 1) - date(2014, 3, 1)).days + 2
+    joined = old_facts.join(warehouse.read("dim_machine_id"), "MACHINE_ID_KEY").join(warehouse.read("dim_date"), "DATE_KEY")
+    assert_rows(joined.select("MACHINE_ID", "DATE", "NOTES"), [("M1", date(2024, 2, 28), "kept")] * 2)
+
+
+def test_two_members_with_one_key_are_not_published(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(star.F, "xxhash64", lambda column: star.F.length(column).cast("bigint"))
+    with pytest.raises(Exception, match="Key 2 of MACHINE_ID has not exactly one member"):
+        star.publish_star_schema(star_tables(spark), warehouse)
+    assert not warehouse.releases()

@@ -4,11 +4,13 @@ import pytest
 
 from millwright.period import AS_OF
 from millwright.plans.cleaning import stored
-from millwright.plans.database import load_database
-from millwright.schemas import HEALTH, WORKORDERS
+from millwright.plans.database import load_database, load_workbooks, verify_database
+from millwright.reports.verification import VERIFICATION_REPORTS, run_reports, typed_figures
+from millwright.schemas import HEALTH, LOGS, WORKORDERS
 from millwright.sinks.database import Database, DatabaseError, embedded_database
-from tests.builders import messy_tables, raw_frame, stored_frame
-from tests.comparison import assert_rows, tuples
+from millwright.sources.workbooks import WORKBOOKS_TABLE
+from tests.builders import messy_tables, raw_frame, stored_frame, uploads, workbook
+from tests.comparison import assert_rows, duckdb_result, tuples
 
 
 @pytest.fixture
@@ -72,3 +74,30 @@ def test_settings_come_from_the_session(spark, configure):
     assert Database.from_session(spark) is None
     configure({"spark.millwright.jdbc.url": "jdbc:derby:memory:plant", "spark.millwright.jdbc.user": "loader"})
     assert Database.from_session(spark) == Database("jdbc:derby:memory:plant", {"user": "loader"})
+
+
+def test_reports_cover_exactly_the_rows_that_the_database_holds(spark, messy, database, warehouse):
+    def fitting(log, query):
+        rows = duckdb_result(query, messy).to_pylist()
+        return [row for row in rows if all(len(row[name] or "") <= limit for name, limit in log.limits.items())]
+
+    queries = ("load_machine_health", "load_production_output", "load_workorders", "load_quality_defects")
+    tables = {log.name: stored_frame(spark, log, *fitting(log, query)) for log, query in zip(LOGS, queries)}
+    for log in LOGS:
+        database.replace_table(log, tables[log.name])
+    assert database.read_table(spark, HEALTH).rdd.getNumPartitions() == database.connections + 1
+    reports = verify_database(database, warehouse)
+    for label, expected in run_reports(tables, VERIFICATION_REPORTS).items():
+        assert_rows(reports[label], tuples(expected))
+
+
+def test_workbooks_reach_the_database_with_every_file_and_row_accounted_for(spark, database, warehouse):
+    entry = ["L1", "M1", "press", None, "3/9/2024", None, "down", "6", "2"]
+    book = workbook(HEALTH.sheet_columns, entry, ["L2"], ["L3", "M" * 11])
+    files = uploads(HEALTH.name, book, book, b"made-up damage") + uploads("other", book, first_id=9)
+    summary = load_workbooks(raw_frame(spark, WORKBOOKS_TABLE, *files), database, warehouse, AS_OF)
+    without_files = [(log.name, *[0] * 8, 0.0) for log in LOGS[1:]]
+    assert_rows(summary, [(HEALTH.name, 2, 1, 6, 4, 1, 1, 4, 1, 6.0), *without_files])
+    figures = typed_figures({label: warehouse.read(f"database_report_{label}") for label in VERIFICATION_REPORTS})
+    uptime = [("M1", "Press", "UPTIME_PCT", None, 75.0), ("M1", "Press", "DOWN_COUNT", 1, None)]
+    assert_rows(figures.where("REPORT = 'machine_uptime'").drop("REPORT"), uptime)

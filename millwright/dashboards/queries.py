@@ -162,14 +162,15 @@ def csv_scan(spark: SparkSession, source: str, target: str | None = None) -> Dat
 
 
 def csv_dashboards(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Export the logs as CSV, lightly and fully cleaned, and feed all four dashboards from each; returns the figures."""
+    """Export the logs as CSV, lightly and fully cleaned, and feed all dashboards from each; returns the figures."""
     target = target or scratch_folder(spark, "csv-dashboards")
     light, full = files.join(target, "light"), files.join(target, "stored")
     raw = {log: read_log(spark, source, log) for log in LOGS}
 
     def from_light() -> DataFrame:
         exports.export_logs(raw, light)
-        return labelled(refresh_dashboards(light, Warehouse(spark, f"{light}_dashboards"), as_of=as_of), PROFILE="light")
+        figures = refresh_dashboards(light, Warehouse(spark, f"{light}_dashboards"), as_of=as_of)
+        return labelled(figures, PROFILE="light")
 
     def from_stored() -> DataFrame:
         exports.export_stored({log: stored(rows, log, as_of) for log, rows in raw.items()}, full)

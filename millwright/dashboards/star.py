@@ -22,7 +22,12 @@ DATE = "DATE"
 DIMENSIONS = (DATE, "SHIFT", "MACHINE_ID", "LINE_ID", "PRODUCT_TYPE", "OPERATOR_ID")
 NULL_MEMBER_KEY = 0
 USAGE_TABLE = "dimension_usage"
-FACT_COUNTS = {HEALTH: "HEALTH_ROWS", PRODUCTION: "PRODUCTION_ROWS", WORKORDERS: "WORKORDER_ROWS", DEFECTS: "DEFECT_ROWS"}
+FACT_COUNTS = {
+    HEALTH: "HEALTH_ROWS",
+    PRODUCTION: "PRODUCTION_ROWS",
+    WORKORDERS: "WORKORDER_ROWS",
+    DEFECTS: "DEFECT_ROWS",
+}
 
 _DAYS_PER_STRETCH = 1000
 

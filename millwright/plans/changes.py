@@ -48,7 +48,7 @@ def _compare(old: DataFrame, new: DataFrame, log: Log, reported_before: date, re
     counts = ["ROWS_OLD", "ROWS_NEW", *surplus]
     restates = F.count_if((gain != 0) & (F.col(log.date_column) < reported_before)) > 0
     ids = counted.groupBy(F.col(log.id_column).alias("ROW_ID"))
-    changed = ids.agg(*[F.sum(name).alias(name) for name in counts], restates.alias("RESTATES"))
+    per_id = ids.agg(*[F.sum(name).alias(name) for name in counts], restates.alias("RESTATES"))
     kind = F.when(F.col("ROWS_OLD") == 0, "added").when(F.col("ROWS_NEW") == 0, "removed").otherwise("changed")
-    listed = changed.where("ROWS_ADDED + ROWS_REMOVED > 0").select("ROW_ID", kind.alias("CHANGE_TYPE"), *counts, "RESTATES")
-    return labelled(listed, TABLE_NAME=log.name)
+    listed = per_id.select("ROW_ID", kind.alias("CHANGE_TYPE"), *counts, "RESTATES")
+    return labelled(listed.where("ROWS_ADDED + ROWS_REMOVED > 0"), TABLE_NAME=log.name)

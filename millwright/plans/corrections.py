@@ -69,7 +69,7 @@ class Corrections:
         return self._table(log, self._corrected_raw(log))
 
     def rewrite_tables(self) -> None:
-        """Publish the corrected tables, their verification reports, and as ``<log>_rejected`` the rows still rejected."""
+        """Publish the corrected tables, their verification reports, and the rows that are now rejected."""
         with temporary_scratch(self.warehouse.spark), self.warehouse.release(REFRESH_LABEL) as release:
 
             def rewrite(log: Log) -> DataFrame:

@@ -240,7 +240,7 @@ def corrected_rows(
 def refresh_changes(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, earlier_run: date = EARLIER_AS_OF
 ) -> DataFrame:
-    """The ids whose rows differ between a refresh on the day ``earlier_run`` and one now, and which restate the past."""
+    """The ids whose rows have changed since a refresh on the day ``earlier_run``, and which restate the past."""
     raw = {log: read_log(spark, source, log) for log in LOGS}
     in_time = F.col(RECEIVED_AT) < F.lit(earlier_run).cast("timestamp_ntz")
     old = {log: stored(rows.where(in_time), log, earlier_run) for log, rows in raw.items()}

@@ -78,6 +78,7 @@ def _periods(assignments: DataFrame) -> DataFrame:
     )
     starts = bounded.dropna().groupBy("MACHINE_ID", "LINE_ID", "FIRST_DAY").agg(F.max("LAST_DAY").alias("LAST_DAY"))
     # One row per first day, so the window is bounded by the calendar.
-    earlier = Window.partitionBy("MACHINE_ID", "LINE_ID").orderBy("FIRST_DAY").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("MACHINE_ID", "LINE_ID").orderBy("FIRST_DAY")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     cut = starts.withColumn("FIRST_DAY", F.greatest("FIRST_DAY", F.date_add(F.max("LAST_DAY").over(earlier), 1)))
     return cut.where(F.col("FIRST_DAY") <= F.col("LAST_DAY"))

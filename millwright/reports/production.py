@@ -71,7 +71,8 @@ def shift_oee(health: DataFrame, production: DataFrame, target_pct: float = OEE_
     Only shifts in both tables appear, and only records with all three unit counts are used.
     """
     availability = health.groupBy("DATE", "SHIFT").agg(uptime_pct().alias("AVAILABILITY_PCT"))
-    return with_oee(availability.join(performance_and_quality(production, "DATE", "SHIFT"), ["DATE", "SHIFT"]), target_pct)
+    output = performance_and_quality(production, "DATE", "SHIFT")
+    return with_oee(availability.join(output, ["DATE", "SHIFT"]), target_pct)
 
 
 def performance_and_quality(production: DataFrame, *keys: str) -> DataFrame:

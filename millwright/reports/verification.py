@@ -124,7 +124,7 @@ def verification_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def typed_figures(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The five reports' results with a row per figure, counts as ``WHOLE_VALUE`` and the others as ``ROUNDED_VALUE``."""
+    """The five reports' results with a row per figure: a count as ``WHOLE_VALUE``, any other as ``ROUNDED_VALUE``."""
 
     def figures(report: SqlReport) -> DataFrame:
         rows = results[report.label]

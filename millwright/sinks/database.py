@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import accumulate
 from uuid import uuid4
 
@@ -94,14 +95,12 @@ class Database:
         """
         day = self._quoted(log.date_column)
         counted = f"SELECT {day}, COUNT(*) AS DAY_ROWS FROM {log.name} WHERE {day} IS NOT NULL GROUP BY {day}"
-        days = sorted(self._ask(spark, counted).collect())
-        so_far = list(accumulate(count for _, count in days))
-        places = {bisect_left(so_far, part * so_far[-1] / self.connections) for part in range(1, self.connections) if days}
-        cuts = [f"'{days[place][0].isoformat()}'" for place in sorted(places)]
+        cuts = [f"'{cut}'" for cut in _even_cuts(sorted(self._ask(spark, counted).collect()), self.connections)]
         above, up_to = [f"{day} > {cut}" for cut in cuts], [f"{day} <= {cut}" for cut in cuts]
         dated = f"{day} IS NOT NULL"
         ranges = [f"{day} IS NULL", *map(" AND ".join, zip([dated, *above], [*up_to, dated]))]
-        rows = spark.read.jdbc(self.url, log.name, predicates=ranges, properties={"fetchsize": str(self.batch_size), **self.options})
+        options = {"fetchsize": str(self.batch_size), **self.options}
+        rows = spark.read.jdbc(self.url, log.name, predicates=ranges, properties=options)
         return rows.select(*[F.col(column.name).cast(column.type).alias(column.name) for column in log.fields])
 
     def _ask(self, spark: SparkSession, query: str) -> DataFrame:
@@ -127,6 +126,13 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             Database(url, {"drop": "true"}).check_connection(spark)
 
 
+def _even_cuts(day_counts: list[tuple[date, int]], parts: int) -> list[date]:
+    """The last days of all but the last of ``parts`` ranges with similar counts; fewer if one day fills several."""
+    so_far = list(accumulate(count for _, count in day_counts))
+    shares = [part * so_far[-1] / parts for part in range(1, parts)] if so_far else []
+    return sorted({day_counts[bisect_left(so_far, share)][0] for share in shares})
+
+
 def _diagnosis(error: Exception) -> str:
     cause = getattr(error, "java_exception", None)
     while cause is not None:

@@ -68,7 +68,11 @@ def test_identical_rows_each_count_as_a_change(spark, warehouse):
     old = stored_frame(spark, HEALTH, march, april, same, gone)
     new = stored_frame(spark, HEALTH, march, april, april, april, same, nameless)
     changed = compare_tables({HEALTH: old}, {HEALTH: new}, date(2024, 4, 1), warehouse).drop("TABLE_NAME")
-    expected = [("1", "changed", 2, 4, 2, 0, False), ("gone", "removed", 1, 0, 0, 1, True), (None, "added", 0, 1, 1, 0, False)]
+    expected = [
+        ("1", "changed", 2, 4, 2, 0, False),
+        ("gone", "removed", 1, 0, 0, 1, True),
+        (None, "added", 0, 1, 1, 0, False),
+    ]
     assert_rows(changed, expected)
     assert warehouse.read("machine_health_added").schema == HEALTH.schema
     assert_rows(warehouse.read("machine_health_added").select("LOG_ID"), [("1",), ("1",), (None,)])
@@ -77,8 +81,12 @@ def test_identical_rows_each_count_as_a_change(spark, warehouse):
 
 def test_late_rows_and_newly_overdue_orders_restate_the_past(spark, tmp_path):
     in_time, late = {"RECEIVED_AT": datetime(2024, 3, 31, 23, 59)}, {"RECEIVED_AT": datetime(2024, 4, 1)}
-    defects = [{"DEFECT_ID": "known", "DATE": "2024-03-30", **in_time}, {"DEFECT_ID": "late", "DATE": "2024-03-30", **late}]
+    known = {"DEFECT_ID": "known", "DATE": "2024-03-30"}
+    defects = [known | in_time, known | late, known | late | {"DEFECT_ID": "late"}]
     orders = [{"WO_ID": "W1", "REPORTED_DATE": "2024-03-30", "SCHEDULED_DATE": "2024-04-01", **in_time}]
-    source = write_source(tmp_path, quality_defects_log=[*defects, defects[0] | late], maintenance_workorders_log=orders)
-    expected = [("quality_defects", "late", "added", 0, 1, 1, 0, True), ("maintenance_workorders", "W1", "changed", 1, 1, 1, 1, True)]
+    source = write_source(tmp_path, quality_defects_log=defects, maintenance_workorders_log=orders)
+    expected = [
+        ("quality_defects", "late", "added", 0, 1, 1, 0, True),
+        ("maintenance_workorders", "W1", "changed", 1, 1, 1, 1, True),
+    ]
     assert_rows(QUERIES["refresh_changes"](spark, source), expected)

@@ -140,7 +140,8 @@ def test_production_cards_of_the_sample(spark, sample, sample_files, tmp_path, w
     refused = sum(verdict[2] != "ok" for verdict in verdicts), sum(verdict[4] for verdict in verdicts)
     shifts = records.SHIFT.fillna("").str.strip().str.title().replace(["Nan", "Nat", "None"], "")
     expected = [(False, shift or None, *cards(rows), None, None) for shift, rows in records.groupby(shifts)]
-    assert_rows(QUERIES["csv_scan"](spark, sample, warehouse.root), [(True, None, *cards(records), *refused), *expected])
+    expected.append((True, None, *cards(records), *refused))
+    assert_rows(QUERIES["csv_scan"](spark, sample, warehouse.root), expected)
     assert (warehouse.read(intake.REFUSED_CSV_FILES).count(), warehouse.read(intake.BAD_CSV_RECORDS).count()) == refused
 
 

@@ -109,7 +109,8 @@ def test_dimensions_are_shared_and_keep_their_keys(spark, warehouse):
     old_facts = warehouse.read("fact_machine_health")
     star.publish_star_schema(star_tables(spark, {"MACHINE_ID": "A0", "DATE": date(2014, 3, 1)}), warehouse)
     assert warehouse.read("dim_date").count() == (date(2024, 3, 1) - date(2014, 3, 1)).days + 2
-    joined = old_facts.join(warehouse.read("dim_machine_id"), "MACHINE_ID_KEY").join(warehouse.read("dim_date"), "DATE_KEY")
+    machines, days = warehouse.read("dim_machine_id"), warehouse.read("dim_date")
+    joined = old_facts.join(machines, "MACHINE_ID_KEY").join(days, "DATE_KEY")
     assert_rows(joined.select("MACHINE_ID", "DATE", "NOTES"), [("M1", date(2024, 2, 28), "kept")] * 2)
 
 

@@ -92,7 +92,7 @@ def test_a_table_that_lost_rows_on_storage_is_not_published(spark, tmp_path, war
     assert not warehouse.releases()
 
 
-def test_catalog_names_follow_each_refresh_and_what_they_read_is_never_superseded(spark, tmp_path, warehouse, monkeypatch):
+def test_views_follow_each_refresh_and_what_they_read_is_never_superseded(spark, tmp_path, warehouse, monkeypatch):
     def refresh(*ids):
         Refresh.of_logs(warehouse, write_source(tmp_path, machine_health_log=machines(*ids)), logs=[HEALTH]).run()
         return warehouse.folders(HEALTH.name)[0]

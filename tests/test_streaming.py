@@ -130,7 +130,8 @@ def test_batches_list_no_history_however_long_and_their_folders_are_folded(tmp_p
     markers.mkdir(parents=True)
     for number in range(1, 5001):
         (markers / f"{number:09d}-00000000-earlier-batch-{number}").touch()
-    feed, listed, names_in = Feed(str(tmp_path / "arrivals"), warehouse, "0 seconds", state_partitions=1), [], files.names_in
+    feed = Feed(str(tmp_path / "arrivals"), warehouse, "0 seconds", state_partitions=1)
+    listed, names_in = [], files.names_in
     entries = [{"LOG_ID": str(number), "MACHINE_ID": "M1"} for number in range(MAX_SMALL_FOLDERS + 3)]
     deliver(feed, HEALTH.raw_name, entries[:1])
     job = live_tables.health_load(feed)

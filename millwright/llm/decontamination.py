@@ -41,7 +41,7 @@ class Matching:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """A row for each ``item_id`` found in a ``doc_id``, with ``matched_tokens``, ``coverage`` and ``reparameterised``."""
+    """Each ``item_id`` found in a ``doc_id``, with its ``matched_tokens``, ``coverage`` and ``reparameterised``."""
     leaks = _leaks(docs, benchmark, matching)
     return leaks.select("doc.doc_id", "item_id", "matched_tokens", "coverage", "reparameterised")
 

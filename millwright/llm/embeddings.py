@@ -54,7 +54,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cel
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), usable.alias("vector"))
-    rows = rows.withColumn("digest", F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high")))
+    digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
+    rows = rows.withColumn("digest", digest)
 
     alike = rows.where(F.isnotnull("vector")).groupBy("digest", "vector")
     distinct = alike.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))

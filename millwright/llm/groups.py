@@ -27,7 +27,7 @@ def smallest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndar
 
 
 def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """From a stored table of id pairs, each ``node`` with the smallest id in its group as ``root``. Roots are not listed.
+    """From a stored table of id pairs, the smallest id of each group as ``root`` beside every other ``node`` in it.
 
     Tasks first contract their own links to stars, which leaves the passes over the whole graph little to do.
     """

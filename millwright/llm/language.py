@@ -84,7 +84,7 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``trust`` have a row per language and a column per classifier; ``weights`` a row per classifier."""
+    """``codewords`` and ``trust`` have a row per language, and a column for each classifier's row of ``weights``."""
 
     languages: list[str]
     codewords: np.ndarray

@@ -62,7 +62,8 @@ def train_block_classifier(
 
     sources = pages.select(F.col("html").cast("string").alias("html"))
     drawn = sources.where(fraction("html") * pages.count() < training_pages).distinct()
-    blocks = drawn.mapInArrow(labelled, "evidence array<double>").orderBy(fraction("evidence")).limit(max_training_blocks)
+    marked_blocks = drawn.mapInArrow(labelled, "evidence array<double>")
+    blocks = marked_blocks.orderBy(fraction("evidence")).limit(max_training_blocks)
     sample = blocks.toArrow()["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, len(Evidence._fields))
     shapes, is_content = sample[:, :-_MARKUP_FEATURES], 1 - Evidence(*sample.T).surrounding
 
@@ -76,7 +77,7 @@ def train_block_classifier(
 
 
 def extract_main_text(pages: DataFrame, weights: Evidence = STARTING_WEIGHTS) -> DataFrame:
-    """One row per input row: ``page_id``, ``url``, the content blocks of ``html`` as lines of ``text``, and ``n_chars``.
+    """One row per input row: ``page_id``, ``url``, the content of ``html`` as lines of ``text``, and ``n_chars``.
 
     A page that is null, empty or all boilerplate has the empty text. Long and broken pages are read to their end.
     Where both labels cost the same, a block is boilerplate. Ids and urls pass through, null or repeated. Other

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs: each applies one operator, with its standard settings, to a whole table of a source folder."""
+"""Ready-made corpus jobs: each applies one operator, with standard settings, to a whole table of a source folder."""
 
 from __future__ import annotations
 

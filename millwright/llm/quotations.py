@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.frames import stored
@@ -38,7 +38,7 @@ _PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("w
 
 
 def split_quotes(text: str) -> dict[int, list[str]]:
-    """The lines of each quote level, without marks and "... wrote:" lines. Level 0 is the writer's own, code included."""
+    """The lines of each quote level, without marks and "... wrote:" lines. Level 0 is the writer's own, and code."""
     levels: dict[int, list[str]] = defaultdict(list)
     in_code, introduced = False, 0
     for line in text.split("\n"):
@@ -88,8 +88,8 @@ def thread_messages(messages: DataFrame, messages_per_block: int = MESSAGES_PER_
     parsed = _parsed(messages)
     earlier = _with_previous(parsed.select("message", "conversation"), "conversation", messages_per_block)
     linked = earlier.join(_quoted(parsed), "message", "left")
-    tree = linked.select("message", F.coalesce("quoted", "previous").alias("parent"), F.isnotnull("quoted").alias("quotes_parent"))
-    tree = stored(tree, "replies")
+    parent = F.coalesce("quoted", "previous").alias("parent")
+    tree = stored(linked.select("message", parent, F.isnotnull("quoted").alias("quotes_parent")), "replies")
     parents = parsed.select(F.col("message").alias("parent"), F.col("turn").alias("parent_turn"))
     placed = tree.join(parents, "parent", "left").join(_depth_first(tree, messages_per_block), "message")
     return parsed.join(placed, "message").select(
@@ -106,8 +106,11 @@ def transcripts(threaded: DataFrame, messages_per_transcript: int = MESSAGES_PER
     message = F.struct("position", "turn", "parent_turn", "quotes_parent", "depth", "role", "text")
     parts = threaded.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
     spoken = F.filter("messages", lambda one: F.length(one["text"]) > 0)
-    turns = F.transform(spoken, lambda one: F.format_string(TURN_FORMAT, F.ifnull(one["role"], F.lit(UNKNOWN_ROLE)), one["text"]))
-    return parts.withColumn("text", F.array_join(turns, "\n"))
+
+    def formatted(one: Column) -> Column:
+        return F.format_string(TURN_FORMAT, F.ifnull(one["role"], F.lit(UNKNOWN_ROLE)), one["text"])
+
+    return parts.withColumn("text", F.array_join(F.transform(spoken, formatted), "\n"))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -124,9 +127,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
     types = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
     distinct = messages.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())).distinct()
-    numbered = distinct.orderBy(*map(F.asc_nulls_last, types)).select(
-        F.monotonically_increasing_id().alias("message"), F.struct("conv_id").alias("conversation"), "turn", "role", "text"
-    )
+    keys = F.monotonically_increasing_id().alias("message"), F.struct("conv_id").alias("conversation")
+    numbered = distinct.orderBy(*map(F.asc_nulls_last, types)).select(*keys, "turn", "role", "text")
     kept = "message long, conversation struct<conv_id: long>, turn long, role string, text string"
     passages = "passages array<struct<level: int, hash: long, weight: long>>"
     return stored(numbered.mapInArrow(parse, f"{kept}, {passages}"), "messages")
@@ -152,7 +154,7 @@ def _with_previous(rows: DataFrame, key: str, per_block: int) -> DataFrame:
 
 
 def _depth_first(tree: DataFrame, per_block: int) -> DataFrame:
-    """Each message's ``position`` and ``depth``, as running sums along the tree's Euler tour (Tarjan and Vishkin, 1985).
+    """Each message's ``position`` and ``depth``, as running sums along the tree's Euler tour.
 
     The tour enters message m at step 2m and leaves it at step 2m + 1. Each step names the one ``before`` it.
     """
@@ -172,7 +174,8 @@ def _depth_first(tree: DataFrame, per_block: int) -> DataFrame:
     while not crossings.where(F.isnotnull("before")).isEmpty():
         crossings = stored(_jump(crossings, crossings), "crossings")
     entered = _jump(summed.where(F.col("step") % 2 == 0), crossings)
-    return entered.select(F.shiftright("step", 1), F.col("position") - 1, F.col("depth") - 1).toDF("message", "position", "depth")
+    counted_from_zero = ((F.col(name) - 1).alias(name) for name in ("position", "depth"))
+    return entered.select(F.shiftright("step", 1).alias("message"), *counted_from_zero)
 
 
 def _sum_within_block(block: pa.Table) -> pa.Table:

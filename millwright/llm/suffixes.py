@@ -85,7 +85,7 @@ def remove_repeated_passages(
 
 
 def _shared_minimisers(texts: DataFrame, shape: _Shape, suffixes_per_run: int) -> DataFrame:
-    """Per document, the minimisers whose seed occurs twice or more, each with the ``runs`` that its seed is dealt to."""
+    """Per document, the minimisers whose seed occurs twice or more, with the number of ``runs`` it is dealt to."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -94,8 +94,8 @@ def _shared_minimisers(texts: DataFrame, shape: _Shape, suffixes_per_run: int) -
             places, windows = _minimisers(seeds, words.bounds, shape)
             text = np.searchsorted(words.bounds, places, "right") - 1
             position = (places - words.bounds[text]).astype(np.int32)
-            seed = seeds[places].view(np.int64)
-            yield pa.record_batch({"doc": batch["doc"].take(text), "position": position, "windows": windows, "seed": seed})
+            doc, seed = batch["doc"].take(text), seeds[places].view(np.int64)
+            yield pa.record_batch({"doc": doc, "position": position, "windows": windows, "seed": seed})
 
     chosen = stored(texts.mapInArrow(select, f"doc {DOCUMENT_KEY}, position int, windows long, seed long"), "seeds")
     counts = chosen.groupBy("seed").count().where(F.col("count") > 1)
@@ -119,7 +119,7 @@ def _minimisers(seeds: np.ndarray, bounds: np.ndarray, shape: _Shape) -> tuple[n
 
 
 def _suffixes(texts: DataFrame, minimisers: DataFrame, shape: _Shape) -> DataFrame:
-    """The kept suffixes, each with the words ``right`` of its seed and, backwards, ``left`` of it that its windows use."""
+    """The kept suffixes, with the words ``right`` of the seed and, backwards, ``left`` of it that their windows use."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

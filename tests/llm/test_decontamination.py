@@ -35,7 +35,8 @@ def test_copies_and_consistent_variants_are_found(spark):
         filler,
     ]
     rows = [*enumerate(copies + variants + clean), (0, ITEM), (0, "another text"), (None, ITEM), *ODD_DOCUMENTS]
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), (3, None), (4, ""), (5, "one id"), (6, clean[3])])
+    never_found = [(3, None), (4, ""), (5, "one id"), (6, clean[3])]
+    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), *never_found])
     expected = [
         (doc_id, leaks, int(leaks), float(leaks), text in variants)
         for doc_id, text in rows

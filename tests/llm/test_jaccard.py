@@ -60,7 +60,8 @@ def test_every_link_between_different_sets_is_listed_and_a_tie_with_the_threshol
     for doc_id, text in rows:
         classes.setdefault(frozenset(shingles(text, 2)), doc_id)
     sets, names = list(classes), list(classes.values())
-    expected = [(names[a], names[b], len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links_by_hand(sets, 70)]
+    linked = links_by_hand(sets, 70)
+    expected = [(names[a], names[b], len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in linked]
     links, members = similar_pairs(documents(spark, rows), Similarity(2, 70))
     assert (900, 901, 0.7) in expected
     assert_rows(links, expected)

@@ -22,7 +22,10 @@ from tests.llm.corpus import frame, sample_rows
 
 FIRST = "The river rose by two metres overnight, and by morning the lower town had been cleared by volunteers."
 LAST = "Engineers expect the bridge to open again next week, once its piers have been inspected by divers."
-BODY = f"<h1>Flood &amp; after</h1><p>{FIRST}<p>Nobody\n was <b>hu</b>rt.</p><p>See <a href='/m'>the map</a> here.</p><p>{LAST}</p>"
+BODY = (
+    f"<h1>Flood &amp; after</h1><p>{FIRST}<p>Nobody\n was <b>hu</b>rt.</p>"
+    f"<p>See <a href='/m'>the map</a> here.</p><p>{LAST}</p>"
+)
 ARTICLE = f"Flood & after\n{FIRST}\nNobody was hurt.\nSee the map here.\n{LAST}"
 MENU = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "World", "Sport")) + "</ul>"
 REMARK = "<p>I have lived in this town for forty years and have never seen the water come up as fast as this.</p>"
@@ -36,7 +39,7 @@ LAYOUTS = {
     "unnamed": f"<div>{MENU}</div><div><div>{BODY}</div></div><div>{MENU}<p>© Daily. All rights reserved.</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Log in</table>",
     "one form": f"<form>{MENU}<div>{BODY}</div><select><option>Choose a region.</select></form>",
-    "interrupted": f"<article>{BODY.replace('<p>See', ADVERT + '<p>See')}{MENU}<form><p>Your name.</p></form></article>",
+    "interrupted": f"<article>{BODY.replace('<p>See', ADVERT + '<p>See')}{MENU}<form><p>Your name.</form></article>",
     "article header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "unseen": f"<title>Daily</title><style>p {{}}</style><script>x = '</p><p>no'</script><!-- <p>no</p> --></div>"
     f"<article><![if x]>{BODY}<p hidden>{FIRST}</p><div style='display: none'>{REMARK}</div>",
@@ -76,7 +79,8 @@ def test_the_articles_of_the_sample(spark, sample):
     expected = []
     for page_id, url, source in sample_rows(sample, "pages", "page_id", "url", "html"):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, sample), expected)
 
@@ -84,7 +88,8 @@ def test_the_articles_of_the_sample(spark, sample):
 def test_any_jumble_of_markup_is_read():
     draw = random.Random(2)
     tags = "p li td tr div a b select script form main svg html body".split()
-    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), FIRST, "<", "<![", "&#99999999;", "<b hidden>"]
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += [FIRST, "<", "<![", "&#99999999;", "<b hidden>"]
     for _ in range(3000):
         page_text("".join(draw.choices(pieces, k=draw.randrange(25))))
 

@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_and_only_stage_results_are_left(spark, tmp_path
 
 def test_masking_keeps_the_length_column_true(spark, tiny_sample):
     docs = documents(spark, [(1, "token=made-up-12345", "en", 19), (2, None, None, 7), (3, "", None, None)])
-    assert_rows(corpus_pipeline.mask_secrets(spark, docs, tiny_sample).select("doc_id", "n_chars"), [(1, 14), (2, 7), (3, 0)])
+    masked = corpus_pipeline.mask_secrets(spark, docs, tiny_sample)
+    assert_rows(masked.select("doc_id", "n_chars"), [(1, 14), (2, 7), (3, 0)])
 
 
 def test_every_stage_takes_an_empty_table(spark, tiny_sample):

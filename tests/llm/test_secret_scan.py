@@ -52,8 +52,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
 
     def scan(history, rules):
         versions = frame(spark, history, path=pa.string(), commit=pa.int64(), text=pa.string())
-        found = find_secrets(versions, ledger, ["path", "commit"], rules).selectExpr("path", "commit", "inline(secrets)")
-        return found, sorted(len(entry.rules) for entry in read_ledger(spark, ledger).collect())
+        found = find_secrets(versions, ledger, ["path", "commit"], rules)
+        spans = found.selectExpr("path", "commit", "inline(secrets)")
+        return spans, sorted(len(entry.rules) for entry in read_ledger(spark, ledger).collect())
 
     history = [("a.txt", 1, leak), ("a.txt", 2, "key removed"), ("copy.txt", 2, leak)]
     assert scan(history, BASE_RULES)[1] == [3, 3]

@@ -39,7 +39,12 @@ SURROUNDING_NAMES = frozenset(
     "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
     "topbar widget".split()
 )
+# Those of them that also turn up on an element around the whole page, and the words that name an article.
+LAYOUT_NAMES = frozenset("form header menu nav sidebar".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
+_LANDMARKS = frozenset(["article", "h1", "main"])
+_WEIGHT_PER_HINT = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign up|log in|advertisement|sponsored")
@@ -48,6 +53,8 @@ _STOCK_PHRASE_CHARS = 300
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """A node of the page's tree. ``box`` is the block that its text goes to, ``landmarks`` the telling tags in it."""
+
     tag: str
     parent: Element | None = None
     depth: int = 0
@@ -55,10 +62,11 @@ class Element:
     hidden: bool = False
     in_link: bool = False
     article: bool = False
+    names: str = ""
+    article_name: bool = False
     cues: frozenset[str] = frozenset()
     prose: float = 0
-    holds_title: bool = False
-    holds_main: bool = False
+    landmarks: frozenset[str] = frozenset()
     surrounding: bool = False
     densest: bool = False
 
@@ -68,6 +76,11 @@ class Block(NamedTuple):
     link_share: float
     element: Element
 
+    @property
+    def prose(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Evidence(NamedTuple):
     """The features of a block, or a classifier's weights for them. The last three come from semantic markup."""
@@ -110,7 +123,7 @@ class _Reader(HTMLParser):
         top, given = self._top, {name: value or "" for name, value in attrs}
         names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
         words = {word.lower() for word in _NAME_WORD.findall(names)}
-        element = Element(tag, top, top.depth + 1, top.box)
+        element = Element(tag, top, top.depth + 1, top.box, names=names, article_name=bool(ARTICLE_NAMES & words))
         element.cues = SURROUNDING_NAMES & words | SURROUNDING_TAGS & {tag}
         element.article = tag in ("article", "main") or given.get("role") in ("article", "main")
         element.article |= given.get("itemprop") == "articleBody"
@@ -167,33 +180,52 @@ def read_page(html: str | None) -> tuple[list[Block], list[Evidence]]:
 
 
 def _mark_regions(elements: list[Element], blocks: list[Block]) -> None:
-    """Hand the cues down the tree, except those of a wrapper like ``<div class="has-sidebar">`` around the article."""
+    """Sum the prose up the tree, and hand the cues down."""
     for block in blocks:
-        block.element.prose += len(block.text) * (1 - block.link_share)
+        block.element.prose += block.prose
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
-        element.parent.holds_title |= element.holds_title or element.tag == "h1"
-        element.parent.holds_main |= element.holds_main or element.tag == "main"
+        element.parent.landmarks |= element.landmarks | _LANDMARKS & {element.tag}
     for element in elements[1:]:
-        wraps = element.holds_main or (element.holds_title and element.prose > elements[0].prose / 2)
-        wraps = element.tag in ("html", "body") or (wraps and element.tag not in SURROUNDING_TAGS - {"form"})
-        heads_article = element.cues == {"header"} and element.parent.article
-        element.surrounding = element.parent.surrounding or (bool(element.cues) and not wraps and not heads_article)
+        element.surrounding = element.parent.surrounding or _surrounds(element, elements[0].prose)
         element.article |= element.parent.article
 
 
+def _surrounds(element: Element, page_prose: float) -> bool:
+    """Whether an element's cues are meant, unlike those of a ``<div class="has-sidebar">`` around the article."""
+    if not element.cues or element.tag in ("html", "body", "main"):
+        return False
+    if element.cues == {"header"} and (element.parent.article or element.article_name or element.parent.article_name):
+        return False
+    if element.tag in SURROUNDING_TAGS - {"form"}:
+        return True
+    if "main" in element.landmarks or ("h1" in element.landmarks and (element.article or element.article_name)):
+        return False
+    holds_page = "h1" in element.landmarks or (bool(element.landmarks) and element.cues <= LAYOUT_NAMES)
+    return not (holds_page and element.prose > page_prose / 2)
+
+
 def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark the element that holds the most prose in its children and grandchildren, and all within it."""
+    """Mark the element with the most prose in its children and grandchildren, its like beside it, and its title."""
     held: Counter[Element] = Counter()
     for block in blocks:
         if not block.element.surrounding:
             parent = block.element.parent or block.element
-            prose = len(block.text) * (1 - block.link_share)
-            held[parent] += prose
-            held[parent.parent or parent] += prose / 2
-    densest = max(held, key=held.get, default=None)
+            held[parent] += block.prose
+            held[parent.parent or parent] += block.prose / 2
+
+    def promise(element: Element) -> float:
+        hints = ("h1" in element.landmarks) + (element.article or element.article_name)
+        return held[element] * (1 if element.prose == elements[0].prose else _WEIGHT_PER_HINT**hints)
+
+    densest = max(held, key=promise, default=elements[0])
     for element in elements:
-        element.densest = element is densest or (element.parent is not None and element.parent.densest)
+        alike = element.parent is densest.parent and (element.tag, element.names) == (densest.tag, densest.names)
+        element.densest = element is densest or (alike and (bool(element.names) or element.tag == "section"))
+        element.densest |= element.parent is not None and element.parent.densest
+    if "h1" not in densest.landmarks:
+        for title in [element for element in elements[: elements.index(densest)] if element.tag == "h1"][-1:]:
+            title.densest = True
 
 
 def _evidence(block: Block, has_article: bool) -> Evidence:
@@ -201,7 +233,7 @@ def _evidence(block: Block, has_article: bool) -> Evidence:
     return Evidence(
         bias=1.0,
         log_length=math.log(len(text)),
-        link_share=link_share,
+        link_share=link_share**2,
         ends_sentence=text[-1] in '.!?"”。',
         paragraph=element.tag in ("p", "blockquote", "pre"),
         heading=element.tag in HEADINGS,

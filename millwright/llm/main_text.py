@@ -21,15 +21,15 @@ from millwright.llm.words import as_list, slices
 
 # Log-odds of content. Training starts from these weights, and keeps those of the markup as they are.
 STARTING_WEIGHTS = Evidence(
-    bias=-5.0,
+    bias=-6.8,
     log_length=0.8,
-    link_share=-7.0,
+    link_share=-8.5,
     ends_sentence=0.7,
     paragraph=0.8,
     heading=1.8,
-    in_densest=2.8,
+    in_densest=5.4,
     stock_phrase=-3.0,
-    in_article=3.0,
+    in_article=4.8,
     beside_article=-4.0,
     surrounding=-16.0,
 )

@@ -37,6 +37,10 @@ LAYOUTS = {
     "named": f"<div class='page has-sidebar'><div id='topMenu'>{MENU}</div><div class='post'>{BODY}</div>"
     f"<div class='comment-list'>{REMARK}</div></div><div class='cookie-notice'><p>We store things.</p></div>",
     "unnamed": f"<div>{MENU}</div><div><div>{BODY}</div></div><div>{MENU}<p>© Daily. All rights reserved.</p></div>",
+    "unnamed comments": f"<div>{MENU}</div><div>{BODY}</div><div>{f'<div>{REMARK}</div>' * 9}</div>",
+    "sections": f"<div>{BODY.replace('</h1>', '</h1><section>').replace('<p>See', '</section><section><p>See')}</div>"
+    f"<div>{REMARK}</div>",
+    "tagged": f"<article class='tag-social'>{BODY}</article><div class='comments'>{REMARK * 9}</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Log in</table>",
     "one form": f"<form>{MENU}<div>{BODY}</div><select><option>Choose a region.</select></form>",
     "interrupted": f"<article>{BODY.replace('<p>See', ADVERT + '<p>See')}{MENU}<form><p>Your name.</form></article>",

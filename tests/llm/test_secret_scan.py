@@ -7,6 +7,7 @@ import re
 import pyarrow as pa
 
 from millwright.llm import queries
+from millwright.llm.__main__ import main
 from millwright.llm.secret_scan import BASE_RULES, MASK, Rule, find_secrets, read_ledger, redact_secrets
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, sample_rows
@@ -85,5 +86,12 @@ def test_redaction_masks_each_secret_once_and_keeps_all_else(spark, tmp_path):
     assert_rows(redacted.select("doc_id", "text"), [(doc_id, cases.get(text, text)) for doc_id, text in rows])
 
 
+def test_the_command_line_keeps_the_ledger_that_it_is_given(spark, tiny_sample, tmp_path):
+    main(["secret_report", tiny_sample, str(tmp_path / "report"), "--ledger", str(tmp_path / "ledger")])
+    texts = sample_rows(tiny_sample, "documents", "text")
+    assert spark.read.parquet(str(tmp_path / "report")).count() == len(texts)
+    assert read_ledger(spark, str(tmp_path / "ledger")).count() == len(set(texts))
+
+
 def test_no_documents(spark, tmp_path):
     assert_rows(find_secrets(documents(spark, []), str(tmp_path / "ledger")), [])

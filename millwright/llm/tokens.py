@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,18 +17,19 @@ from millwright.llm.words import as_list, binaries, bounds_of, is_space, slices,
 
 ID_TYPE = np.dtype("<u4")
 
-# Bounds on what a Python worker remembers between slices: about 100 MB.
-MAX_REMEMBERED_WORDS = 600_000
+# Bounds on what a Python worker remembers between slices: about 200 MB.
+MAX_REMEMBERED_WORDS = 1_300_000
 MAX_REMEMBERED_WORD_BYTES = 48
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
+_SLICE_BYTES = 6 * 1024**2
 _PROBE = "It's 12.5 °C,  naïve\tcafé \n\n  Ünder_score!\r\n(x) - l'été 'll 東京 ΟΔΟΣ end.\n\nNext 1 2 "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once for each distinct word.
 
-    That is sound if no token reaches from a visible character into the white space after it. A probe text
+    That is sound if no token reaches from a word into the white space, full stop or comma after it. A probe text
     shows whether the tokenizer works so; any other gets whole texts.
     """
 
@@ -55,7 +55,9 @@ class Encoder:
         found = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         if len(self._remembered) + len(missing) > MAX_REMEMBERED_WORDS:
-            self._remembered = {word: ids for word, ids in zip(words, found) if ids is not None}
+            # Frequent words turn up early, so the latest ones are forgotten.
+            for _ in range(len(self._remembered) // 2):
+                self._remembered.popitem()
         for place, ids in zip(missing, self._ask([words[place] for place in missing])):
             found[place] = ids
             if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
@@ -65,16 +67,21 @@ class Encoder:
     def _ask(self, words: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+            yield from as_list(binaries(np.array(encoding.ids, ID_TYPE), bounds_of(sizes)))
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Which bytes are ASCII white space after a character that is surely none: printable ASCII, or U+00C0 to U+07FF."""
-    visible = np.zeros(len(data), bool)
-    visible[1:] = data[:-1] - np.uint8(0x21) <= 0x7E - 0x21
-    visible[2:] |= data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
-    return visible & is_space(data)
+    """Which bytes are a full stop or comma after an ASCII letter, or ASCII white space after a visible character.
+
+    Only printable ASCII and U+00C0 to U+07FF count as visible, since it takes no decoding to be sure of those.
+    """
+    after_letter, after_visible = np.zeros((2, len(data)), bool)
+    after_letter[1:] = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    after_visible[1:] = data[:-1] - np.uint8(0x21) <= 0x7E - 0x21
+    after_visible[2:] |= data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
+    return after_letter & ((data == ord(".")) | (data == ord(","))) | after_visible & is_space(data)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -103,7 +110,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         so_far = 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
             yield pa.record_batch(

@@ -28,11 +28,13 @@ class Words(NamedTuple):
         return hash_all(self.vocabulary)[self.codes]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of text, which bounds a task's memory."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str | int = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text, which bounds a task's memory."""
     for batch in batches:
         _, bounds = value_bytes(batch[column])
-        cuts = [*np.flatnonzero(run_starts(bounds[:-1] // SLICE_BYTES)), batch.num_rows]
+        cuts = [*np.flatnonzero(run_starts(bounds[:-1] // size)), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

@@ -154,7 +154,10 @@ def train_language_model(labelled: DataFrame, max_training_rows: int = MAX_TRAIN
 
 
 def _draw_excerpts(labelled: DataFrame, max_rows: int) -> list[tuple[str, str]]:
-    """An excerpt from anywhere in each drawn text, with its language. A rare language's rows are drawn first."""
+    """An excerpt from anywhere in each drawn text, with its language.
+
+    A rare language's rows are drawn first, and the copies of a text count once, so neither can crowd out the rest.
+    """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     sizes = rows.where(F.isnotnull("lang")).groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_rows)
     if not sizes:
@@ -163,7 +166,7 @@ def _draw_excerpts(labelled: DataFrame, max_rows: int) -> list[tuple[str, str]]:
     turn = fraction("text") * size
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
     drawn = rows.where(turn < max_rows).select(turn.alias("turn"), F.substring("text", start, _EXCERPT_CHARS), "lang")
-    in_turn = drawn.toDF("turn", "text", "lang").orderBy("turn", "text", "lang").take(max_rows)
+    in_turn = drawn.toDF("turn", "text", "lang").distinct().orderBy("turn", "text", "lang").take(max_rows)
     return [(row.text, row.lang) for row in in_turn if any(map(str.isalpha, row.text or ""))]
 
 

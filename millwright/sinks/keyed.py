@@ -19,7 +19,8 @@ class KeyedTable:
     """A table with one row per key, null being a key value. ``schema`` is a DDL string.
 
     A batch writes only the rows it changes, so its cost follows the batch and not the table. Readers lay
-    those change sets over the last whole copy, and ``compact`` keeps their number bounded.
+    those change sets over the last whole copy, and ``compact`` keeps their number small. It lays a whole copy out
+    in the order of the keys, so that a filter on the first key skips most files.
     """
 
     name: str
@@ -44,7 +45,7 @@ class KeyedTable:
         """Fold more than ``above`` change sets into one, and into the whole copy once they are half its size."""
         kept = warehouse.fold_point(self.name, above)
         if kept == 0:
-            warehouse.replace(self.name, self.read(warehouse))
+            warehouse.replace(self.name, self.read(warehouse).orderBy(*self.keys))
         elif kept:
             changes = self._versions(warehouse, warehouse.folders(self.name)[kept:])
             with warehouse.release(f"{self.name}-fold") as release:

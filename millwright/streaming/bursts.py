@@ -1,14 +1,15 @@
 """Bursts of the same defect on the same machine.
 
 Spark's session windows need a watermark, or else emit every session again in every batch. So runs are kept
-in a table instead, and each batch merges its days into the runs of just the machines and types it touches.
+in a table instead, and each batch merges its days into just the runs of its machines, types and months.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,12 +25,14 @@ SOURCE = ["MACHINE_ID", "DEFECT_TYPE"]
 
 RUNS = KeyedTable(
     "defect_runs",
-    keys=(*SOURCE, "START_DATE"),
+    keys=("START_DATE", *SOURCE),
     schema="MACHINE_ID string, DEFECT_TYPE string, START_DATE date, END_DATE date, DEFECT_COUNT bigint, "
     "UNITS_AFFECTED bigint, MAX_SEVERITY_SCORE int",
 )
 BURSTS = replace(RUNS, name="defect_bursts")
 
+_MAX_DATE_RANGES = 16
+
 
 def defect_bursts(feed: Feed, max_gap_days: int = 2, min_defects: int = 3) -> StreamingQuery:
     """Keep the runs of at least ``min_defects`` incidents, each at most ``max_gap_days`` after the last.
@@ -40,7 +43,7 @@ def defect_bursts(feed: Feed, max_gap_days: int = 2, min_defects: int = 3) -> St
 
     def merge(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         days = materialize(_one_day_runs(batch), "defect-days")
-        touched = RUNS.read(warehouse).join(days, SOURCE, "left_semi")
+        touched = RUNS.read(warehouse).where(_within_reach(days, max_gap_days)).join(days, SOURCE, "left_semi")
         with warehouse.release(label) as release:
             changes = RUNS.upsert(release, merge_runs(touched, days, max_gap_days)).drop(RELEASE_NO)
             BURSTS.upsert(release, changes.where(F.col("DEFECT_COUNT") >= min_defects))
@@ -69,6 +72,24 @@ def merge_runs(known: DataFrame, new: DataFrame, max_gap_days: int) -> DataFrame
     return merged.where(F.col("RUN_CHANGED") & ~never_stored).select(*known.columns, REMOVED)
 
 
+def _within_reach(days: DataFrame, max_gap_days: int) -> Column:
+    """Whether a run comes near a month that has one of the days, as date ranges that Parquet can skip files by."""
+    months = days.select((F.year("START_DATE") * 12 + F.month("START_DATE") - 1).alias("MONTH")).distinct()
+    numbers = sorted(row.MONTH for row in months.collect())
+    # The widest breaks between the months part the ranges, so stray dates cannot make the filter long.
+    by_width = sorted(pairwise(numbers), key=lambda pair: pair[0] - pair[1])
+    ends = [*numbers[:1], *chain.from_iterable(sorted(by_width[: _MAX_DATE_RANGES - 1])), *numbers[-1:]]
+
+    def first_day(month: int) -> Column:
+        return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1))
+
+    near = F.lit(False)
+    for first, last in zip(ends[::2], ends[1::2]):
+        from_day, to_day = first_day(first) - max_gap_days, F.last_day(first_day(last)) + max_gap_days
+        near |= (F.col("END_DATE") >= from_day) & (F.col("START_DATE") <= to_day)
+    return near
+
+
 def _one_day_runs(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy(*SOURCE, F.col("DATE").alias("START_DATE")).agg(
         F.max("DATE").alias("END_DATE"),

@@ -88,6 +88,14 @@ def test_a_late_defect_unites_two_bursts(feed):
     assert_rows(after_defects_on(7, 1, 20), [(1, 11, 8), (20, 21, 3)])
 
 
+def test_a_burst_reaches_across_the_ends_of_a_month(feed):
+    for days in (["2024-01-30", "2024-01-29", "2024-03-02", "2024-03-03"], ["2024-02-01", "2024-02-29", "2042-01-01"]):
+        deliver(feed, DEFECTS.raw_name, [{"MACHINE_ID": "M1", "DEFECT_TYPE": "burr", "DATE": day} for day in days])
+        bursts.defect_bursts(feed).awaitTermination()
+    found = bursts.BURSTS.read(feed.warehouse).selectExpr("string(START_DATE)", "string(END_DATE)")
+    assert_rows(found, [("2024-01-29", "2024-02-01"), ("2024-02-29", "2024-03-03")])
+
+
 def test_a_running_job_keeps_its_table_current_and_compact(tmp_path, warehouse):
     feed = Feed(str(tmp_path / "arrivals"), warehouse, interval="0 seconds")
     deliver(feed, HEALTH.raw_name, [{"MACHINE_ID": "M0", "DATE": "2024-01-31"}])

@@ -13,7 +13,7 @@ from millwright.operators.reshape import labelled, one_row_per_measure, stack
 from millwright.schemas import LOGS
 
 _VALUES = {"bigint": "WHOLE_VALUE", "double": "ROUNDED_VALUE"}
-_CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*+\Z")
+_CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n']*(?:\n|\Z))*\Z")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ for Big Data Analytics" (2017). Three filters decide which pairs are worth count
 
 1. The leading fragments are looked at first. A document with more n-grams there that nobody else has than the
    threshold lets it miss cannot link. That settles most of a corpus after shuffling a small part of its n-grams.
-2. Documents with the same set of n-grams take part as one.
+2. Documents with the same set of n-grams take part as one, and the first filter runs again among those left.
 3. Two sets can link only if they share one of the rarest few n-grams of each, early enough in both: the prefix
    and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 """
@@ -56,9 +56,10 @@ class Similarity:
 
 
 class _Index(NamedTuple):
-    """All documents, the distinct sets that might link, and the prefixes of those sets."""
+    """All documents; the first of each class with one set; the sets that might link to another; their prefixes."""
 
     members: DataFrame
+    classes: DataFrame
     sets: DataFrame
     prefixes: DataFrame
 
@@ -71,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     a null or repeated id are compared like any others, but null never names a group that has an id. Other
     columns are ignored, and no rows give no rows.
     """
-    return _groups(docs, similarity).select("doc.doc_id", "n_shingles", "component_id")
+    return _groups(docs, similarity).select("doc.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,7 +89,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     the square of the largest group.
     """
     index = _index(docs, similarity)
-    classes = stored(index.members.groupBy("digest").agg(F.min("doc.doc_id").alias("class_id")), "classes")
+    classes = index.classes.select("digest", F.col("first.doc.doc_id").alias("class_id"))
     names = index.sets.select("set_id", "digest").join(classes, "digest").drop("digest")
     links = _links(_pairs_with(index.prefixes, index.prefixes, "set_id", similarity), index.sets, similarity)
     named = links.join(names.toDF("one", "first"), "one").join(names.toDF("other", "second"), "other")
@@ -102,7 +103,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     A large group of near copies gathers around one leader, so it costs a comparison per member, not per pair.
     """
-    members, sets, prefixes = _index(docs, similarity)
+    members, classes, sets, prefixes = _index(docs, similarity)
     leader = F.col("leader")
     plausible = similarity.holds(F.least("left", leader["left"]), F.col("size"), leader["size"])
     to_leaders = _as_pairs(prefixes.where(plausible), F.col("set_id"), leader["set_id"])
@@ -113,15 +114,12 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     remaining = _pairs_with(placed.where(F.col("group") != F.col("leading")), placed, "group", similarity)
     roots = linked_groups(stored(_links(remaining, sets, similarity).drop("jaccard").union(so_far), "links"))
 
-    rooted = _with_root(sets.select("digest", "set_id", "first", "first_id"), roots, "set_id", "group")
-    names = rooted.groupBy("group").agg(F.min("first").alias("first"), F.min("first_id").alias("component_id"))
-    by_digest = stored(look_up(rooted.select("digest", "group"), names, "group"), "groups")
-    return members.join(by_digest, "digest", "left").select(
-        "doc",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc.doc_id").alias("component_id"),
-        F.coalesce("first.doc", "doc").alias("keeper"),
-    )
+    rooted = _with_root(sets.select("digest", "set_id").join(classes, "digest"), roots, "set_id", "group")
+    heads = rooted.groupBy("group").agg(F.min("first").alias("head"))
+    headed = classes.join(look_up(rooted.select("digest", "group"), heads, "group"), "digest", "left")
+    keepers = stored(headed.select("digest", F.coalesce("head.doc", "first.doc").alias("keeper")), "groups")
+    grouped = members.join(keepers, "digest", "left")
+    return grouped.select("doc", F.col("size").alias("n_shingles"), F.coalesce("keeper", "doc").alias("keeper"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -132,27 +130,28 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
 def _index(docs: DataFrame, similarity: Similarity) -> _Index:
     texts = ids_and_texts(docs).select(document_key().alias("doc"), "text")
     leading = min(FRAGMENTS, math.ceil(FRAGMENTS * (1 - similarity.percent / 100 + SCREEN_MARGIN)))
-    sketches = _shingled(texts, similarity.words, leading).withColumn("row", F.monotonically_increasing_id())
-    sketches = stored(sketches, "sketches")
-
-    holders = sketches.select("row", F.explode(F.flatten("segments")).alias("shingle")).groupBy("shingle")
-    sole = holders.agg(F.min("row").alias("row"), F.count("*").alias("holders")).where("holders = 1")
-    unshared = sketches.drop("segments").join(sole.groupBy("row").count(), "row", "left")
-    hopeful = unshared.where((F.col("size") > 0) & (F.zeroifnull("count") <= similarity.may_miss(F.col("size"))))
-    first = F.min(F.struct(F.isnull("doc.doc_id").alias("nameless"), "doc"))
-    firsts = stored(hopeful.groupBy("digest").agg(first.alias("first")).select("first.doc"), "firsts")
-
-    sets = _shingled(texts.join(firsts, "doc", "left_semi"), similarity.words, FRAGMENTS).dropDuplicates(["digest"])
-    sets = sets.select(
-        F.monotonically_increasing_id().alias("set_id"),
-        F.struct(F.isnull("doc.doc_id").alias("nameless"), "doc").alias("first"),
-        F.col("doc.doc_id").alias("first_id"),
-        "digest",
-        "size",
-        "segments",
-    )
-    sets = stored(sets, "sets")
-    return _Index(sketches.select("doc", "size", "digest"), sets, _prefixes(sets, similarity))
+    sketches = stored(_numbered(_shingled(texts, similarity.words, leading)), "sketches")
+
+    hopeful = sketches.join(_hopeless(sketches, leading, similarity), "set_id", "left_anti").where(F.col("size") > 0)
+    first = F.min(F.struct(F.isnull("doc.doc_id").alias("nameless"), "doc")).alias("first")
+    classes = stored(hopeful.groupBy("digest").agg(first), "classes")
+
+    whole = _shingled(texts.join(classes.select("first.doc"), "doc", "left_semi"), similarity.words, FRAGMENTS)
+    whole = stored(_numbered(whole.drop("doc").dropDuplicates(["digest"])), "whole-sets")
+    sets = stored(whole.join(_hopeless(whole, leading, similarity), "set_id", "left_anti"), "sets")
+    return _Index(sketches.select("doc", "size", "digest"), classes, sets, _prefixes(sets, similarity))
+
+
+def _numbered(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("set_id", F.monotonically_increasing_id())
+
+
+def _hopeless(sets: DataFrame, fragments: int, similarity: Similarity) -> DataFrame:
+    """The sets with more shingles of their own, in the leading fragments alone, than a linked set could lack."""
+    holders = sets.select("set_id", F.explode(F.flatten(F.slice("segments", 1, fragments))).alias("shingle"))
+    sole = holders.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+    unshared = sole.where("holders = 1").groupBy("set_id").count().join(sets.select("set_id", "size"), "set_id")
+    return unshared.where(F.col("count") > similarity.may_miss(F.col("size"))).select("set_id")
 
 
 def _shingled(texts: DataFrame, width: int, fragments: int) -> DataFrame:
@@ -202,7 +201,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # The shingles that no other set has are the rarest of all and take up the start of the prefix.
     length = similarity.may_miss(F.col("size")) + 1 - (F.col("size") - F.size("shared"))
     prefix = F.slice("shared", 1, F.greatest(length, F.lit(0)).cast("int"))
-    spread = ordered.select("set_id", "size", F.size("shared").alias("left"), F.posexplode(prefix).alias("at", "shingle"))
+    shingles = F.posexplode(prefix).alias("at", "shingle")
+    spread = ordered.select("set_id", "size", F.size("shared").alias("left"), shingles)
     entries = stored(spread.select("shingle", "set_id", "size", (F.col("left") - F.col("at")).alias("left")), "entries")
     leader = F.min(F.struct((F.col("size") - F.col("left")).alias("rarer"), "set_id", "size", "left"))
     lists = entries.groupBy("shingle").agg(leader.alias("leader"), F.count("*").alias("listed")).where("listed > 1")

@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group, the one with the smallest id, with all its columns. Of repeated rows one stays."""
     keepers = stored(_groups(docs, similarity).select(F.col("keeper").alias("doc")).distinct(), "keepers")
     boxed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    return boxed.join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return boxed.dropDuplicates(["doc"]).join(keepers, "doc").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

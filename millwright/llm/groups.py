@@ -29,7 +29,7 @@ def smallest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndar
 def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From a stored table of id pairs, the smallest id of each group as ``root`` beside every other ``node`` in it.
 
-    Tasks first contract their own links to stars, which leaves the passes over the whole graph little to do.
+    Tasks first shrink their own links to stars, which leaves the passes over the whole graph little to do.
     """
 
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -37,7 +37,7 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
         nodes, numbered = np.unique(ends, return_inverse=True)
         return pa.record_batch({"node": nodes, "root": nodes[smallest_reachable(len(nodes), *np.split(numbered, 2))]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -48,5 +48,5 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
             yield stars(held)
 
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    contracted = links.repartition(tasks).mapInArrow(contract, "node long, root long")
-    return connected_components(contracted).toDF("node", "root")
+    shrunk = links.repartition(tasks).mapInArrow(shrink, "node long, root long")
+    return connected_components(shrunk).toDF("node", "root")

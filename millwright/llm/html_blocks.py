@@ -171,7 +171,7 @@ class _Reader(HTMLParser):
 def read_page(html: str | None) -> tuple[list[Block], list[Evidence]]:
     """The page's visible blocks in order, with character references decoded and white space collapsed."""
     reader = _Reader()
-    reader.feed((html or "").removeprefix("﻿"))
+    reader.feed((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     reader.close()
     _mark_regions(reader.elements, reader.blocks)
     _mark_densest(reader.elements, reader.blocks)

@@ -46,7 +46,8 @@ OPENERS = frozenset(
 )
 
 # A number, a currency or percent sign, one Chinese or Japanese character, or a run of other letters.
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[$€£¥%぀-ヿ㐀-鿿]|[^\W\d_぀-ヿ㐀-鿿]+")
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+_TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|[$€£¥%{_UNSPACED}]|[^\W\d_{_UNSPACED}]+")
 _PLACEHOLDERS = np.array([xxhash.xxh3_64_intdigest(f"<{slot.name}>".encode()) for slot in Slot], np.uint64)
 _KNOWN = dict.fromkeys(OPENERS, Slot.NONE) | dict.fromkeys(UNITS, Slot.UNIT) | dict.fromkeys(NUMBER_WORDS, Slot.NUMBER)
 

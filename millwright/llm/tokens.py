@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,23 +24,31 @@ MAX_REMEMBERED_WORD_BYTES = 48
 
 _WORDS_PER_CALL = 512
 _SLICE_BYTES = 6 * 1024**2
+# In UTF-8, a space and letters of Latin-1.
+_PLAIN_WORD = re.compile(rb" (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# A byte-level model spells the bytes that are no visible Latin-1 character with the code points from 256 on.
+_BYTE_LEVEL = {byte: chr(256 + rank) for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 _PROBE = "It's 12.5 °C,  naïve\tcafé \n\n  Ünder_score!\r\n(x) - l'été 'll 東京 ΟΔΟΣ end.\n\nNext 1 2 "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once for each distinct word.
 
-    That is sound if no token reaches from a word into the white space, full stop or comma after it. A probe text
-    shows whether the tokenizer works so; any other gets whole texts.
+    That is sound if no token reaches from a word into the white space, full stop or comma after it. A plain word
+    needs no further splitting either, so a byte-level model can take it directly, with or without its space.
+    A probe text shows which of this holds for the tokenizer; if nothing does, it gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
-        self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == next(self._ask([_PROBE.encode()]))
+        expected = next(self._ask([_PROBE.encode()]))
+        for by_word, space in ((True, _BYTE_LEVEL[ord(" ")]), (True, ""), (True, None), (False, None)):
+            self._by_word, self._space = by_word, space
+            self._remembered: dict[bytes, bytes] = {}
+            if self.encode(pa.array([_PROBE]))[0].tobytes() == expected:
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts. Null counts as empty."""
@@ -58,12 +67,26 @@ class Encoder:
             # Frequent words turn up early, so the latest ones are forgotten.
             for _ in range(len(self._remembered) // 2):
                 self._remembered.popitem()
-        for place, ids in zip(missing, self._ask([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
-                self._remembered[words[place]] = ids
+        plain, others = [], []
+        for place in missing:
+            (plain if self._space is not None and _PLAIN_WORD.fullmatch(words[place]) else others).append(place)
+        for places, ask in ((plain, self._ask_model), (others, self._ask)):
+            for place, ids in zip(places, ask([words[place] for place in places])):
+                found[place] = ids
+                if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
+                    self._remembered[words[place]] = ids
         return pa.array(found, pa.large_binary())
 
+    def _ask_model(self, words: list[bytes]) -> list[bytes]:
+        joined, normalizer = b"".join(words), self._tokenizer.normalizer
+        if normalizer is not None:
+            joined = normalizer.normalize_str(joined.decode()).encode()
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for letters in joined.decode("latin-1").translate(_BYTE_LEVEL).split(_BYTE_LEVEL[ord(" ")])[1:]:
+            ids += [token.id for token in tokenize(self._space + letters)]
+            bounds.append(len(ids))
+        return as_list(binaries(np.array(ids, ID_TYPE), np.array(bounds)))
+
     def _ask(self, words: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]

@@ -22,7 +22,10 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, sample_rows
 
 LONG_DOCUMENT = (5, "a long text, " * 20_000)
 # Made-up fragments around which tokenizers decide where a word ends.
-FRAGMENTS = [*" \n\t\r\xa0 \x85.,'-aZ7é×Σİ́東😀\0", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\xa0\u2003\x85.,'-aZ7é×Σİ\u0301東😀\0",
+    *("  ", "'s", "'ll", "word", " größe", " àÿí", " ÉTÉ", "<|endoftext|>"),
+]
 
 
 @cache

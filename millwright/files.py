@@ -70,6 +70,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path in its file system; fails if that is taken."""
+    file_system, location = resolve(spark, path)
+    _, destination = resolve(spark, new_path)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{new_path} already exists")
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(location, destination)):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -19,6 +19,8 @@ from millwright.sinks.csv import read_csv, read_header, write_csv
 
 # Marks the export of a stored table. The header alone does not tell for a log without derived columns.
 FULLY_CLEANED = "_FULLY_CLEANED"
+# The folder beside the tables in which their earlier exports are kept, numbered from 1.
+HISTORY = "history"
 
 _PART_OF_AN_EXPORT = re.compile(rf"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary|{FULLY_CLEANED}")
 
@@ -26,6 +28,7 @@ _PART_OF_AN_EXPORT = re.compile(rf"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary|{F
 def export_table(rows: DataFrame, log: Log, target: str) -> DataFrame:
     """Write the table's folder under ``target``, in place of an earlier export; returns what a reader gets.
 
+    Nothing is deleted: the earlier export stays readable as ``history/<table>/<number>``, also if this one fails.
     A folder that holds anything but an export is left alone, and the call fails.
     """
     spark, folder = rows.sparkSession, files.join(target, log.name)
@@ -34,7 +37,11 @@ def export_table(rows: DataFrame, log: Log, target: str) -> DataFrame:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an earlier export")
     if holds_export(spark, target, log) and set(rows.inputFiles()) & set(spark.read.text(folder).inputFiles()):
         raise FileExistsError(f"{folder} cannot be replaced by rows that are read from it")
-    write_csv(rows, folder, mode="overwrite")
+    if files.exists(spark, folder):
+        history = files.join(target, HISTORY, log.name)
+        latest = max((int(name) for name in files.names_in(spark, history) if name.isdecimal()), default=0)
+        files.rename(spark, folder, files.join(history, str(latest + 1)))
+    write_csv(rows, folder)
     return read_csv(spark, folder, rows.schema)
 
 

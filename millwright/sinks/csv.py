@@ -20,10 +20,10 @@ DIALECT = {
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
-    """Write a CSV folder. Every value survives, except that the empty string becomes null."""
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a new CSV folder. Every value survives, except that the empty string becomes null."""
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(folder, mode=mode)
+    writer.csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

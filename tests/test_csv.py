@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.catalogue import QUERIES
 from millwright.plans import intake
@@ -166,6 +167,18 @@ def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path):
     assert record == ["", " ", "", "", "2024-03-09", "day", "", "8.0", "", "", "", 'a "b", c\\']
 
 
+def test_earlier_exports_are_kept_also_when_the_next_one_fails(spark, tmp_path):
+    for machine in ("first", "second"):
+        export_logs({HEALTH: raw_frame(spark, HEALTH, {"MACHINE_ID": machine})}, str(tmp_path))
+    failing = raw_frame(spark, HEALTH, {"MACHINE_ID": "third"}).withColumn("NOTES", F.raise_error("cut").cast("string"))
+    with pytest.raises(Exception, match="cut"):
+        export_logs({HEALTH: failing.repartition(2)}, str(tmp_path))
+    export_logs({HEALTH: raw_frame(spark, HEALTH, {"MACHINE_ID": "fourth"})}, str(tmp_path))
+    history = tmp_path / "history" / HEALTH.name
+    for folder, machine in ((history / "1", "first"), (history / "2", "second"), (tmp_path / HEALTH.name, "fourth")):
+        assert_rows(read_csv(spark, str(folder), HEALTH.sheet_schema).select("MACHINE_ID"), [(machine,)])
+
+
 def test_an_export_never_overwrites_other_files(spark, tmp_path):
     notes = tmp_path / HEALTH.name / "notes.txt"
     notes.parent.mkdir()

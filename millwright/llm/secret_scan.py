@@ -7,6 +7,7 @@ pairs that the ledger lacks, so a copy, a rename or a revert costs nothing, and
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -114,7 +115,7 @@ def _scan(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
         # One version stands for each blob, so the copies of a text neither meet in one task nor are scanned.
         blobs = addresses.groupBy("blob").agg(F.min(F.xxhash64("version")).alias("holder"))
         unseen = F.coalesce(F.array_except(current, "rules"), current)
-        pending = blobs.join(_knowledge(spark, ledger), "blob", "left").select("blob", "holder", unseen.alias("rules"))
+        pending = blobs.join(_rules_run(spark, ledger), "blob", "left").select("blob", "holder", unseen.alias("rules"))
         pending = stored(pending.where(F.size("rules") > 0), "pending")
         if not pending.isEmpty():
             texts = addressed.withColumn("holder", F.xxhash64("version")).join(pending, ["blob", "holder"])
@@ -122,25 +123,21 @@ def _scan(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
             # Each row is true on its own, so a write that is cut off or repeated does no harm.
             scans.write.mode("append").parquet(ledger)
 
-    def ranked(finding: Column) -> Column:
-        return F.struct(finding["start"], F.array_position(current, finding["rule"]), finding["end"]).cast(
-            "struct<start: long, rank: int, end: long>"
-        )
-
     def named(span: Column) -> Column:
         kind = F.element_at(F.lit([rule.kind for rule in rules]).cast("array<string>"), span["rank"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    in_force = F.filter(F.transform("findings", ranked), lambda span: span["rank"] > 0)
-    leaky = _knowledge(spark, ledger, F.size("findings") > 0)
-    per_blob = leaky.select("blob", F.transform(F.sort_array(in_force), named).alias("secrets"))
+    findings = read_ledger(spark, ledger).select("blob", F.inline("findings"))
+    in_force = findings.withColumn("rank", F.array_position(current, F.col("rule")).cast("int")).where("rank > 0")
+    spans = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
+    per_blob = in_force.groupBy("blob").agg(F.transform(spans, named).alias("secrets"))
     return look_up(addresses, per_blob, "blob").withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
-def _knowledge(spark: SparkSession, ledger: str, condition: Column | str = "true") -> DataFrame:
-    """The ledger with one row per blob. A blob has one entry for each change of the rules, not for each copy."""
-    merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("rules", "findings"))
-    return read_ledger(spark, ledger).where(condition).groupBy("blob").agg(*merged)
+def _rules_run(spark: SparkSession, ledger: str) -> DataFrame:
+    """The ``rules`` that have seen each blob. A blob has one entry for each change of the rules, not for each copy."""
+    merged = F.array_distinct(F.flatten(F.collect_list("rules")))
+    return read_ledger(spark, ledger).groupBy("blob").agg(merged.alias("rules"))
 
 
 def _findings(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -177,8 +174,19 @@ def _masked(text: Column, secrets: Column) -> Column:
     """With starts and ends each sorted, text is clear between the n-th end and the start after it, if that is later."""
     clear = F.arrays_zip(
         F.array_prepend(F.sort_array(secrets["end"]), F.lit(0).cast("long")).alias("start"),
-        F.array_append(secrets["start"], F.length(text).cast("long")).alias("end"),
+        F.array_append(secrets["start"], F.octet_length(text).cast("long")).alias("end"),
     )
     kept = F.filter(clear, lambda gap, number: (gap["end"] > gap["start"]) | number.isin(F.lit(0), F.size(secrets)))
-    pieces = F.transform(kept, lambda gap: F.substring(text, gap["start"] + 1, gap["end"] - gap["start"]))
-    return F.array_join(pieces, MASK)
+    return F.array_join(_pieces(text, kept), MASK)
+
+
+def _pieces(text: Column, spans: Column) -> Column:
+    """The text of each span. In UTF-32 a span is found at once; in UTF-8 Spark would walk there from the start."""
+
+    def piece(wide: Column, span: Column) -> Column:
+        cut = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        # Decoding drops a leading byte order mark, which must not be one of the text's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+    encoded_once = F.array(F.encode(text, "UTF-32"))
+    return F.flatten(F.transform(encoded_once, lambda wide: F.transform(spans, lambda span: piece(wide, span))))

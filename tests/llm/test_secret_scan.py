@@ -86,6 +86,20 @@ def test_redaction_masks_each_secret_once_and_keeps_all_else(spark, tmp_path):
     assert_rows(redacted.select("doc_id", "text"), [(doc_id, cases.get(text, text)) for doc_id, text in rows])
 
 
+def test_a_text_with_very_many_secrets_is_masked_whole(spark, tmp_path):
+    clear = "\n\N{ZERO WIDTH NO-BREAK SPACE}é😀 "
+    texts = [(f"{clear}{secret}" * 60_000, f"{secret}{clear[1:]}{secret}") for secret in (HEX, MASK)]
+    redacted = redact_secrets(documents(spark, list(enumerate(texts[0]))), str(tmp_path / "ledger"))
+    assert_rows(redacted.select("doc_id", "text"), list(enumerate(texts[1])))
+
+
+def test_a_scan_that_was_recorded_twice_counts_once(spark, tmp_path):
+    docs, ledger = documents(spark, [(1, f"{HEX} {ACCESS}")]), str(tmp_path / "ledger")
+    find_secrets(docs, ledger)
+    read_ledger(spark, ledger).write.mode("append").parquet(ledger)
+    assert_rows(find_secrets(docs, ledger), [(1, spans_by_hand(f"{HEX} {ACCESS}"))])
+
+
 def test_the_command_line_keeps_the_ledger_that_it_is_given(spark, tiny_sample, tmp_path):
     main(["secret_report", tiny_sample, str(tmp_path / "report"), "--ledger", str(tmp_path / "ledger")])
     texts = sample_rows(tiny_sample, "documents", "text")

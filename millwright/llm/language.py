@@ -22,6 +22,8 @@ from millwright.llm.words import chain, owners, slices, split_words
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
+EXCERPT_CHARS = 240
+EXAMPLE_WORDS = (1, 3, 24)
 MIN_SCORE = 0.6
 
 LONGEST_NGRAM = 4
@@ -29,8 +31,6 @@ FEATURE_BITS = 17
 # Evidence grows with the root of a text's n-grams up to this many, so that long mixed texts still show as ambiguous.
 FULL_EVIDENCE = 2000
 
-_EXCERPT_CHARS = 240
-_EXAMPLE_WORDS = (1, 3, 24)
 _EPOCHS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 3, 1024, 0.4
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 _VERDICT = "lang_pred string, score double, ambiguous boolean, accepted boolean"
@@ -126,12 +126,18 @@ def _min_distance(codewords: np.ndarray) -> int:
     return int(distances[np.triu_indices(len(codewords), 1)].min(initial=codewords.shape[1]))
 
 
-def train_language_model(labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    excerpt_chars: int = EXCERPT_CHARS,
+    example_words: Sequence[int] = EXAMPLE_WORDS,
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_training_rows`` rows, drawn evenly from the languages.
 
+    Each row gives an excerpt of ``excerpt_chars``, and that one run of words of each length in ``example_words``.
     Rows without a language or without a letter teach nothing. If none is left, the model calls every text ``und``.
     """
-    texts, labels = _examples(_draw_excerpts(labelled, max_training_rows))
+    texts, labels = _examples(_draw_excerpts(labelled, max_training_rows, excerpt_chars), example_words)
     languages = sorted(set(labels)) or [UNDETERMINED]
     codewords = make_codewords(len(languages))
     numbers = {language: number for number, language in enumerate(languages)}
@@ -153,7 +159,7 @@ def train_language_model(labelled: DataFrame, max_training_rows: int = MAX_TRAIN
     return LanguageModel(languages, codewords, weights, right / right.sum(axis=1, keepdims=True))
 
 
-def _draw_excerpts(labelled: DataFrame, max_rows: int) -> list[tuple[str, str]]:
+def _draw_excerpts(labelled: DataFrame, max_rows: int, excerpt_chars: int) -> list[tuple[str, str]]:
     """An excerpt from anywhere in each drawn text, with its language.
 
     A rare language's rows are drawn first, and the copies of a text count once, so neither can crowd out the rest.
@@ -164,19 +170,19 @@ def _draw_excerpts(labelled: DataFrame, max_rows: int) -> list[tuple[str, str]]:
         return []
     size = F.try_element_at(F.map_from_arrays(*(F.lit(list(part)) for part in zip(*sizes))), F.col("lang"))
     turn = fraction("text") * size
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
-    drawn = rows.where(turn < max_rows).select(turn.alias("turn"), F.substring("text", start, _EXCERPT_CHARS), "lang")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
+    drawn = rows.where(turn < max_rows).select(turn.alias("turn"), F.substring("text", start, excerpt_chars), "lang")
     in_turn = drawn.toDF("turn", "text", "lang").distinct().orderBy("turn", "text", "lang").take(max_rows)
     return [(row.text, row.lang) for row in in_turn if any(map(str.isalpha, row.text or ""))]
 
 
-def _examples(excerpts: Sequence[tuple[str, str]]) -> tuple[list[str], list[str]]:
+def _examples(excerpts: Sequence[tuple[str, str]], lengths: Sequence[int]) -> tuple[list[str], list[str]]:
     """Runs of words of several lengths in random order, so that the margins mean as much for short texts."""
     rng = np.random.default_rng(0)
     examples = []
     for text, language in excerpts:
         words = text.split()
-        for length in _EXAMPLE_WORDS:
+        for length in lengths:
             start = rng.integers(max(1, len(words) - length))
             examples.append((" ".join(words[start : start + length]), language))
     rng.shuffle(examples)

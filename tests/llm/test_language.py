@@ -53,6 +53,18 @@ def test_many_languages_are_told_apart_and_a_mixture_is_ambiguous(spark):
     assert [number for number, row in sorted(result.items()) if row.ambiguous] == [11, 12]
 
 
+def test_how_much_of_a_text_is_learned_can_be_chosen(spark):
+    # Made-up texts in which each word is a letter of its own, so that each word learned moves further weights.
+    texts = [" ".join(chr(0x4E00 + 500 * language + word) for word in range(500)) for language in range(2)]
+    docs = documents(spark, [(number, text, f"l{number}") for number, text in enumerate(texts)])
+
+    def learned(**bounds):
+        return np.count_nonzero(train_language_model(docs, **bounds).weights)
+
+    whole = learned(excerpt_chars=1000, example_words=[500])
+    assert learned(excerpt_chars=10) < learned() < learned(example_words=[500]) < whole
+
+
 @pytest.mark.parametrize("languages", [4, 6, 30])
 def test_any_one_wrong_classifier_is_corrected(languages):
     codewords = make_codewords(languages)

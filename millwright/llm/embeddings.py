@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, after Abbas et al., "SemDeDup" (2023).
 
-Spherical k-means cuts the sphere into cells and only vectors that share a cell are compared. Each vector joins its
-few nearest cells, so that a pair on a border is still found. Equal vectors take part as one. A crowded cell is
-split into blocks that are multiplied pair by pair, and a task returns link counts and a spanning forest, never pairs.
+Spherical k-means cuts the sphere into cells, and a crowded cell is split into blocks. Two blocks are multiplied unless
+their centres and radii prove that they hold no link, so every link is found wherever the borders fall. Equal vectors
+take part as one, and a task returns link counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -25,23 +25,24 @@ THRESHOLD = 0.9
 _ITERATIONS = 5
 _SAMPLE_ROWS_PER_CELL = 16
 _PRODUCTS_PER_STEP = 2**22
+# Far more than rounding can take from a sum of angles, in radians.
+_ANGLE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
 class Cells:
-    """How the search is laid out. More ``probes`` (cells per vector) find more pairs and cost more.
+    """How the search is laid out, which changes its cost but not its result.
 
     The centres are fitted on a sample of at most ``max_sample_values`` vector components, 64 MB by default.
     ``block_rows`` bounds the vectors on either side of one product.
     """
 
-    probes: int = 4
     max_sample_values: int = 2**24
     block_rows: int = 1024
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cells: Cells = Cells()) -> DataFrame:
-    """Link the ``embedding``s found to have a cosine of ``threshold`` or more, in double precision.
+    """Link all ``embedding``s that have a cosine of ``threshold`` or more, in double precision.
 
     One row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is its own).
@@ -61,7 +62,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cel
     distinct = alike.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    found = stored(_compare_within_cells(_assigned(nodes, cells), threshold, cells.block_rows), "found")
+    blocks = stored(_blocks(_assigned(nodes, cells), cells.block_rows), "blocks")
+    found = stored(_compare_blocks(blocks, threshold), "found")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = linked_groups(found.select("node", "root"))
     rooted = nodes.drop("vector").join(counts, "node", "left").join(roots, "node", "left")
@@ -83,18 +85,17 @@ def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
+        np.add.at(sums, _nearest(points, centres), points)
         moved = sums.any(axis=1)
         centres[moved] = _unit(sums[moved])
     return centres
 
 
 def _assigned(nodes: DataFrame, cells: Cells) -> DataFrame:
-    """The distinct vectors, each with its nearest ``cells``."""
+    """The distinct vectors, each with its nearest ``cell``."""
     total, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    # Assigning costs rows times cells and comparing costs rows squared over cells; this count balances the two.
-    balanced = math.ceil(cells.probes * math.sqrt(total / 2))
-    wanted = max(1, min(balanced * _SAMPLE_ROWS_PER_CELL, cells.max_sample_values // width))
+    count = math.ceil(total / cells.block_rows)
+    wanted = max(1, min(count * _SAMPLE_ROWS_PER_CELL, cells.max_sample_values // width))
     draw = fraction("digest")
     sample = nodes.where(draw * total < 2 * wanted + 20).orderBy(draw).limit(wanted).select("vector").toArrow()
     points = _unit(_matrix(sample["vector"].combine_chunks(), width)).astype(np.float32)
@@ -102,22 +103,18 @@ def _assigned(nodes: DataFrame, cells: Cells) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            nearest = _nearest(_unit(_matrix(batch["vector"], width)).astype(np.float32), centres, cells.probes)
-            bounds = np.arange(len(nearest) + 1) * nearest.shape[1]
-            yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, nearest.ravel().astype(np.int32)))
+            nearest = _nearest(_unit(_matrix(batch["vector"], width)).astype(np.float32), centres)
+            yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
-    schema = "node long, copies long, vector array<double>, cells array<int>"
+    schema = "node long, copies long, vector array<double>, cell int"
     return stored(nodes.select("node", "copies", "vector").mapInArrow(assign, schema), "cells")
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count, step = min(count, len(centres)), max(1, _PRODUCTS_PER_STEP // len(centres))
-    nearest = np.empty((len(points), count), np.int64)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    step = max(1, _PRODUCTS_PER_STEP // len(centres))
+    nearest = np.empty(len(points), np.int64)
     for start in range(0, len(points), step):
-        cosines = points[start : start + step] @ centres.T
-        for rank in range(count):
-            nearest[start : start + step, rank] = best = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
+        nearest[start : start + step] = (points[start : start + step] @ centres.T).argmax(axis=1)
     return nearest
 
 
@@ -134,33 +131,59 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _compare_within_cells(assigned: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """For each product of two blocks, the linked ``node``s with their ``links`` and their ``root`` within it."""
+def _blocks(assigned: DataFrame, block_rows: int) -> DataFrame:
+    """A row per block: its packed ``members``, and a ``centre`` that all lie within the angle ``radius`` of."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        node, copies = (table[name].to_numpy() for name in ("node", "copies"))
+        units = _unit(_matrix(table["vector"].combine_chunks(), table["width"][0].as_py()))
+        total = units.sum(axis=0, keepdims=True)
+        centre = _unit(total)[0] if total.any() else units[0]
+        radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
+        members = {"node": node.tobytes(), "copies": copies.tobytes(), "units": units.tobytes()}
+        packed = pa.array([members], pa.struct(dict.fromkeys(members, pa.binary())))
+        return pa.table({"block": [node.min()], "centre": [centre], "radius": [radius], "members": packed})
 
-    def compare(table: pa.Table) -> pa.Table:
-        node, copies, block = (table[name].to_numpy() for name in ("node", "copies", "block"))
-        cell, width, low, high = (table[name][0].as_py() for name in ("cell", "width", "low", "high"))
-        units = _unit(_matrix(table["vector"].combine_chunks(), width))
-        ones, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        close = units[ones] @ units[others].T >= threshold
-        one, other = np.nonzero(np.triu(close, 1) if low == high else close)
-        one, other = ones[one], others[other]
-
-        # A pair that shares several cells counts in the first of them only.
-        nearest = table["cells"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        for earlier in np.where(nearest < cell, nearest, -1).T:
-            first_here = (earlier[one, None] != nearest[other]).all(axis=1)
-            one, other = one[first_here], other[first_here]
-
-        links = np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))
-        root = node[smallest_reachable(len(node), one, other)]
-        return pa.table({"node": node, "root": root, "links": links.astype(np.int64)}).filter(links > 0)
-
-    members = assigned.withColumns({"cell": F.explode("cells"), "width": F.size("vector")})
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = assigned.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
     # The bound on the sample also bounds the number of cells.
-    blocked = members.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    met = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    products = met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    by_product = products.drop("blocks", "partner").groupBy("cell", "width", "low", "high")
-    return by_product.applyInArrow(compare, "node long, root long, links long")
+    sized = assigned.join(F.broadcast(sizes), "cell")
+    dealt = sized.withColumns({"part": F.pmod(F.xxhash64("node"), "parts"), "width": F.size("vector")})
+    members = "struct<node: binary, copies: binary, units: binary>"
+    schema = f"block long, centre array<double>, radius double, members {members}"
+    return dealt.groupBy("cell", "width", "part").applyInArrow(pack, schema)
+
+
+def _unpacked(members: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    node, copies = (np.frombuffer(members[name].as_buffer(), np.int64) for name in ("node", "copies"))
+    return node, copies, np.frombuffer(members["units"].as_buffer(), np.float64).reshape(len(node), -1)
+
+
+def _compare_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """For each product of two blocks, the linked ``node``s with their ``links`` and their ``root`` within it."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                nodes, copies, (ones, others) = zip(*map(_unpacked, pair))
+                close = ones @ others.T >= threshold
+                if not close.any():
+                    continue
+                if nodes[0][0] == nodes[1][0]:
+                    one, other = np.nonzero(np.triu(close, 1))
+                else:
+                    one, other = np.nonzero(close)
+                    other = other + len(ones)
+                node, copies = np.concatenate(nodes), np.concatenate(copies)
+                links = np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))
+                root = node[smallest_reachable(len(node), one, other)]
+                yield pa.record_batch({"node": node, "root": root, "links": links.astype(np.int64)}).filter(links > 0)
+
+    cosine = F.aggregate(F.zip_with("one.centre", "other.centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    # By the triangle inequality, blocks whose centres are further apart than this hold no link.
+    reach = F.col("one.radius") + F.col("other.radius") + math.acos(np.clip(threshold, -1, 1)) + _ANGLE_SLACK
+    in_reach = (F.size("one.centre") == F.size("other.centre")) & ((reach >= math.pi) | (cosine >= F.cos(reach)))
+    # A nested loop reads the stored blocks again, where a shuffle would write each one out once per partner.
+    partners = blocks.hint("shuffle_replicate_nl").alias("other")
+    products = blocks.alias("one").join(partners, (F.col("one.block") <= F.col("other.block")) & in_reach)
+    pairs = products.select(F.col("one.members").alias("ones"), F.col("other.members").alias("others"))
+    return pairs.mapInArrow(compare, "node long, root long, links long")

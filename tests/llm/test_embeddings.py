@@ -26,7 +26,7 @@ def test_crowded_cells_give_exact_counts_and_groups(spark):
     close = unit(points) @ unit(points).T >= 0.9
     roots = smallest_linked(len(points), zip(*np.nonzero(close)))
     expected = [(number, int(close[number].sum()) - 1, root, number == root) for number, root in enumerate(roots)]
-    everywhere = Cells(probes=4, max_sample_values=16 * 64, block_rows=50)
+    everywhere = Cells(max_sample_values=16 * 64, block_rows=50)
     assert_rows(near_duplicate_vectors(vectors(spark, enumerate(points.tolist())), cells=everywhere), expected)
 
 
@@ -39,7 +39,29 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     result = sorted(tuples(near_duplicate_vectors(vectors(spark, enumerate(both.tolist())))))
     links = np.array([row[1] for row in result])
     assert not links[::2].any() and links.max() == 1
-    assert links[1::2].mean() >= 0.95
+    assert links[1::2].all()
+
+
+def test_every_link_in_a_large_group_of_near_copies_is_counted(spark):
+    rng, group = np.random.default_rng(3), 3000
+    points = rng.normal(size=(3 * group, 64))
+    points[:group] = points[0] + 0.05 * rng.normal(size=(group, 64))
+    units = unit(points)
+    links = np.concatenate([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.split(units, 9)])
+    result = sorted(tuples(near_duplicate_vectors(vectors(spark, enumerate(points.tolist())))))
+    assert sum(row[1] for row in result) == links.sum() == group * (group - 1)
+    assert [row[1] for row in result] == links.tolist()
+    assert [row[2] for row in result] == [0] * group + list(range(group, len(points)))
+
+
+@pytest.mark.parametrize("threshold", [0.99, -0.5])
+def test_skipping_distant_blocks_loses_no_link(spark, threshold):
+    points = np.random.default_rng(4).normal(size=(600, 3))
+    close = unit(points) @ unit(points).T >= threshold
+    roots = smallest_linked(len(points), zip(*np.nonzero(close)))
+    expected = [(number, int(close[number].sum()) - 1, root, number == root) for number, root in enumerate(roots)]
+    rows = vectors(spark, enumerate(points.tolist()))
+    assert_rows(near_duplicate_vectors(rows, threshold, Cells(block_rows=20)), expected)
 
 
 def test_odd_vectors(spark):

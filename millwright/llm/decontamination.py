@@ -2,12 +2,17 @@
 
 Both sides become templates, whose windows are hashed and joined. The windows that line an item up with one place
 in a document must also agree on their slots: if the item names one person twice, so must the document.
+
+A window that is mostly placeholders would fit too many texts. So it is looked up by its actual values, and its
+template is widened until it holds enough words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +21,28 @@ from pyspark.sql import functions as F
 
 from millwright.llm.frames import DOCUMENT_KEY, document_key, ids_and_texts, stored
 from millwright.llm.templates import Slot, Templates
-from millwright.llm.words import bounds_of, room, slices, window_hashes
+from millwright.llm.words import bounds_of, chain, owners, room, slices, window_hashes
 
 # A sieve of 2**27 bits (16 MB) keeps most windows out of the join. A larger benchmark only lets more through.
 SIEVE_BITS = 27
 
-_WINDOW = "hash long, width int, position int, tokens int, slots array<tinyint>, values array<long>"
+_WINDOW = "view int, hash long, head long, width int, position int, tokens int, slots array<byte>, values array<long>"
+
+
+class _View(IntEnum):
+    """Which tokens are hashed as placeholders: none, numbers and units, or names as well."""
+
+    VERBATIM = 0
+    QUANTITIES = 1
+    NAMES = 2
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as finding an item.
 
-    Windows have ``window`` tokens, at least ``min_literals`` of them not placeholders; a shorter item is one window.
+    Windows have ``window`` tokens; a shorter item is one window. One with fewer than ``min_literals`` tokens that are
+    not placeholders matches word for word, or as a template widened until it has that many or is the whole item.
     A place where an item lines up counts if ``min_consistency`` of its slots follow one substitution. The item is
     found if such places cover ``min_tokens`` of its tokens, or ``min_coverage`` of them all.
     """
@@ -49,9 +63,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Mat
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items``, best ``coverage``, and ``reparameterised``.
 
-    Null and empty texts are clean, long ones are searched whole, and an item with too few literal words is never
-    found. Ids on either side may be null or repeated: rows are judged by their own text, and repeated items count
-    once. Other columns are ignored. No documents give no rows, and without items all are clean.
+    Null and empty texts are clean, and long ones are searched whole. A copy of any item that has a token is found.
+    An item of placeholders alone, or of fewer than ``min_literals`` tokens, must keep its values, since nothing else
+    tells it from unrelated text. Ids on either side may be null or repeated: rows are judged by their own text, and
+    repeated items count once. Other columns are ignored. No documents give no rows, and without items all are clean.
     """
     leaks = _leaks(docs, benchmark, matching).groupBy("doc")
     summary = leaks.agg(
@@ -77,9 +92,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     known = stored(_windows(items, matching, None), "benchmark")
-    widths = [row.width for row in known.select("width").distinct().collect()]
+    widths = dict(known.groupBy("view").agg(F.collect_set("width")).collect())
     seen = _windows(docs, matching, (_sieve(known), widths)).alias("seen")
-    hits = seen.join(known.alias("known"), ["hash", "width"]).select(
+    hits = seen.join(known.alias("known"), ["view", "hash", "width"]).select(
         "seen.doc",
         F.col("known.doc").alias("item"),
         "known.tokens",
@@ -116,44 +131,98 @@ def _agreeing(slots: Column) -> Column:
 
 
 def _sieve(known: DataFrame) -> np.ndarray:
-    """A bit for every value that the low bits of a benchmark window's hash take."""
-    bit = F.pmod("hash", F.lit(2**SIEVE_BITS))
+    """A bit for every value that the low bits of a benchmark window's hash take, or of a widened one's head."""
+    bit = F.pmod("key", F.lit(2**SIEVE_BITS))
+    keys = known.select(F.explode(F.array_compact(F.array("hash", "head"))).alias("key"))
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    set_words = known.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(flag).alias("bits")).toArrow()
+    set_words = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(flag).alias("bits")).toArrow()
     sieve = np.zeros(2**SIEVE_BITS // 64, np.int64)
     sieve[set_words["word"].to_numpy()] = set_words["bits"].to_numpy()
     return sieve
 
 
-def _windows(texts: DataFrame, matching: Matching, probe: tuple[np.ndarray, list[int]] | None) -> DataFrame:
-    """The windows of benchmark items or, given their sieve and widths as ``probe``, those of documents that pass it."""
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    hashes = hashes.view(np.int64)
+    return sieve[hashes >> 6 & len(sieve) - 1] >> (hashes & 63) & 1 == 1
+
+
+def _item_windows(
+    slot: np.ndarray, bounds: np.ndarray, view: _View, matching: Matching
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width that the items' windows have in this view, with the starts of those windows."""
+    item = owners(bounds)
+    usual = np.minimum(np.diff(bounds), matching.window)[item]
+    starts = np.flatnonzero(room(bounds) >= usual)
+    ends, item = starts + usual[starts], item[starts]
+    literals, names, needed = bounds_of(slot == Slot.NONE), bounds_of(slot == Slot.NAME), matching.min_literals
+    if view == _View.VERBATIM:
+        wanted = literals[ends] - literals[starts] < needed
+    else:
+        # Widen to the right and, where the item ends first, to the left.
+        ends = np.clip(np.searchsorted(literals, literals[starts] + needed), ends, bounds[item + 1])
+        starts = np.clip(np.searchsorted(literals, literals[ends] - needed, "right") - 1, bounds[item], starts)
+        telling = (literals[ends] > literals[starts]) & (ends - starts >= needed)
+        # A window without a name is the same in both templates.
+        wanted = telling & ((names[ends] > names[starts]) == (view == _View.NAMES))
+    starts, widths = starts[wanted], (ends - starts)[wanted]
+    for width in np.unique(widths):
+        yield width, np.unique(starts[widths == width])
+
+
+def _document_windows(
+    tokens: np.ndarray, left: np.ndarray, sieve: np.ndarray, widths: list[int], window: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the ``widths``, with the starts of the windows that pass the sieve."""
+    for width in sorted({min(width, window) for width in widths}):
+        hashes = window_hashes(tokens, width)
+        if width in widths:
+            yield width, np.flatnonzero(_passes(sieve, hashes) & (left >= width))
+    if max(widths) > window:
+        # Only the places that begin like a widened window are hashed any further.
+        starts = np.flatnonzero(_passes(sieve, ~hashes))
+        hashes = hashes[starts]
+        for width in range(window + 1, max(widths) + 1):
+            fits = left[starts] >= width
+            starts = starts[fits]
+            hashes = chain(hashes[fits], tokens[starts + width - 1])
+            if width in widths:
+                yield width, starts[_passes(sieve, hashes)]
+
+
+def _windows(texts: DataFrame, matching: Matching, probe: tuple[np.ndarray, dict[int, list[int]]] | None) -> DataFrame:
+    """The windows of benchmark items or, given their sieve and widths as ``probe``, those of documents that pass it.
+
+    A widened window's ``head`` is the hash of its first tokens, inverted so that it lets no ordinary window through.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(probe)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve, widths = shared.value or (None, range(matching.min_literals, matching.window + 1))
+        sieve, widths = shared.value or (None, dict.fromkeys(_View))
         for batch in slices(batches):
             templates = Templates(batch["text"])
             left, sizes = room(templates.bounds), np.diff(templates.bounds)
-            for with_names in (False, True):
-                slot, tokens = templates.view(with_names)
-                for width in widths:
-                    hashes = window_hashes(tokens, width).view(np.int64)
-                    if sieve is None:
-                        wanted = np.repeat(np.minimum(sizes, matching.window) == width, sizes)
-                    else:
-                        wanted = sieve[hashes >> 6 & len(sieve) - 1] >> (hashes & 63) & 1 == 1
-                    spans = np.flatnonzero(wanted & (left >= width))[:, None] + np.arange(width)
-                    telling = (slot[spans] == Slot.NONE).sum(axis=1) >= matching.min_literals
-                    # A window without a name is the same in both templates.
-                    spans = spans[telling & ((slot[spans] == Slot.NAME).any(axis=1) == with_names)]
-                    text = np.searchsorted(templates.bounds, spans[:, 0], "right") - 1
+            for view in widths:
+                slot, template = templates.view(view == _View.NAMES)
+                tokens = templates.value if view == _View.VERBATIM else template
+                if sieve is None:
+                    found = _item_windows(slot, templates.bounds, view, matching)
+                else:
+                    found = _document_windows(tokens, left, sieve, widths[view], matching.window)
+                for width, starts in found:
+                    if not len(starts):
+                        continue
+                    spans = starts[:, None] + np.arange(width)
+                    head = ~reduce(chain, tokens[spans.T[: matching.window]]).view(np.int64)
+                    text = np.searchsorted(templates.bounds, starts, "right") - 1
                     bounds = bounds_of(np.full(len(spans), width))
                     yield pa.record_batch(
                         {
                             "doc": batch["doc"].take(text),
-                            "hash": hashes[spans[:, 0]],
+                            "view": np.full(len(spans), view, np.int32),
+                            "hash": reduce(chain, tokens[spans.T]).view(np.int64),
+                            "head": head if width > matching.window else pa.nulls(len(spans), pa.int64()),
                             "width": np.full(len(spans), width, np.int32),
-                            "position": (spans[:, 0] - templates.bounds[text]).astype(np.int32),
+                            "position": (starts - templates.bounds[text]).astype(np.int32),
                             "tokens": sizes[text].astype(np.int32),
                             "slots": pa.ListArray.from_arrays(bounds, slot[spans].ravel()),
                             "values": pa.ListArray.from_arrays(bounds, templates.value[spans].ravel().view(np.int64)),

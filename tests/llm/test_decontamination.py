@@ -22,6 +22,7 @@ def benchmark(spark, rows):
 def test_copies_and_consistent_variants_are_found(spark):
     filler = " ".join(prose(random.Random(1), 50_000))
     copies = [ITEM, ITEM.upper(), ITEM.lower().replace(" ", " |\n"), f"{filler} {ITEM}", f"So, {SHORT_ITEM}?"]
+    copies += ["one id", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"]
     variants = [
         QUESTION.format("Maria", "3.5", "km", "Li", "Maria", "Li"),
         QUESTION.format("Ann", "seven", "miles", "Tom", "Ann", "Tom"),
@@ -31,12 +32,13 @@ def test_copies_and_consistent_variants_are_found(spark):
         QUESTION.format("Maria", 3, "km", "Li", "Omar", "Zoe"),
         QUESTION.format("Li", 3, "km", "Li", "Li", "Li"),
         "Kim walks 3 miles to the market and buys bread.",
-        "1 2 3 4 5 6 7 8 9 10 11 12 13 14",
+        "21 22 23 24 25 26 27 28 29 30 31 32 33 34",
+        "two id",
         filler,
     ]
     rows = [*enumerate(copies + variants + clean), (0, ITEM), (0, "another text"), (None, ITEM), *ODD_DOCUMENTS]
-    never_found = [(3, None), (4, ""), (5, "one id"), (6, clean[3])]
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), *never_found])
+    few_words = [(3, None), (4, ""), (5, copies[-2]), (6, copies[-1])]
+    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), *few_words])
     expected = [
         (doc_id, leaks, int(leaks), float(leaks), text in variants)
         for doc_id, text in rows
@@ -49,6 +51,36 @@ def test_copies_and_consistent_variants_are_found(spark):
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] not in copies + variants])
 
 
+def test_questions_full_of_numbers_are_found_as_copies_and_with_other_values(spark):
+    train = "A train goes {} {unit} in {} hours, then {} {unit} in {} hour. Find its speed."
+    share = "What is {}% of {} {}?"
+    shop = "{} buys {} {unit} for ${} and {} buys {} {unit} for ${}. Who pays less per {unit}?"
+    mean = "Find the mean of the numbers" + " {}" * 30
+    questions = [
+        (17, train.format(120, 2, 80, 1, unit="km"), train.format(90, 3, 45, 1, unit="miles")),
+        (7, share.format(15, 240, "dollars"), share.format(20, 75, "euros")),
+        (20, shop.format("Tom", 3, 12, "Ann", 5, 18, unit="kg"), shop.format("Li", 2, 9, "Omar", 7, 30, unit="lb")),
+        (36, mean.format(*range(30)), mean.format(*range(50, 80))),
+    ]
+    unrelated = ["It rose by 15% of 240 dollars.", "A train goes 120 km.", " ".join(map(str, range(100, 200)))]
+    rows, expected = [(-1, text) for text in unrelated], []
+    for item_id, (tokens, item, variant) in enumerate(questions):
+        for text in (item, item.upper(), variant):
+            for placed in (text, f"Sheet 4, task 2: {text} 10 points for the answer."):
+                expected.append((len(rows), item_id, tokens, 1.0, text == variant))
+                rows.append((len(rows), placed))
+    docs, items = documents(spark, rows), benchmark(spark, enumerate(item for _, item, _ in questions))
+    assert_rows(leaked_items(docs, items), expected)
+    assert_rows(drop_contaminated(docs, items).select("text"), [(text,) for text in unrelated])
+
+
+def test_thirteen_copied_tokens_count_also_if_they_are_numbers(spark):
+    numbers = [str(7 * number) for number in range(36)]
+    docs = documents(spark, [(size, " ".join(numbers[5 : 5 + size])) for size in (12, 13)])
+    leaks = leaked_items(docs, benchmark(spark, [(7, "Find the sum of " + ", ".join(numbers))]))
+    assert_rows(leaks, [(13, 7, 13, 13 / 40, False)])
+
+
 def test_part_of_an_item_counts_from_thirteen_tokens_also_across_an_edit(spark):
     words = prose(random.Random(2), 40)
     texts = [words[5:17], words[5:18], [*words[:20], "inserted", *words[20:]]]

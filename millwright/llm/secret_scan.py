@@ -10,7 +10,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,12 +31,14 @@ class Rule:
     """A Java pattern, matched leftmost and without overlap. It must not match the empty text.
 
     The secret is ``group``, which has to end the match. A match with a shorter secret than ``min_length`` is dropped.
+    The span that is reported is the secret's, or with ``whole_match`` that of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -57,6 +59,8 @@ RULES = (
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
 )
+# A report locates an assignment from its name on, whereas redaction masks only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=True) if rule.kind == "assign" else rule for rule in RULES)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -162,7 +166,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.version).alias("rule"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["whole" if rule.whole_match else "secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("long_enough"),
         )
 

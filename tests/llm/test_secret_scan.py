@@ -21,9 +21,9 @@ PLAIN_RULES = [
 ]
 
 
-def spans_by_hand(text):
+def spans_by_hand(text, whole_match=False):
     found = [
-        {"kind": kind, "start": match.start(group), "end": match.end(group)}
+        {"kind": kind, "start": match.start(0 if whole_match else group), "end": match.end(group)}
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,12 +42,20 @@ def test_spans_equal_a_plain_search(spark, tmp_path):
 def test_the_report_of_the_sample(spark, sample):
     expected = []
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans_by_hand(text))
+        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans_by_hand(text, whole_match=True))
         counts = [listed.count(rule[0]) for rule in PLAIN_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(queries.secret_report(spark, sample), expected)
 
 
+def test_a_report_spans_the_whole_assignment_but_judges_it_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, "password: short"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 0, 0, 0, ""), (3, 0, 0, 0, "")]
+    digested = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected]
+    assert_rows(queries.secret_report(spark, str(tmp_path)), digested)
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     ledger, leak = str(tmp_path / "ledger"), f"key {ACCESS}"
 

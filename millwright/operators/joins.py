@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from millwright.operators.reshape import stack
 
+# The Bloom filter of ``screen`` has at most this many words of 64 bits, and sets this many bits of one word per key.
+FILTER_WORDS, BITS_PER_KEY = 2**19, 3
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Attach the columns of an aggregate, which has one row per key, to rows in which a key may be hot.
@@ -17,6 +20,23 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     return rows.join(per_key.hint("rebalance"), key, how)
 
 
+def screen(rows: DataFrame, keys: DataFrame, key: str, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may be among ``keys`` and those whose key is not.
+
+    Only the first part has to be joined. Null counts as a key, and ``key`` must have one type on both sides.
+    What is broadcast is a Bloom filter of bounded size: more keys let more other rows through, but lose none.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    mask = F.lit(0)
+    for bit in range(BITS_PER_KEY):
+        place = F.shiftrightunsigned(F.xxhash64(key), 58 - 6 * bit).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = keys.groupBy(word.alias("FILTER_WORD")).agg(F.bit_or(mask).alias("FILTER_BITS"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("FILTER_WORD"), "left")
+    possible = F.coalesce("FILTER_BITS", F.lit(0)).bitwiseAND(mask) == mask
+    return probed.where(possible).select(rows.columns), probed.where(~possible).select(rows.columns)
+
+
 def latest_on_or_before(rows: DataFrame, events: DataFrame, key: str, day: str, event: str) -> DataFrame:
     """As-of join: give each row the ``event`` of its key's latest day on or before its own ``day``.
 

@@ -2,7 +2,7 @@
 
 A correction changes the raw text of every row with its id, so a row can come back, be rejected or become a repeat.
 Rows with different ids never collapse. It is therefore enough to clean the rows of the corrected ids again and put
-them in place of those ids' stored rows.
+them in place of those ids' stored rows. All other rows are screened out before any join, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millwright.audit.rows import rejected
 from millwright.functions.text import sentinel_to_null
-from millwright.operators.joins import look_up
+from millwright.operators.joins import look_up, screen
 from millwright.operators.reshape import labelled, stack
 from millwright.plans.cleaning import RULES, stored
 from millwright.plans.refresh import REFRESH_LABEL, in_date_order, stage_reports
@@ -50,6 +50,7 @@ class Corrections:
         known = stack(self.warehouse.read_or_empty(table, "CORRECTION_ID bigint") for table in (USABLE, UNUSABLE))
         new = batch.distinct().join(known, "CORRECTION_ID", "left_anti")
         ids = stack(labelled(rows.select(_row_id(log)), LOG_NAME=log.name) for log, rows in self.raw.items())
+        ids, _ = screen(ids, batch.select(F.col("ROW_ID").cast("string")), "ROW_ID")
         addressed = new.join(labelled(ids.distinct(), FOUND=True).hint("rebalance"), ["LOG_NAME", "ROW_ID"], "left")
         editable = F.coalesce(*[F.when(F.col("LOG_NAME") == log.name, F.lit(list(_editable(log)))) for log in self.raw])
         reason = (
@@ -66,7 +67,7 @@ class Corrections:
 
     def read(self, log: Log) -> DataFrame:
         """The log's table with all corrections that have been merged so far."""
-        return self._table(log, self._corrected_raw(log))
+        return stack(self._table(log, self._corrected_raw(log)))
 
     def rewrite_tables(self) -> None:
         """Publish the corrected tables, their verification reports, and the rows that are now rejected."""
@@ -76,8 +77,9 @@ class Corrections:
                 corrected = materialize(self._corrected_raw(log), "corrected")
                 if RULES[log].rejection:
                     as_sent = self._not_corrected(rejected(self.raw[log], log), log)
-                    release.replace(f"{log.name}_rejected", stack([as_sent, rejected(corrected, log)]))
-                return release.replace(log.name, in_date_order(self._table(log, corrected), log))
+                    release.replace(f"{log.name}_rejected", stack([*as_sent, rejected(corrected, log)]))
+                moved, in_place = self._table(log, corrected)
+                return release.replace(log.name, stack([in_place, in_date_order(moved, log)]))
 
             written = run_together(self.warehouse.spark, [partial(rewrite, log) for log in self.raw])
             stage_reports(release, {log.name: rows for log, rows in zip(self.raw, written)})
@@ -85,26 +87,33 @@ class Corrections:
     def flagged(self, log: Log) -> DataFrame:
         """The stored rows under their ``TABLE_NAME``, and whether a usable correction names their ``ROW_ID``."""
         rows = self.warehouse.read(log.name, log.schema).withColumnRenamed(log.id_column, "ROW_ID")
-        named = look_up(rows, labelled(self._usable(log).select("ROW_ID").distinct(), CORRECTED=True), "ROW_ID")
+        ids = self._usable(log).select("ROW_ID")
+        candidates, others = screen(rows, ids, "ROW_ID")
+        named = stack([look_up(candidates, labelled(ids.distinct(), CORRECTED=True), "ROW_ID"), others])
         marked = named.select("ROW_ID", F.isnotnull("CORRECTED").alias("CORRECTED"), *log.columns[1:])
         return labelled(marked, TABLE_NAME=log.name)
 
-    def _table(self, log: Log, corrected_raw: DataFrame) -> DataFrame:
-        untouched = self._not_corrected(self.warehouse.read(log.name, log.schema), log)
-        return stack([untouched, stored(corrected_raw, log, self.as_of)])
+    def _table(self, log: Log, corrected_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The corrected table in two parts: the rows that were shuffled, and those still in their stored order."""
+        joined, in_place = self._not_corrected(self.warehouse.read(log.name, log.schema), log)
+        return stack([joined, stored(corrected_raw, log, self.as_of)]), in_place
 
     def _usable(self, log: Log) -> DataFrame:
         return self.warehouse.read_or_empty(USABLE, _SCHEMA).where(F.col("LOG_NAME") == log.name)
 
-    def _not_corrected(self, rows: DataFrame, log: Log) -> DataFrame:
-        return rows.select("*", _row_id(log)).join(self._usable(log), "ROW_ID", "left_anti").drop("ROW_ID")
+    def _not_corrected(self, rows: DataFrame, log: Log) -> tuple[DataFrame, DataFrame]:
+        """The rows that no correction names: the few for which it took a join to tell, and all others."""
+        usable = self._usable(log)
+        candidates, others = screen(rows.select("*", _row_id(log)), usable, "ROW_ID")
+        return candidates.join(usable, "ROW_ID", "left_anti").drop("ROW_ID"), others.drop("ROW_ID")
 
     def _corrected_raw(self, log: Log) -> DataFrame:
         """The raw rows that corrections name, with the latest correction of each cell written in."""
         latest = F.max(F.struct("CORRECTED_AT", "CORRECTION_ID", "NEW_VALUE"))["NEW_VALUE"].alias("NEW_VALUE")
         cells = self._usable(log).groupBy("ROW_ID", "COLUMN_NAME").agg(latest).groupBy("ROW_ID")
         per_id = cells.agg(F.map_from_entries(F.collect_list(F.struct("COLUMN_NAME", "NEW_VALUE"))).alias("CELLS"))
-        named = look_up(self.raw[log].select("*", _row_id(log)), per_id, "ROW_ID", "inner")
+        candidates, _ = screen(self.raw[log].select("*", _row_id(log)), self._usable(log), "ROW_ID")
+        named = look_up(candidates, per_id, "ROW_ID", "inner")
         edits = {
             column: F.when(F.map_contains_key("CELLS", name), F.col("CELLS")[name]).otherwise(F.col(column))
             for name, column in _editable(log).items()

@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )

@@ -13,6 +13,7 @@ from millwright.functions.dates import parse_date
 from millwright.functions.numbers import parse_double, parse_int
 from millwright.functions.text import sentinel_to_null, standard_label, standard_name
 from millwright.schemas import DATE, DOUBLE, INT, TEXT, Field
+from millwright.session import partitions_to_hold
 
 PARSERS = {DATE: parse_date, INT: parse_int, DOUBLE: parse_double}
 
@@ -101,6 +102,18 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(F.array(F.struct(*rows.columns))).alias("ROW")).distinct().select("ROW.*")
 
 
+def distinct_without_sentinels(rows: DataFrame) -> DataFrame:
+    """``distinct_rows`` and then ``nullify_sentinels``, partitioned by the resulting values.
+
+    Grouping the result by all its columns needs no further shuffle. What is nullified travels beside the row,
+    since rows that differ only in that each stay.
+    """
+    values = nullify_sentinels(packed(rows).select("ROW.*", "ROW"))
+    nullified = F.struct(*[F.when(F.isnull(name), F.col("ROW")[name]).alias(name) for name in rows.columns])
+    spelled = evaluate_once(values).select(*rows.columns, nullified.alias("NULLIFIED"))
+    return spelled.repartition(partitions_to_hold(rows), *rows.columns).distinct().drop("NULLIFIED")
+
+
 def collapse_copies(rows: DataFrame, columns: Iterable[str], **figures: Column) -> DataFrame:
     """``distinct_rows`` over the given columns, with aggregates over the rows that each one stands for."""
     copies = rows.groupBy(F.struct(*columns).alias("ROW"))

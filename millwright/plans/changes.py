@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.cleaning import collapse_copies
+from millwright.operators.joins import screen
 from millwright.operators.reshape import labelled, stack
 from millwright.schemas import Log
 from millwright.scratch import materialize, temporary_scratch
-from millwright.session import run_together
+from millwright.session import partitions_to_hold, run_together
 from millwright.sinks.warehouse import Release, Warehouse
 
 CHANGED_IDS = "changed_ids"
@@ -33,9 +33,13 @@ def compare_tables(
 
 
 def _compare(old: DataFrame, new: DataFrame, log: Log, reported_before: date, release: Release) -> DataFrame:
-    """Both sides are counted in one shuffle on the whole row, so an id with many rows is no hot key."""
+    """Both sides are counted by the whole row, so an id with many rows is no hot key.
+
+    That takes one shuffle, which Spark leaves out if both sides are partitioned that way already.
+    """
     both = stack([labelled(old, IS_NEW=False), labelled(new, IS_NEW=True)])
-    counted = collapse_copies(both, log.columns, ROWS_OLD=F.count_if(~F.col("IS_NEW")), ROWS_NEW=F.count_if("IS_NEW"))
+    copies = both.repartition(partitions_to_hold(both), *log.columns).groupBy(*log.columns)
+    counted = copies.agg(F.count_if(~F.col("IS_NEW")).alias("ROWS_OLD"), F.count_if("IS_NEW").alias("ROWS_NEW"))
     gain = F.col("ROWS_NEW") - F.col("ROWS_OLD")
     surplus = {"ROWS_ADDED": F.greatest(gain, F.lit(0)), "ROWS_REMOVED": F.greatest(-gain, F.lit(0))}
     counted = materialize(counted, "compared").withColumns(surplus)
@@ -47,7 +51,8 @@ def _compare(old: DataFrame, new: DataFrame, log: Log, reported_before: date, re
 
     counts = ["ROWS_OLD", "ROWS_NEW", *surplus]
     restates = F.count_if((gain != 0) & (F.col(log.date_column) < reported_before)) > 0
-    ids = counted.groupBy(F.col(log.id_column).alias("ROW_ID"))
+    touched, _ = screen(counted, counted.where(gain != 0), log.id_column)
+    ids = touched.groupBy(F.col(log.id_column).alias("ROW_ID"))
     per_id = ids.agg(*[F.sum(name).alias(name) for name in counts], restates.alias("RESTATES"))
     kind = F.when(F.col("ROWS_OLD") == 0, "added").when(F.col("ROWS_NEW") == 0, "removed").otherwise("changed")
     listed = per_id.select("ROW_ID", kind.alias("CHANGE_TYPE"), *counts, "RESTATES")

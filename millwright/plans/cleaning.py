@@ -153,6 +153,8 @@ def cleaned(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
     return steps.distinct_rows(prepared(raw.select(log.sheet_columns), log, as_of))
 
 
-def stored(raw: DataFrame, log: Log, as_of: date | None = None) -> DataFrame:
-    """The rows of the log's reporting table."""
+def stored(raw: DataFrame, log: Log, as_of: date | None = None, by_value: bool = False) -> DataFrame:
+    """The rows of the log's reporting table. ``by_value`` leaves equal ones in one partition, ready to be compared."""
+    if by_value:
+        return steps.distinct_without_sentinels(prepared(raw.select(log.sheet_columns), log, as_of))
     return steps.nullify_sentinels(cleaned(raw, log, as_of))

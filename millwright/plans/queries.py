@@ -243,8 +243,8 @@ def refresh_changes(
     """The ids whose rows have changed since a refresh on the day ``earlier_run``, and which restate the past."""
     raw = {log: read_log(spark, source, log) for log in LOGS}
     in_time = F.col(RECEIVED_AT) < F.lit(earlier_run).cast("timestamp_ntz")
-    old = {log: stored(rows.where(in_time), log, earlier_run) for log, rows in raw.items()}
-    new = {log: stored(rows, log, as_of) for log, rows in raw.items()}
+    old = {log: stored(rows.where(in_time), log, earlier_run, by_value=True) for log, rows in raw.items()}
+    new = {log: stored(rows, log, as_of, by_value=True) for log, rows in raw.items()}
     return compare_tables(old, new, earlier_run, Warehouse.at(spark, target))
 
 

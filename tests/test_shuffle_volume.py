@@ -56,3 +56,7 @@ def test_screening_loses_no_row_however_full_the_filter(spark, words, most):
 
 def test_loading_and_correcting_a_log_shuffles_it_once(times_shuffled):
     assert times_shuffled("corrected_rows") <= 1
+
+
+def test_comparing_two_refreshes_shuffles_each_once(times_shuffled):
+    assert times_shuffled("refresh_changes") <= 2

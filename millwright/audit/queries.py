@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from millwright.period import FIRST_DAY, LAST_DAY
 from millwright.plans.cleaning import RULES, cleaned
 from millwright.plans.tables import reporting_table, reporting_tables
 from millwright.schemas import DEFECTS, HEALTH, LOGS, RECEIVED_AT, WORKORDERS, Log
+from millwright.session import run_together
 from millwright.sinks.warehouse import Warehouse
 from millwright.sources.logs import read_log
 from millwright.sources.workbooks import header_cells, read_workbooks
@@ -76,7 +78,8 @@ def rejected_rows(spark: SparkSession, source: str, target: str | None = None) -
 
 def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
     """The ids that several stored rows share, and the columns in which those rows disagree."""
-    return stack(map(rows.repeated_ids, reporting_tables(spark, source, *LOGS), LOGS))
+    tables = zip(reporting_tables(spark, source, *LOGS), LOGS)
+    return stack(run_together(spark, [partial(rows.repeated_ids, stored, log) for stored, log in tables]))
 
 
 def arrival_delays(spark: SparkSession, source: str) -> DataFrame:

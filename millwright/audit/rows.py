@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.dates import month_of
 from millwright.functions.measures import null_count, total
 from millwright.operators.cleaning import collapse_copies
-from millwright.operators.joins import look_up
+from millwright.operators.joins import look_up, screen
 from millwright.operators.reshape import labelled, per_column
 from millwright.plans.cleaning import (
     FAILED_ABOVE_PRODUCED,
@@ -19,6 +19,7 @@ from millwright.plans.cleaning import (
     typed,
 )
 from millwright.schemas import Log
+from millwright.scratch import materialize
 
 
 def row_accounts(raw: DataFrame, log: Log) -> DataFrame:
@@ -50,21 +51,23 @@ def remaining_nulls(cleaned: DataFrame, log: Log) -> DataFrame:
 
 
 def repeated_ids(stored: DataFrame, log: Log) -> DataFrame:
-    """The ids that several stored rows share, and the columns in which those rows disagree."""
+    """The ids that several stored rows share, and the columns in which those rows disagree.
+
+    The rows are computed once and their ids counted. Only those that may share their id are shuffled whole.
+    """
 
     def differs(column: str) -> Column:
         partly_null = (F.count(column) > 0) & (null_count(column) > 0)
         return F.when(partly_null | (F.min(column) != F.max(column)), column)
 
-    rows = stored.withColumnRenamed(log.id_column, "ROW_ID")
-    shared = rows.groupBy("ROW_ID").agg(F.count("*").alias("ROW_COUNT")).where(F.col("ROW_COUNT") > 1)
+    rows = materialize(stored.withColumnRenamed(log.id_column, "ROW_ID"), "stored").where(F.isnotnull("ROW_ID"))
+    counts = rows.groupBy("ROW_ID").agg(F.count("*").alias("ROW_COUNT"))
+    shared = materialize(counts.where(F.col("ROW_COUNT") > 1), "shared-ids")
+    candidates, _ = screen(rows, shared, "ROW_ID")
     # Grouping on a packed key does not rely on the join's partitioning, which leaves Spark free to split a hot id.
-    compared = collapse_copies(
-        look_up(rows, shared, "ROW_ID", "inner"),
-        ["ROW_ID", "ROW_COUNT"],
-        DIFFERING_COLUMNS=F.concat_ws(",", *map(differs, log.columns[1:])),
-    )
-    return labelled(compared, TABLE_NAME=log.name)
+    groups = look_up(candidates, shared, "ROW_ID", "inner").groupBy(F.struct("ROW_ID", "ROW_COUNT").alias("ID"))
+    compared = groups.agg(F.concat_ws(",", *map(differs, log.columns[1:])).alias("DIFFERING_COLUMNS"))
+    return labelled(compared.select("ID.*", "DIFFERING_COLUMNS"), TABLE_NAME=log.name)
 
 
 def export_drift(raw: DataFrame, log: Log) -> DataFrame:

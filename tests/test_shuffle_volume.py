@@ -60,3 +60,7 @@ def test_loading_and_correcting_a_log_shuffles_it_once(times_shuffled):
 
 def test_comparing_two_refreshes_shuffles_each_once(times_shuffled):
     assert times_shuffled("refresh_changes") <= 2
+
+
+def test_finding_repeated_ids_shuffles_a_log_once(times_shuffled):
+    assert times_shuffled("repeated_ids") <= 1

@@ -116,7 +116,7 @@ def distinct_without_sentinels(rows: DataFrame) -> DataFrame:
 
 def collapse_copies(rows: DataFrame, columns: Iterable[str], **figures: Column) -> DataFrame:
     """``distinct_rows`` over the given columns, with aggregates over the rows that each one stands for."""
-    copies = rows.groupBy(F.struct(*columns).alias("ROW"))
+    copies = rows.withColumn("ROW", F.struct(*columns)).repartition(partitions_to_hold(rows), "ROW").groupBy("ROW")
     return copies.agg(*[figure.alias(name) for name, figure in figures.items()]).select("ROW.*", *figures)
 
 

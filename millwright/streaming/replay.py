@@ -17,6 +17,8 @@ from millwright.streaming.feed import Feed
 
 # Input bytes for each partition of a job's state; every partition is a store of its own to open and commit.
 MIN_STATE_BYTES, MAX_STATE_BYTES = 1024**2, 1024**3
+# The rows of a delivery lie together in the archive, so few tasks write them. Short files let all cores clean them.
+ROWS_PER_FILE = 50_000
 
 
 def replay(
@@ -41,5 +43,6 @@ def replay(
         feed = Feed(arrivals, warehouse, max_batch_bytes=max_batch_bytes, state_partitions=stores)
         folders = [table_path(arrivals, name) for name in tables]
         for delivery in zip(*[split_by_arrival(read_table(spark, path), deliveries) for path in paths]):
-            run_together(spark, [partial(rows.write.parquet, to, mode="append") for rows, to in zip(delivery, folders)])
+            writers = [rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE) for rows in delivery]
+            run_together(spark, [partial(writer.parquet, to) for writer, to in zip(writers, folders)])
             job(feed).awaitTermination()

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millwright import files
 from millwright.operators.cleaning import SchemaError
@@ -133,6 +134,21 @@ def test_a_replay_keeps_its_batches_within_the_bound(tmp_path, feed):
     assert_matches_sql(live_tables.DAILY_PRODUCTION.read(feed.warehouse), "stream_daily_production", archive)
 
 
+def test_a_delivery_from_one_file_is_shared_among_several_tasks(spark, tmp_path, warehouse):
+    archive = spark.range(0, 200_000, numPartitions=1).selectExpr("id", "timestamp_ntz'2024-01-01' AS RECEIVED_AT")
+    archive.write.parquet(table_path(str(tmp_path), "archive"))
+    rows_per_task = []
+
+    def count(batch, *_):
+        rows_per_task.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def job(feed):
+        return feed.start("archive", feed.table("archive", {"ID": "bigint"}), "append", count)
+
+    replay(job, str(tmp_path), ["archive"], warehouse, deliveries=1)
+    assert sum(rows_per_task) == 200_000 and max(rows_per_task) < 200_000
+
+
 def test_batches_list_no_history_however_long_and_their_folders_are_folded(tmp_path, warehouse, monkeypatch):
     markers = Path(warehouse.root, MARKERS)
     markers.mkdir(parents=True)

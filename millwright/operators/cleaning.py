@@ -95,11 +95,11 @@ def packed(rows: DataFrame) -> DataFrame:
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One of any rows that are equal in all columns, nulls being equal.
 
-    Copies collapse within each task before the one shuffle. The row is packed into a struct, which Spark hashes
-    and compares as one block of bytes, about a sixth faster than column by column. Doing so in a generator has
-    the effect of ``evaluate_once`` as well.
+    Most rows of a log are distinct, so collapsing them before the one shuffle would hold a whole input split in
+    memory to save little. They collapse after it, in tasks whose number grows with the input. The copies of a row
+    pass through one task, but take the memory of one row.
     """
-    return rows.select(F.explode(F.array(F.struct(*rows.columns))).alias("ROW")).distinct().select("ROW.*")
+    return packed(rows).repartition(partitions_to_hold(rows), "ROW").distinct().select("ROW.*")
 
 
 def distinct_without_sentinels(rows: DataFrame) -> DataFrame:

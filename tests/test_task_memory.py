@@ -10,6 +10,10 @@ from millwright.schemas import HEALTH
 from millwright.sources.logs import table_path
 from tests.builders import write_source
 
+CLEANING_ON_THE_WAY = [
+    "approx_machines_tracked",
+]
+
 
 @pytest.mark.parametrize("name", ["dedupe_rows"])
 def test_rows_are_held_only_by_tasks_whose_number_follows_the_input(spark, tmp_path, monkeypatch, capsys, name):
@@ -23,3 +27,20 @@ def test_rows_are_held_only_by_tasks_whose_number_follows_the_input(spark, tmp_p
     assert "Aggregate" not in before_shuffle
     assert int(re.match(r" hashpartitioning\(ROW#\d+, (\d+)\)", before_shuffle)[1]) >= 40
     assert rows.count() == 100
+
+
+@pytest.mark.parametrize("name", CLEANING_ON_THE_WAY)
+def test_jobs_on_raw_logs_fit_their_cleaning_tasks_to_the_input(spark, tiny_sample, monkeypatch, capsys, name):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    size = files.size_of(spark, table_path(tiny_sample, HEALTH.raw_name))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_HASH_TABLE", size // tasks)
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+
+    def explained_writer(rows):
+        rows.explain()
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(explained_writer))
+    QUERIES[name](spark, tiny_sample).explain()
+    assert re.search(rf"Exchange .*\((ROW|PART)#\d+\)?, {tasks}\)", capsys.readouterr().out)

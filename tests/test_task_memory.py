@@ -16,7 +16,7 @@ CLEANING_ON_THE_WAY = [
 ]
 
 
-@pytest.mark.parametrize("name", ["dedupe_rows"])
+@pytest.mark.parametrize("name", ["dedupe_rows", "clean_machine_health"])
 def test_rows_are_held_only_by_tasks_whose_number_follows_the_input(spark, tmp_path, monkeypatch, capsys, name):
     entries = [{"LOG_ID": str(number % 100), "MACHINE_ID": "M1"} for number in range(300)]
     source = write_source(tmp_path / "raw logs", machine_health_log=entries)

@@ -13,6 +13,7 @@ from tests.builders import write_source
 CLEANING_ON_THE_WAY = [
     "approx_machines_tracked",
     "avg_uptime_hours",
+    "csv_dashboards",
 ]
 
 

@@ -14,6 +14,7 @@ CLEANING_ON_THE_WAY = [
     "approx_machines_tracked",
     "avg_uptime_hours",
     "csv_dashboards",
+    "dashboard_model",
 ]
 
 

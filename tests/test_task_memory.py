@@ -15,6 +15,7 @@ CLEANING_ON_THE_WAY = [
     "avg_uptime_hours",
     "csv_dashboards",
     "dashboard_model",
+    "null_profile",
 ]
 
 

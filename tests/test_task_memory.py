@@ -16,6 +16,7 @@ CLEANING_ON_THE_WAY = [
     "csv_dashboards",
     "dashboard_model",
     "null_profile",
+    "productive_share",
 ]
 
 

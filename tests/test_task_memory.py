@@ -17,6 +17,7 @@ CLEANING_ON_THE_WAY = [
     "dashboard_model",
     "null_profile",
     "productive_share",
+    "full_refresh",
 ]
 
 

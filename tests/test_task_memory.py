@@ -18,6 +18,7 @@ CLEANING_ON_THE_WAY = [
     "null_profile",
     "productive_share",
     "full_refresh",
+    "load_machine_health",
 ]
 
 

@@ -19,6 +19,7 @@ CLEANING_ON_THE_WAY = [
     "productive_share",
     "full_refresh",
     "load_machine_health",
+    "total_downtime_hours",
 ]
 
 

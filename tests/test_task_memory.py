@@ -20,6 +20,7 @@ CLEANING_ON_THE_WAY = [
     "full_refresh",
     "load_machine_health",
     "total_downtime_hours",
+    "refresh_restart",
 ]
 
 

@@ -21,6 +21,7 @@ CLEANING_ON_THE_WAY = [
     "load_machine_health",
     "total_downtime_hours",
     "refresh_restart",
+    "table_replace",
 ]
 
 

@@ -22,6 +22,7 @@ CLEANING_ON_THE_WAY = [
     "total_downtime_hours",
     "refresh_restart",
     "table_replace",
+    "table_row_counts",
 ]
 
 

@@ -23,6 +23,7 @@ CLEANING_ON_THE_WAY = [
     "refresh_restart",
     "table_replace",
     "table_row_counts",
+    "shift_oee",
 ]
 
 

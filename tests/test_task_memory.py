@@ -24,6 +24,7 @@ CLEANING_ON_THE_WAY = [
     "table_replace",
     "table_row_counts",
     "shift_oee",
+    "cluster_machines",
 ]
 
 

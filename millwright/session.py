@@ -16,6 +16,7 @@ from millwright import files
 MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+UNBUFFERED_PARTITIONS = "spark.shuffle.sort.bypassMergeThreshold"
 # Shuffled log rows take about five times the bytes of their Parquet files.
 INPUT_BYTES_PER_PARTITION = 32 * 1024**2
 # Held in a hash table, they take about twenty times those bytes.
@@ -49,14 +50,19 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
 
 def partitions_to_hold(rows: DataFrame) -> int:
-    """Among how many tasks to share whole rows so that each holds about as many, however large their files are.
+    """Among how many tasks to share whole rows so that each holds a bounded number, however large their files are.
 
-    Rows that come from no file get the session's shuffle partitions.
+    Up to 200 partitions by default, Spark writes shuffled rows straight to disk; with more, every scanning task
+    first gathers its whole input split in memory. That is the larger load, so the number stays there for as long
+    as a task's share is moderate. Rows that come from no file get the session's shuffle partitions.
     """
     spark, size = rows.sparkSession, files.input_size(rows)
     if not size:
         return int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return min(max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_HASH_TABLE), MAX_SHUFFLE_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    unbuffered = int(spark.sparkContext.getConf().get(UNBUFFERED_PARTITIONS, "200"))
+    suffices = max(cores, size / INPUT_BYTES_PER_PARTITION) <= unbuffered
+    return min(max(cores, size // INPUT_BYTES_PER_HASH_TABLE), unbuffered if suffices else MAX_SHUFFLE_PARTITIONS)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,9 +6,12 @@ import pytest
 
 from millwright import files, session
 from millwright.catalogue import QUERIES
+from millwright.period import AS_OF
+from millwright.plans.cleaning import cleaned
+from millwright.plans.refresh import cleaned_in_date_order
 from millwright.schemas import HEALTH
 from millwright.sources.logs import table_path
-from tests.builders import write_source
+from tests.builders import raw_frame, write_source
 
 CLEANING_ON_THE_WAY = [
     "approx_machines_tracked",
@@ -57,3 +60,19 @@ def test_jobs_on_raw_logs_fit_their_cleaning_tasks_to_the_input(spark, tiny_samp
     monkeypatch.setattr(frame, "write", property(explained_writer))
     QUERIES[name](spark, tiny_sample).explain()
     assert re.search(rf"Exchange .*\((ROW|PART)#\d+\)?, {tasks}\)", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("clean", [cleaned, cleaned_in_date_order])
+def test_a_log_of_some_gigabytes_is_shuffled_without_buffering_its_splits(spark, monkeypatch, capsys, clean):
+    monkeypatch.setattr(files, "input_size", lambda _: 2_400 * 1024**2)
+    entries = [{"LOG_ID": str(number % 100), "MACHINE_ID": "M1"} for number in range(300)]
+    rows = clean(raw_frame(spark, HEALTH, *entries), HEALTH, AS_OF)
+    rows.explain()
+    assert re.search(r"Exchange .*\((ROW|PART)#\d+\)?, 200\)", capsys.readouterr().out)
+    assert sorted(int(row.LOG_ID) for row in rows.collect()) == list(range(100))
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(400, 100), (804, 200), (6_400, 200), (6_404, 1_601)])
+def test_tasks_stay_few_only_while_their_share_is_moderate(spark, monkeypatch, megabytes, tasks):
+    monkeypatch.setattr(files, "input_size", lambda _: megabytes * 1024**2)
+    assert session.partitions_to_hold(spark.range(0)) == tasks
